@@ -58,7 +58,7 @@ def parent_code(code: Column | str, level: Column | str) -> Column:
     """Parent account code: the first ``2 * level`` characters; level 1 is its own parent."""
     code = F.col(code) if isinstance(code, str) else code
     level = F.col(level) if isinstance(level, str) else level
-    return F.when(level <= 1, code).otherwise(F.substring(code, F.lit(1), level * 2))
+    return F.when(level == 1, code).otherwise(F.substring(code, F.lit(1), level * 2))
 
 
 def with_parent_account(accounts: DataFrame) -> DataFrame:
@@ -84,7 +84,11 @@ def leaf_accounts(accounts: DataFrame) -> DataFrame:
     Computed as a set difference (anti join), so it does not depend on row order.
     """
     parents = (accounts.filter(F.col("level") > 1)
-               .select("year", parent_code("account_code", "level").alias("account_code"))
+               .select("year", parent_code("account_code", "level").alias("_parent"),
+                       "account_code")
+               # A row is never its own parent.
+               .filter(F.col("_parent") != F.col("account_code"))
+               .select("year", F.col("_parent").alias("account_code"))
                .distinct())
     return accounts.join(F.broadcast(parents), ["year", "account_code"], "left_anti")
 
