@@ -264,8 +264,11 @@ INSTALMENT_MEASURES = ("paid_date", "invoice_date", "invoiced", "received")
 def instalment_wide(schedule: DataFrame, keys: Sequence[str], periods: int = 36) -> DataFrame:
     """Widen the long schedule to ``periods x 4`` columns (``paid_date_01`` ...).
 
-    The pivot values are fixed (1..periods), so the width never depends on the data.
+    The pivot values are fixed (1..periods), so the width never depends on the data;
+    Spark aggregates per key and period first and spreads the values afterwards.
     """
-    aggs = [F.max(F.when(F.col("period") == p, F.col(m))).alias(f"{m}_{p:02d}")
-            for p in range(1, periods + 1) for m in INSTALMENT_MEASURES]
-    return schedule.groupBy(*keys).agg(*aggs)
+    values = list(range(1, periods + 1))
+    wide = schedule.groupBy(*keys).pivot("period", values).agg(
+        *[F.max(m).alias(m) for m in INSTALMENT_MEASURES])
+    return wide.select(*keys, *[F.col(f"`{p}_{m}`").alias(f"{m}_{p:02d}")
+                                for p in values for m in INSTALMENT_MEASURES])

@@ -93,33 +93,48 @@ def leaf_accounts(accounts: DataFrame) -> DataFrame:
     return accounts.join(F.broadcast(parents), ["year", "account_code"], "left_anti")
 
 
-def account_ancestry(accounts: DataFrame, max_depth: int = 8) -> DataFrame:
+def account_ancestry(accounts: DataFrame, max_depth: int = 16) -> DataFrame:
     """Every ancestor of every account up its year's code tree, with depth.
 
-    The tree is followed one level per step as a join against the chart (a fixed-size
-    table); a missing parent ends the chain.  Each step shortens the code, so
-    ``max_depth`` steps cover codes of up to ``4 + 2 * max_depth`` characters.
+    Each ancestor is a prefix of the account's code, so one pass suffices: the even
+    prefixes of each code are looked up in the chart (a fixed-size table, broadcast),
+    and the chain is then walked inside each row with ``aggregate``: from the current
+    code the parent is its first ``2 * level`` characters, using the level stored on
+    that prefix's row; a missing parent, or one that is not strictly shorter, ends the
+    chain.  ``max_depth`` bounds the walk (codes of up to ``2 * max_depth + 4``
+    characters).
     """
     nodes = accounts.select("year", "account_code", "level").dropDuplicates(
         ["year", "account_code"])
-    lookup = F.broadcast(nodes.select("year", F.col("account_code").alias("next_code"),
-                                      F.col("level").alias("next_level")))
-    frontier = nodes.select("year", "account_code",
-                            F.col("account_code").alias("ancestor_code"),
-                            F.col("level").alias("anc_level"), F.lit(0).alias("depth"))
-    out = frontier
-    for _ in range(max_depth):
-        step = (frontier.filter(F.col("anc_level") > 1)
-                .withColumn("next_code", parent_code("ancestor_code", "anc_level"))
-                # A parent is a strictly shorter prefix; this also ends every chain.
-                .filter(F.length("next_code") < F.length("ancestor_code")))
-        step = step.join(lookup, ["year", "next_code"])
-        frontier = step.select("year", "account_code", F.col("next_code").alias("ancestor_code"),
-                               F.col("next_level").alias("anc_level"),
-                               (F.col("depth") + 1).alias("depth"))
-        out = out.unionByName(frontier)
-    return out.select("year", "account_code", "ancestor_code",
-                      F.col("depth").cast("int").alias("depth"))
+    chart = F.broadcast(nodes.select("year", F.col("account_code").alias("_prefix"),
+                                     F.col("level").alias("_prefix_level")))
+    lengths = F.sequence(F.lit(2), F.greatest(F.length("account_code") - 1, F.lit(2)), F.lit(2))
+    cand = (nodes.select("year", "account_code", F.explode(lengths).alias("_len"))
+            .withColumn("_prefix", F.substring("account_code", F.lit(1), F.col("_len")))
+            .join(chart, ["year", "_prefix"]))
+    prefixes = cand.groupBy("year", "account_code").agg(
+        F.map_from_entries(F.collect_list(F.struct("_len", "_prefix_level"))).alias("_levels"))
+    rows = nodes.join(prefixes, ["year", "account_code"], "left").withColumn(
+        "_levels", F.coalesce("_levels", F.create_map().cast("map<int,int>")))
+
+    def step(acc, _):
+        nxt = acc["level"] * 2
+        found = F.element_at(F.col("_levels"), nxt.cast("int"))
+        ok = (acc["level"] > 1) & (nxt < acc["len"]) & F.map_contains_key(
+            F.col("_levels"), nxt.cast("int"))
+        return F.when(ok, F.struct(
+            nxt.cast("int").alias("len"), found.alias("level"),
+            F.array_append(acc["chain"], nxt.cast("int")).alias("chain"))).otherwise(acc)
+
+    start = F.struct(F.length("account_code").alias("len"), F.col("level").alias("level"),
+                     F.array().cast("array<int>").alias("chain"))
+    walked = rows.withColumn("_chain", F.aggregate(
+        F.sequence(F.lit(1), F.lit(max_depth)), start, step)["chain"])
+    links = walked.select("year", "account_code", F.posexplode(
+        F.array_prepend("_chain", F.length("account_code"))).alias("depth", "_len"))
+    return links.select("year", "account_code",
+                        F.substring("account_code", F.lit(1), F.col("_len")).alias("ancestor_code"),
+                        F.col("depth").cast("int").alias("depth"))
 
 
 def restrict_to(df: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -22,6 +22,7 @@ from finspark.functions.terms import alternate_terms_code, chosen_terms_code, \
 from finspark.functions.text import blank_to_null, delivery_label, is_blank, strip_blanks
 from finspark.operators.aggregates import distinct_labels, money_sum
 from finspark.operators.joins import latest_lookup
+from finspark.operators.ordering import materialize
 from finspark.operators.windows import latest_value
 from finspark.schemas import MONEY
 from finspark.sources.sinks import mart_path, overwrite_mart
@@ -117,30 +118,33 @@ def accrual_schedule(open_lines: DataFrame, report_month: str | dt.date = REPORT
         "vendor_name", "receipt_date", "line_id", "terms_name",
         line_amount(open_lines).alias("amount"),
         line_due_date(report_month, as_of).alias("due_date"))
-    newest = latest_value(lines, ["vendor_name"], ["receipt_date", "line_id"],
-                          ["terms_name"], prefix="vendor_")
-    vendor_sums = lines.groupBy("vendor_name").agg(money_sum("amount").alias("gross"))
-    vendor = (vendor_sums.join(newest, vendor_sums.vendor_name.eqNullSafe(newest.vendor_name))
-              .select(vendor_sums.vendor_name, "gross", F.col("vendor_terms_name")
-                      .alias("vendor_terms")))
+    # One pass over the open lines: amount and newest line per vendor and due date.
+    # This aggregate (vendors x due dates) is small and feeds every later step, so it
+    # is materialised once instead of re-running the receipt pipeline per consumer.
+    cells = materialize(lines.groupBy("vendor_name", "due_date").agg(
+        money_sum("amount").alias("_amt"),
+        F.max(F.struct("receipt_date", "line_id", "terms_name")).alias("_newest")))
+    vendor = cells.groupBy("vendor_name").agg(
+        F.sum("_amt").cast(MONEY).alias("gross"),
+        F.max("_newest").getField("terms_name").alias("vendor_terms"))
     bucket = payment_bucket("vendor_terms")
     vendor = vendor.select(
         "vendor_name", "vendor_terms", "gross",
         F.when(bucket == "prepaid", F.col("gross")).otherwise(zero_money()).alias("prepaid"),
         F.when(bucket == "on_delivery", F.col("gross")).otherwise(zero_money()).alias("on_delivery"),
         (bucket == "scheduled").alias("_scheduled"))
-    cells = lines.groupBy("vendor_name", "due_date").agg(money_sum("amount").alias("_amt"))
     # Every due date is a pay run between the report month and the longest credit
     # horizon after it (or the run after ``as_of`` for undated lines), so each
     # vendor's grid is an explode of those candidates, kept where some line has them.
-    present = F.broadcast(lines.select("due_date").distinct())
+    present = F.broadcast(cells.select("due_date").distinct())
     candidates = F.array(*[F.lit(d) for d in due_date_candidates(report_month, as_of)])
     grid = (vendor.withColumn("due_date", F.explode(candidates))
             .join(present, "due_date", "left_semi"))
-    out = grid.join(cells, grid.vendor_name.eqNullSafe(cells.vendor_name)
-                    & (grid.due_date == cells.due_date), "left")
+    amounts = cells.select(F.col("vendor_name").alias("_v"), F.col("due_date").alias("_d"), "_amt")
+    out = grid.join(amounts, grid.vendor_name.eqNullSafe(amounts._v)
+                    & (grid.due_date == amounts._d), "left")
     return out.select(
-        grid.vendor_name, "vendor_terms", "gross", "prepaid", "on_delivery", grid.due_date,
+        "vendor_name", "vendor_terms", "gross", "prepaid", "on_delivery", "due_date",
         F.when(F.col("_scheduled"), F.coalesce(F.col("_amt"), zero_money())).otherwise(zero_money())
         .cast(MONEY).alias("due_amount"))
 

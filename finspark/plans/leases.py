@@ -81,46 +81,60 @@ def lease_year_activity(leases: DataFrame, instalments: DataFrame,
         "contract_id", "serial", "year_invoices", "year_months", "total_invoiced")
 
 
+def _with_cost(devices: DataFrame, stock_txns: DataFrame, life_months: int,
+               factor: str) -> DataFrame:
+    """Attach device cost (exact model and serial) and the stepwise-rounded yearly cost
+    to devices carrying ``model``, ``term_months`` and ``year_months``."""
+    costs = device_cost(stock_txns).select("model", "serial", F.col("avg_cost")
+                                           .alias("device_cost"))
+    j = devices.join(costs, ["model", "serial"], "left")
+    j = j.withColumn("monthly", to_money(F.col("device_cost") / F.lit(life_months), 2))
+    j = j.withColumn("year_cost", to_money(F.col("year_months") * F.col("monthly"), 2))
+    j = j.withColumn("reduced", to_money(F.col("year_cost") * F.lit(factor).cast(
+        T.DecimalType(4, 2)), 2))
+    return j.withColumn("term_label", lease_term_label("term_months"))
+
+
 def lease_cost(leases: DataFrame, instalments: DataFrame, stock_txns: DataFrame,
                as_of: dt.date = AS_OF, life_months: int = DEVICE_LIFE_MONTHS,
                factor: str = REDUCED_COST_FACTOR) -> DataFrame:
     """Straight-line monthly cost over ``life_months`` (whatever the lease term), this
     year's cost by invoiced months, and that cost times ``factor``; rounded half up
     to cents at each step; null without a device cost."""
-    act = lease_year_activity(leases, instalments, as_of)
-    dev = leases.select("contract_id", "serial", "model", "term_months")
-    costs = device_cost(stock_txns).select("model", "serial", F.col("avg_cost")
-                                           .alias("device_cost"))
-    j = act.join(dev, ["contract_id", "serial"]).join(costs, ["model", "serial"], "left")
-    monthly = to_money(F.col("device_cost") / F.lit(life_months), 2)
-    j = j.withColumn("monthly", monthly)
-    j = j.withColumn("year_cost", to_money(F.col("year_months") * F.col("monthly"), 2))
-    j = j.withColumn("reduced", to_money(F.col("year_cost") * F.lit(factor).cast(
-        T.DecimalType(4, 2)), 2))
-    return j.select("contract_id", "serial", "model",
-                    lease_term_label("term_months").alias("term_label"), "year_months",
+    per_contract = year_activity(kept_instalments(instalments), ["contract_id"], as_of)
+    devices = active_devices(leases).select("contract_id", "serial", "model", "term_months")
+    j = _with_cost(devices.join(per_contract, "contract_id"), stock_txns, life_months, factor)
+    return j.select("contract_id", "serial", "model", "term_label", "year_months",
                     "device_cost", "monthly", "year_cost", "reduced")
 
 
+MART_BASE = ["contract_id", "serial", "contract_no", "customer", "agent", "start_date",
+             "year_invoices", "year_months", "total_invoiced", "term_label", "device_cost",
+             "monthly", "year_cost", "reduced"]
+
+
 def build_lease_cost_mart(leases: DataFrame, instalments: DataFrame, stock_txns: DataFrame,
-                          path: str, as_of: dt.date = AS_OF) -> DataFrame:
+                          path: str, as_of: dt.date = AS_OF,
+                          life_months: int = DEVICE_LIFE_MONTHS,
+                          factor: str = REDUCED_COST_FACTOR) -> DataFrame:
     """Lease cost mart: contract fields, this year's invoicing, device and yearly cost,
-    and the 36 x 4 instalment columns of the contract-only schedule (overwrite)."""
-    cost = lease_cost(leases, instalments, stock_txns, as_of)
-    act = lease_year_activity(leases, instalments, as_of).select(
-        "contract_id", "serial", "year_invoices", "total_invoiced")
-    fields = leases.select("contract_id", "serial", "contract_no", "customer", "agent",
-                           epoch_ms_to_date("start_ms").alias("start_date"))
-    wide = instalment_wide(lease_schedule(leases, instalments), ["contract_id", "serial"])
-    rows = (cost.join(fields, ["contract_id", "serial"])
-            .join(act, ["contract_id", "serial"])
-            .join(wide, ["contract_id", "serial"], "left"))
-    base = ["contract_id", "serial", "contract_no", "customer", "agent", "start_date",
-            "year_invoices", "year_months", "total_invoiced", "term_label", "device_cost",
-            "monthly", "year_cost", "reduced"]
-    extra = [c for c in wide.columns if c not in ("contract_id", "serial")]
-    written = overwrite_mart(rows.select(*base, *extra), path)
-    return written.select(*base)
+    and the 36 x 4 instalment columns of the contract-only schedule (overwrite).
+
+    Instalments are aggregated per contract (activity) and per contract and period
+    (schedule, widened per contract) before devices are joined, so each contract's
+    rows are reduced before they are repeated for its devices.
+    """
+    kept = kept_instalments(instalments)
+    activity = year_activity(kept, ["contract_id"], as_of)
+    wide = instalment_wide(instalment_long(kept, ["contract_id"]), ["contract_id"])
+    devices = active_devices(leases).select(
+        "contract_id", "serial", "contract_no", "customer", "agent", "model", "term_months",
+        epoch_ms_to_date("start_ms").alias("start_date"))
+    rows = _with_cost(devices.join(activity, "contract_id"), stock_txns, life_months, factor)
+    rows = rows.join(wide, "contract_id", "left")
+    extra = [c for c in wide.columns if c != "contract_id"]
+    written = overwrite_mart(rows.select(*MART_BASE, *extra), path)
+    return written.select(*MART_BASE)
 
 
 def lease_end_dates(leases: DataFrame) -> DataFrame:

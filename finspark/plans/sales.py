@@ -20,7 +20,7 @@ from finspark.functions.money import to_money
 from finspark.operators.aggregates import grouping_sets, rollup_table, with_footer
 from finspark.operators.custom import custom_measures, share_of_total
 from finspark.operators.joins import classify_items
-from finspark.operators.ordering import number_rows
+from finspark.operators.ordering import materialize, number_rows
 from finspark.schemas import MONEY, QTY
 from finspark.sources.sinks import mart_path, overwrite_mart
 from finspark.sources.tables import SourceTables
@@ -147,7 +147,9 @@ def sales_by_class(mart_rows: DataFrame, classes: DataFrame,
     item = ["item_class", "item_code", "item_name"]
     sets = {"item@": item, "item": [*item, "month"], "class_total@": ["item_class"],
             "class_total": ["item_class", "month"], "grand_total@": [], "grand_total": ["month"]}
-    g = grouping_sets(rows, sets, keys, [F.sum(m).alias(m) for m in SALES_MEASURES])
+    # The grouped table (groups x months) is small and read twice below; materialise it
+    # so the shipment and cost pipeline runs once.
+    g = materialize(grouping_sets(rows, sets, keys, [F.sum(m).alias(m) for m in SALES_MEASURES]))
     whole = g.filter(F.col("row_kind").endswith("@")).withColumn(
         "row_kind", F.regexp_replace("row_kind", "@", ""))
     by_month = g.filter(~F.col("row_kind").endswith("@")).select(
