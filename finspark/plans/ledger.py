@@ -32,13 +32,15 @@ VOUCHER_COLUMNS = ["voucher_id", "sign", "number", "line_no", "bill_date", "year
 def voucher_mart_rows(vouchers: DataFrame, partitions: int | None = None) -> DataFrame:
     """Distinct voucher lines with their ``month``, laid out for a month-partitioned write.
 
-    One range exchange on ``(month, voucher_id)`` serves both the de-duplication (all
-    its keys are distinct keys, so no second shuffle is planned) and the write: each
-    task holds a contiguous month range and writes to one or two month folders.
+    The ``distinct`` runs first: its map-side partial aggregation collapses copies of a
+    line inside each task, so even a line copied a million times reaches the shuffle at
+    most once per task.  The unique lines are then range-partitioned on
+    ``(month, voucher_id)``: tasks are balanced by sampling and each holds a contiguous
+    month range, writing to one or two month folders instead of all of them.
     """
     n = partitions or int(vouchers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = vouchers.select(*VOUCHER_COLUMNS).withColumn("month", month_start("bill_date"))
-    return rows.repartitionByRange(n, "month", "voucher_id").distinct()
+    return rows.distinct().repartitionByRange(n, "month", "voucher_id")
 
 
 def sync_vouchers(vouchers: DataFrame, path: str) -> DataFrame:

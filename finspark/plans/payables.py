@@ -19,7 +19,7 @@ from finspark.functions.dates import due_date_monthly, month_range, month_start,
 from finspark.functions.terms import credit_days
 from finspark.functions.text import balance_direction, voucher_number
 from finspark.operators.joins import latest_lookup, rejected_lookup_rows, resolve_terms
-from finspark.operators.ordering import number_rows
+from finspark.operators.ordering import materialize, number_rows
 from finspark.operators.windows import running_sum
 from finspark.plans.common import distinct_lines
 from finspark.schemas import MONEY
@@ -77,7 +77,10 @@ def payables_ledger(fact: DataFrame, start: str | dt.date = "2019-01",
     before anything is sorted, so only the period's rows are ordered.
     """
     lo, hi = month_range(start, end)
-    period = fact.filter((F.col("bill_date") >= lo) & (F.col("bill_date") < hi))
+    # The period's lines feed the running sums, the slice totals and the vendor ranking;
+    # they are written once to the checkpoint folder so the scan, de-duplication and
+    # joins run a single time, and the lineage of the later steps stays short.
+    period = materialize(fact.filter((F.col("bill_date") >= lo) & (F.col("bill_date") < hi)))
     before = fact.filter(F.col("bill_date") < lo)
     if opening_account is not None:
         before = before.filter(F.col("account_name") == F.lit(opening_account))

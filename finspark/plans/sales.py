@@ -78,12 +78,13 @@ def build_sales_cost_mart(shipments: DataFrame, cost_ledger: DataFrame, path: st
                           partitions: int | None = None) -> DataFrame:
     """Write the sales cost mart partitioned by month (overwrite).
 
-    One range exchange on ``(month, line_id)`` serves the distinct (its keys are among
-    the distinct keys) and lays rows out month by month for the write.
+    Repeated cost rows are collapsed by the ``distinct`` (partial aggregation first),
+    then unique rows are range-partitioned on ``(month, line_id)`` so each task writes
+    a contiguous month range.
     """
     rows = sales_cost_rows(shipments, cost_ledger)
     n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = rows.repartitionByRange(n, "month", "line_id").distinct()
+    rows = rows.distinct().repartitionByRange(n, "month", "line_id")
     return overwrite_mart(rows, path, partition_by=["month"]).select(*MART_COLUMNS)
 
 

@@ -1,18 +1,33 @@
-"""Streaming voucher-line mart and running department-month totals."""
+"""Streaming voucher-line mart and running department-month totals.
+
+Both jobs read arriving ledger extract files with Structured Streaming and handle each
+micro-batch with ``foreachBatch``:
+
+1. the batch is de-duplicated with ``distinct`` (copies collapse map-side, before any
+   shuffle, however many there are);
+2. lines already recorded are removed with an anti-join against the month partitions
+   the batch touches (a late copy has the same bill date, so the same month), so the
+   lookup reads only those months' ids instead of keeping every id ever seen in a
+   state store;
+3. the new lines are written with Spark's commit protocol.
+
+The stream checkpoint records which files each batch consumed.  A batch that is run
+again after a failure finds its own committed output (voucher mart) or overwrites its
+own batch-keyed output (department totals), so restarts never lose or double a line.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from finspark.functions.dates import month_start
 from finspark.schemas import MONEY, SCHEMAS
 from finspark.sources.sinks import mart_path, state_path
 
 LEDGER_FILES = "gl_entries*.parquet"
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = ("org.apache.spark.sql.execution.streaming.state."
-            "RocksDBStateStoreProvider")
 
 
 def ledger_stream(spark: SparkSession, input_dir: str, file_glob: str = LEDGER_FILES,
@@ -25,25 +40,49 @@ def ledger_stream(spark: SparkSession, input_dir: str, file_glob: str = LEDGER_F
     return reader.parquet(input_dir)
 
 
-def _use_disk_state(spark: SparkSession) -> None:
-    """De-duplication state grows with the number of voucher ids; keep it in RocksDB
-    (on local disk, checkpointed) unless the session chose a provider."""
-    if not spark.conf.get(_STATE_PROVIDER, None):
-        spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
+def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
 
 
-def voucher_sync_stream(lines: DataFrame, mart: str, checkpoint: str):
-    """Start the exactly-once sync of distinct voucher lines into a month-partitioned
-    Parquet mart; returns the running query.
+def unseen_lines(rows: DataFrame, recorded: DataFrame | None,
+                 recorded_filter: Column | None = None) -> DataFrame:
+    """Rows whose ``(voucher_id, month)`` is not in ``recorded``.
 
-    ``dropDuplicates`` keeps every voucher id seen in the state store, so a repeat
-    arriving in a later batch, however late, never adds a second row.  The file sink's
-    commit log makes each batch's output visible exactly once.
+    ``recorded`` is partitioned by month; only the months present in ``rows`` are read.
+    The month list of a batch is bounded by the calendar, so it is gathered to plan the
+    partition filter.
     """
-    rows = lines.dropDuplicates(["voucher_id"]).withColumn("month", month_start("bill_date"))
-    return (rows.writeStream.format("parquet").outputMode("append")
-            .option("path", mart).option("checkpointLocation", checkpoint)
-            .partitionBy("month").trigger(availableNow=True).start())
+    if recorded is None:
+        return rows
+    months = [r[0] for r in rows.select("month").distinct().collect()]
+    if not months:
+        return rows
+    seen = recorded.filter(F.col("month").isin(months))
+    if recorded_filter is not None:
+        seen = seen.filter(recorded_filter)
+    return rows.join(seen.select("voucher_id", "month"), ["voucher_id", "month"], "left_anti")
+
+
+def _run(lines: DataFrame, handler, checkpoint: str) -> None:
+    q = (lines.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+
+
+def voucher_upsert(mart: str):
+    """Batch handler: append the batch's distinct lines not yet in the mart.
+
+    Running it again for the same batch appends nothing: its committed lines are found
+    by the anti-join.
+    """
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.distinct().withColumn("month", month_start("bill_date"))
+        new = unseen_lines(rows, _read_if_present(batch.sparkSession, mart))
+        new.write.mode("append").partitionBy("month").parquet(mart)
+    return upsert
 
 
 MART_COLUMNS = ["voucher_id", "bill_date", "account_code", "debit", "credit", "dept_code",
@@ -52,13 +91,13 @@ MART_COLUMNS = ["voucher_id", "bill_date", "account_code", "debit", "credit", "d
 
 def sync_vouchers_stream(spark: SparkSession, input_dir: str, mart: str, checkpoint: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Process every file available now, then return the mart as committed."""
-    _use_disk_state(spark)
-    q = voucher_sync_stream(ledger_stream(spark, input_dir,
-                                          max_files_per_trigger=max_files_per_trigger),
-                            mart, checkpoint)
-    q.awaitTermination()
-    return spark.read.parquet(mart)
+    """Append each batch's new distinct voucher lines to a month-partitioned mart;
+    process every file available now, then return the mart."""
+    _run(ledger_stream(spark, input_dir, max_files_per_trigger=max_files_per_trigger),
+         voucher_upsert(mart), checkpoint)
+    mart_schema = T.StructType([*SCHEMAS["gl_entries"].fields,
+                                T.StructField("month", T.DateType(), True)])
+    return spark.read.schema(mart_schema).parquet(mart)
 
 
 def run_stream_voucher_sync(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -68,35 +107,54 @@ def run_stream_voucher_sync(spark: SparkSession, source_dir: str) -> DataFrame:
     return out.select(*MART_COLUMNS)
 
 
-def department_month_totals(lines: DataFrame) -> DataFrame:
-    """Running credit, debit and line totals per department and month over distinct
-    voucher lines; a late line updates its bill month's totals."""
-    distinct = lines.dropDuplicates(["voucher_id"])
-    return distinct.groupBy("dept_code", month_start("bill_date").alias("month")).agg(
-        F.sum("credit").cast(MONEY).alias("credit"), F.sum("debit").cast(MONEY).alias("debit"),
-        F.count(F.lit(1)).alias("lines"))
-
-
-def department_credits_stream(spark: SparkSession, input_dir: str, result: str,
+def department_credits_stream(spark: SparkSession, input_dir: str, store: str,
                               checkpoint: str,
                               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Maintain the totals table at ``result`` from the stream and return it.
+    """Running credit, debit and line totals per department and month over distinct
+    voucher lines, fed by the stream; a late line updates its bill month.
 
-    The aggregation runs in complete mode: each batch writes the whole (department x
-    month sized) result, replacing the previous one, so re-running a batch after a
-    restart is idempotent.
+    Each batch records the ids it counted (``counted``, partitioned by month and batch)
+    and its per-department-month sums (``deltas``, partitioned by batch), both written
+    with dynamic partition overwrite, so a re-run batch replaces its own output.  The
+    totals are the sums of all batches' deltas (a department x month sized table).
     """
-    _use_disk_state(spark)
-    totals = department_month_totals(ledger_stream(
-        spark, input_dir, max_files_per_trigger=max_files_per_trigger))
+    deltas = f"{store}/deltas"
+    _run(ledger_stream(spark, input_dir, max_files_per_trigger=max_files_per_trigger),
+         department_batch_counter(store), checkpoint)
+    return department_totals(spark.read.parquet(deltas))
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result)
 
-    q = (totals.writeStream.outputMode("complete").foreachBatch(publish)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
-    return spark.read.parquet(result).select("dept_code", "month", "credit", "debit", "lines")
+def department_batch_counter(store: str):
+    """Batch handler: record the batch's new lines and their per-department-month sums.
+
+    Both outputs are keyed by batch id and written with dynamic partition overwrite,
+    and earlier batches' ids are the only ones consulted, so running the handler again
+    for the same batch replaces its output instead of adding to it.
+    """
+    counted, deltas = f"{store}/counted", f"{store}/deltas"
+
+    def count_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = (batch.select("voucher_id", "dept_code", "bill_date", "debit", "credit")
+                .distinct().withColumn("month", month_start("bill_date")))
+        new = unseen_lines(rows, _read_if_present(batch.sparkSession, counted),
+                           F.col("batch") < F.lit(batch_id))
+        (new.select("voucher_id", "month", F.lit(batch_id).alias("batch"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("month", "batch").parquet(counted))
+        (new.groupBy("dept_code", "month").agg(
+            F.sum("credit").alias("credit"), F.sum("debit").alias("debit"),
+            F.count(F.lit(1)).alias("lines"))
+         .withColumn("batch", F.lit(batch_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch").parquet(deltas))
+    return count_batch
+
+
+def department_totals(deltas: DataFrame) -> DataFrame:
+    """Current totals from the per-batch deltas."""
+    return deltas.groupBy("dept_code", "month").agg(
+        F.sum("credit").cast(MONEY).alias("credit"), F.sum("debit").cast(MONEY).alias("debit"),
+        F.sum("lines").cast("long").alias("lines"))
 
 
 def run_stream_department_month_credits(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -64,3 +64,20 @@ def test_department_totals_update_old_months(spark):
         F.sum("credit").cast("decimal(19,4)").alias("credit"),
         F.sum("debit").cast("decimal(19,4)").alias("debit"), F.count(F.lit(1)).alias("lines"))
     assert_same_rows(got.collect(), expected.collect(), got.columns)
+
+
+def test_batch_handlers_are_idempotent_on_retry(spark):
+    from finspark.streaming.vouchers import (department_batch_counter, department_totals,
+                                             voucher_upsert)
+    src = spark.read.parquet(str(data_root() / "odd" / "gl_entries.parquet"))
+    first, second = src.filter(F.col("voucher_id") % 2 == 0), src
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    upsert = voucher_upsert(f"{work}/mart")
+    count = department_batch_counter(f"{work}/store")
+    for batch_id, batch in [(0, first), (1, second), (1, second)]:  # batch 1 runs twice
+        upsert(batch, batch_id)
+        count(batch, batch_id)
+    mart = spark.read.parquet(f"{work}/mart")
+    assert mart.count() == src.select("voucher_id").distinct().count()
+    totals = department_totals(spark.read.parquet(f"{work}/store/deltas"))
+    assert totals.agg(F.sum("lines")).first()[0] == src.select("voucher_id").distinct().count()
