@@ -241,21 +241,23 @@ def distinct_labels(df: DataFrame, keys: Sequence[str], label: str,
 
 def instalment_long(instalments: DataFrame, keys: Sequence[str],
                     periods: int = 36) -> DataFrame:
-    """Per key and period 1..``periods``: latest pay date, latest invoice date and
-    largest invoiced amount among invoiced rows, and largest amount received.
+    """Per key and period 1..``periods``: latest pay date and largest amount received
+    among paid rows, latest invoice date and largest invoiced amount among rows with
+    both an invoice date and amount.
 
     Each is an independent maximum, so values may come from different rows of a
     re-issued period.
     """
+    paid = F.col("state") == F.lit(1)
     paid_date = epoch_ms_to_date("paid_ms")
     inv_date = epoch_ms_to_date("invoiced_ms")
     invoiced_ok = F.col("invoiced").isNotNull() & inv_date.isNotNull()
     rows = instalments.filter((F.col("period") >= 1) & (F.col("period") <= periods))
     return rows.groupBy(*keys, "period").agg(
-        F.max(paid_date).alias("paid_date"),
+        F.max(F.when(paid, paid_date)).alias("paid_date"),
         F.max(F.when(invoiced_ok, inv_date)).alias("invoice_date"),
         F.max(F.when(invoiced_ok, F.col("invoiced"))).alias("invoiced"),
-        F.max("received").alias("received"))
+        F.max(F.when(paid, F.col("received"))).alias("received"))
 
 
 INSTALMENT_MEASURES = ("paid_date", "invoice_date", "invoiced", "received")

@@ -274,6 +274,22 @@ def run_delivery_labels(spark: SparkSession, source_dir: str) -> DataFrame:
                            ["receipt_date", "line_id"])
 
 
+def accrual_delivery_notes(open_lines: DataFrame, report_month: str | dt.date = REPORT_MONTH,
+                           as_of: dt.date = AS_OF) -> DataFrame:
+    """Delivery notes of the accrual report: per vendor name and due date, the distinct
+    delivery labels of open lines in first-seen order (receipt date, line), joined by
+    plus signs."""
+    labelled = open_lines.select(
+        "vendor_name", line_due_date(report_month, as_of).alias("due_date"), "receipt_date",
+        "line_id", delivery_label("terms_name", "receipt_date").alias("label"))
+    return distinct_labels(labelled, ["vendor_name", "due_date"], "label",
+                           ["receipt_date", "line_id"])
+
+
+def run_accrual_delivery_notes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return accrual_delivery_notes(_open(spark, source_dir))
+
+
 def run_receipt_fees_filled(spark: SparkSession, source_dir: str) -> DataFrame:
     r = SourceTables(spark, source_dir).receipt_lines
     return r.select("line_id", F.coalesce("material_fee", zero_money()).alias("material_fee"),

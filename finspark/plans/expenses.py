@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from finspark.functions.money import zero_money
 from finspark.config import ACCOUNT_CLASSES
 from finspark.functions.dates import month_range, month_start, months_between
-from finspark.operators.aggregates import grouping_sets, money_sum, with_margins
+from finspark.operators.aggregates import crosstab, grouping_sets, money_sum, with_margins
 from finspark.operators.joins import densify, leaf_accounts
 from finspark.plans.common import distinct_lines
 from finspark.schemas import MONEY
@@ -149,7 +149,8 @@ def person_cost_by_name(vouchers: DataFrame, accounts: DataFrame, staff: DataFra
 
 def person_cost_by_leaf(vouchers: DataFrame, accounts: DataFrame, staff: DataFrame,
                         **kw) -> DataFrame:
-    """Variant computing leaves from the code tree instead of the stored flag."""
+    """Person matrix by leaf account name, with leaves derived from the code tree (no
+    other account of the year has them as parent) instead of the stored flag."""
     leaves = leaf_accounts(accounts).withColumn("is_leaf", F.lit(True))
     return person_cost_by_name(vouchers, leaves, staff, **kw)
 
@@ -210,6 +211,23 @@ def matrix_margins(vouchers: DataFrame, accounts: DataFrame, year: int = 2019) -
     return parts.select("row_kind", "dept_code", "account_class", "credit").unionByName(grand)
 
 
+def department_cost_wide(matrix: DataFrame, months: list[dt.date]) -> DataFrame:
+    """The department matrix as displayed: one row per account plus a total row, one
+    column per month (``yyyy-MM``) and a ``total`` column.
+
+    The month columns are the report's months, fixed before the pivot, so the width
+    never depends on the data.
+    """
+    names = [m.strftime("%Y-%m") for m in months] + ["total"]
+    rows = matrix.select(
+        F.when(F.col("account_code").isNull(), F.lit("total")).otherwise(F.lit("account"))
+        .alias("row_kind"), "account_code", "account_name",
+        F.when(F.col("month").isNull(), F.lit("total"))
+        .otherwise(F.date_format("month", "yyyy-MM")).alias("column"), "credit")
+    return crosstab(rows, ["row_kind", "account_code", "account_name"], "column", names,
+                    F.first("credit"), names=names)
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -219,6 +237,13 @@ def run_department_cost(spark: SparkSession, source_dir: str, dept: str = "K",
     return department_cost(t.gl_entries, t.ledger_accounts, dept, start, end)
 
 
+def run_department_cost_wide(spark: SparkSession, source_dir: str, dept: str = "K",
+                            start: str = "2018-01", end: str = "2018-06") -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    matrix = department_cost(t.gl_entries, t.ledger_accounts, dept, start, end)
+    return department_cost_wide(matrix, months_between(start, end))
+
+
 def run_department_cost_by_name(spark: SparkSession, source_dir: str, dept: str = "K",
                                 start: str = "2018-01", end: str = "2018-06") -> DataFrame:
     t = SourceTables(spark, source_dir)
@@ -237,6 +262,12 @@ def run_person_cost_by_name(spark: SparkSession, source_dir: str, start: str = "
     return person_cost_by_name(t.gl_entries, t.ledger_accounts, t.staff, start, end)
 
 
+def run_person_cost_by_leaf(spark: SparkSession, source_dir: str, start: str = "2018-01",
+                            end: str = "2018-06") -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return person_cost_by_leaf(t.gl_entries, t.ledger_accounts, t.staff, start=start, end=end)
+
+
 def run_account_month_grid(spark: SparkSession, source_dir: str, year: int = 2019) -> DataFrame:
     t = SourceTables(spark, source_dir)
     return account_month_grid(t.gl_entries, t.ledger_accounts, year)

@@ -49,27 +49,47 @@ def local_dates(leases: DataFrame) -> DataFrame:
 
 def lease_schedule(leases: DataFrame, instalments: DataFrame,
                    periods: int = LEASE_PERIODS, match: str = "contract",
-                   paid_only: bool = True) -> DataFrame:
-    """Per device and period 1..``periods``: latest pay date, latest invoice date and
-    largest invoiced amount (invoiced rows), largest amount received.
-
-    ``match="contract"`` (default) pairs a device with every instalment of its
-    contract; ``match="serial"`` also requires the serial to match.  ``paid_only``
-    keeps paid instalments with a pay time only.
+                   paid_only: bool = True, exclude_type: bool = True) -> DataFrame:
+    """Per device and period 1..``periods``: latest pay date and largest amount received
+    (paid rows), latest invoice date and largest invoiced amount (invoiced rows).
+
+    ``match`` chooses how instalments reach devices: ``contract`` (default) pairs a
+    device with every instalment of its contract; ``serial`` also requires the serial
+    to match; ``payer_agent`` further requires the payer to be the device's agent.
+    ``paid_only`` keeps paid instalments with a pay time only; ``exclude_type`` drops
+    devices of the excluded contract type.
     """
-    devices = active_devices(leases).select("contract_id", "serial")
+    devices = active_devices(leases) if exclude_type else leases
     inst = kept_instalments(instalments) if paid_only else instalments
     if match == "contract":
         per_contract = instalment_long(inst, ["contract_id"], periods)
-        out = devices.join(per_contract, "contract_id")
+        out = devices.select("contract_id", "serial").join(per_contract, "contract_id")
     elif match == "serial":
         per_device = instalment_long(inst, ["contract_id", "serial"], periods)
-        out = devices.join(per_device, ["contract_id", "serial"])
+        out = devices.select("contract_id", "serial").join(per_device,
+                                                            ["contract_id", "serial"])
+    elif match == "payer_agent":
+        per_payer = instalment_long(inst.withColumnRenamed("payer_id", "agent_id"),
+                                    ["contract_id", "serial", "agent_id"], periods)
+        out = devices.select("contract_id", "serial", "agent_id").join(
+            per_payer, ["contract_id", "serial", "agent_id"])
     else:
         raise ValueError(f"unknown match {match!r}")
     return out.select("contract_id", "serial", "period", *INSTALMENT_MEASURES)
 
 
+def lease_end_from_first_instalment(leases: DataFrame, instalments: DataFrame) -> DataFrame:
+    """Final invoice and payment dates counted from the first instalment: its invoice
+    date and its pay date plus the lease term (plain month arithmetic, day clamped).
+    Devices without a first instalment get nulls."""
+    first = lease_schedule(leases, instalments).filter(F.col("period") == 1)
+    devices = active_devices(leases).select("contract_id", "serial", "term_months")
+    j = devices.join(first, ["contract_id", "serial"], "left")
+    return j.select("contract_id", "serial",
+                    shift_months("invoice_date", F.col("term_months")).alias("final_invoice"),
+                    shift_months("paid_date", F.col("term_months")).alias("final_payment"))
+
+
 def lease_year_activity(leases: DataFrame, instalments: DataFrame,
                         as_of: dt.date = AS_OF, count_other: bool = False) -> DataFrame:
     """Per device with a kept instalment of its contract: invoices dated in ``as_of``'s
@@ -236,6 +256,26 @@ def run_lease_date_match(spark: SparkSession, source_dir: str) -> DataFrame:
     return lease_date_match(t.device_leases, t.instalments)
 
 
+def run_lease_schedule_by_serial(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Older device-level schedule: contract and serial match, every instalment, every
+    contract type."""
+    t = SourceTables(spark, source_dir)
+    return lease_schedule(t.device_leases, t.instalments, match="serial", paid_only=False,
+                          exclude_type=False)
+
+
+def run_lease_schedule_payer_agent(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Schedule of instalments paid by the device's agent (contract, serial and payer)."""
+    t = SourceTables(spark, source_dir)
+    return lease_schedule(t.device_leases, t.instalments, match="payer_agent",
+                          paid_only=True, exclude_type=False)
+
+
+def run_lease_end_from_first_instalment(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return lease_end_from_first_instalment(t.device_leases, t.instalments)
+
+
 def run_join_prefixed(spark: SparkSession, source_dir: str) -> DataFrame:
     t = SourceTables(spark, source_dir)
     stock = t.stock_txns.select(F.col("txn_id"), "model", "serial", "cost")

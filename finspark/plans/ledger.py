@@ -18,7 +18,7 @@ from finspark.operators.filters import in_period, membership
 from finspark.operators.joins import restrict_to
 from finspark.operators.ordering import find_first, page
 from finspark.plans.common import distinct_lines
-from finspark.sources.sinks import mart_path, overwrite_mart
+from finspark.sources.sinks import mart_path, overwrite_mart, sync_snapshot
 from finspark.sources.tables import SourceTables
 
 VOUCHER_COLUMNS = ["voucher_id", "sign", "number", "line_no", "bill_date", "year", "period",
@@ -70,6 +70,28 @@ def run_sync_suppliers(spark: SparkSession, source_dir: str) -> DataFrame:
     return _sync_copy(spark, source_dir, "suppliers", "vendors")
 
 
+MASTER_COLUMNS = {
+    "ledger_accounts": ["year", "account_code", "account_name", "account_class", "level",
+                        "by_person", "by_dept", "is_leaf"],
+    "staff": ["person_code", "person_name", "dept_code"],
+    "suppliers": ["vendor_code", "vendor_name", "terms_code", "terms_name"],
+}
+
+
+def run_sync_master_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Full refresh of the master-data marts (accounts, people, vendors) in one job;
+    returns the row count written per table."""
+    t = SourceTables(spark, source_dir)
+    written = sync_snapshot({name: t[name] for name in MASTER_COLUMNS}, MASTER_COLUMNS,
+                            mart_path(spark, "master", source_dir))
+    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit(name).alias("table_name"), "rows") for name, df in written.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 # ---------------------------------------------------------------- checks
 
 

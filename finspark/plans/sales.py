@@ -50,7 +50,9 @@ def sales_cost_rows(shipments: DataFrame, cost_ledger: DataFrame) -> DataFrame:
     distinct over all output columns (repeated cost rows collapse)."""
     s = shipments.filter((F.col("customer_code") != F.lit("")) & F.col("order_line_id").isNotNull()
                          & F.col("item_class_code").isNotNull())
-    c = cost_ledger.select("cost_key", "unit_cost", "process_fee", "material_fee")
+    # Repeated cost rows would multiply shipment lines before the final distinct
+    # collapses them; collapsing them first (map-side) gives the same rows.
+    c = cost_ledger.select("cost_key", "unit_cost", "process_fee", "material_fee").distinct()
     j = s.join(c, "cost_key")
     q, price, inv_q = F.col("quantity"), F.col("unit_price"), F.col("invoiced_qty")
     unit_cost = F.col("unit_cost")
