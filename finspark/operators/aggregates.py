@@ -56,6 +56,22 @@ def opening_balance(df: DataFrame, keys: Sequence[str], before: dt.date,
                                    F.count(F.lit(1)).alias("lines"))
 
 
+def stack_sections(sections: Sequence[tuple[str, DataFrame]], kind_col: str = "row_kind",
+                   section_col: str | None = None) -> DataFrame:
+    """Stack report sections (opening, detail, subtotal ...) into one frame.
+
+    Each section is labelled in ``kind_col`` (and numbered in ``section_col`` when
+    given); columns a section lacks are null.
+    """
+    out = None
+    for i, (kind, df) in enumerate(sections):
+        part = df.withColumn(kind_col, F.lit(kind))
+        if section_col:
+            part = part.withColumn(section_col, F.lit(i))
+        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+    return out
+
+
 def distinct_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Remove rows repeated over every selected column (nulls compare equal)."""
     return (df.select(*columns) if columns else df).distinct()

@@ -21,6 +21,7 @@ from finspark.functions.terms import alternate_terms_code, chosen_terms_code, \
     chosen_terms_source, credit_days, payment_bucket
 from finspark.functions.text import blank_to_null, delivery_label, is_blank, strip_blanks
 from finspark.operators.aggregates import distinct_labels, money_sum
+from finspark.operators.filters import fill_missing
 from finspark.operators.joins import latest_lookup
 from finspark.operators.ordering import materialize
 from finspark.operators.windows import latest_value
@@ -291,8 +292,7 @@ def run_accrual_delivery_notes(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def run_receipt_fees_filled(spark: SparkSession, source_dir: str) -> DataFrame:
-    r = SourceTables(spark, source_dir).receipt_lines
-    return r.select("line_id", F.coalesce("material_fee", zero_money()).alias("material_fee"),
-                    F.coalesce("process_fee", zero_money()).alias("process_fee"),
-                    F.coalesce("po_terms_name", F.lit("")).alias("po_terms_name"),
-                    blank_to_null("po_terms_code").alias("po_terms_code"))
+    r = SourceTables(spark, source_dir).receipt_lines.select(
+        "line_id", "material_fee", "process_fee", "po_terms_name", "po_terms_code")
+    return fill_missing(r, {"material_fee": 0, "process_fee": 0, "po_terms_name": ""},
+                        blank_to_null=["po_terms_code"])

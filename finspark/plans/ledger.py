@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from finspark.functions.dates import month_start
 from finspark.functions.text import matches_anchored, matches_any_fragment, voucher_number
-from finspark.operators.aggregates import facet_values, money_sum
+from finspark.operators.aggregates import facet_values, money_sum, sum_by
 from finspark.operators.filters import in_period, membership
 from finspark.operators.joins import restrict_to
 from finspark.operators.ordering import find_first, page
@@ -174,10 +174,8 @@ def credit_by_account_month(vouchers: DataFrame) -> DataFrame:
     """Debit and credit totals and line counts per account, department and month."""
     lines = distinct_lines(vouchers.select("voucher_id", "account_code", "dept_code",
                                            "bill_date", "debit", "credit"))
-    return lines.groupBy("account_code", "dept_code",
-                         month_start("bill_date").alias("month")).agg(
-        money_sum("debit").alias("debit"), money_sum("credit").alias("credit"),
-        F.count(F.lit(1)).alias("lines"))
+    return sum_by(lines, ["account_code", "dept_code", month_start("bill_date").alias("month")],
+                  ["debit", "credit"])
 
 
 def run_credit_by_account_month(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from finspark.config import LOCAL_CURRENCY_ACCOUNT
 from finspark.functions.dates import due_date_monthly, month_range, month_start, parse_month
 from finspark.functions.terms import credit_days
 from finspark.functions.text import balance_direction, voucher_number
+from finspark.operators.aggregates import stack_sections
 from finspark.operators.joins import latest_lookup, rejected_lookup_rows, resolve_terms
 from finspark.operators.ordering import materialize, number_rows
 from finspark.operators.windows import running_sum
@@ -65,6 +66,11 @@ def run_build_payables_mart(spark: SparkSession, source_dir: str) -> DataFrame:
                                mart_path(spark, "payables", source_dir))
 
 
+LEDGER_COLUMNS = ["vendor_code", "vendor_name", "vendor_rank", "seq", "row_kind", "voucher_id",
+                  "voucher_no", "bill_date", "memo", "account_code", "account_name", "debit",
+                  "credit", "balance"]
+
+
 def payables_ledger(fact: DataFrame, start: str | dt.date = "2019-01",
                     end: str | dt.date = "2019-03",
                     opening_account: str | None = LOCAL_CURRENCY_ACCOUNT) -> DataFrame:
@@ -100,26 +106,17 @@ def payables_ledger(fact: DataFrame, start: str | dt.date = "2019-01",
     posts = posts.join(vendors.select("vendor_code", "vendor_rank", "opening"), "vendor_code")
     posting_rows = posts.select(
         "vendor_code", "vendor_name", "vendor_rank", F.col("_seq").cast("int").alias("seq"),
-        F.lit("posting").alias("row_kind"), "voucher_id", "voucher_no", "bill_date", "memo",
-        "account_code", "account_name", "debit", "credit",
-        (F.col("opening") + F.col("_run")).cast(MONEY).alias("balance"))
-    null = F.lit(None)
+        "voucher_id", "voucher_no", "bill_date", "memo", "account_code", "account_name",
+        "debit", "credit", (F.col("opening") + F.col("_run")).cast(MONEY).alias("balance"))
     opening_rows = vendors.select(
         "vendor_code", "vendor_name", "vendor_rank", F.lit(0).alias("seq"),
-        F.lit("opening").alias("row_kind"), null.cast("long").alias("voucher_id"),
-        null.cast("string").alias("voucher_no"), null.cast("date").alias("bill_date"),
-        null.cast("string").alias("memo"), null.cast("string").alias("account_code"),
-        null.cast("string").alias("account_name"), null.cast(MONEY).alias("debit"),
-        null.cast(MONEY).alias("credit"), F.col("opening").alias("balance"))
+        F.col("opening").alias("balance"))
     subtotal_rows = vendors.select(
         "vendor_code", "vendor_name", "vendor_rank", (F.col("_n") + 1).cast("int").alias("seq"),
-        F.lit("subtotal").alias("row_kind"), null.cast("long").alias("voucher_id"),
-        null.cast("string").alias("voucher_no"), null.cast("date").alias("bill_date"),
-        null.cast("string").alias("memo"), null.cast("string").alias("account_code"),
-        null.cast("string").alias("account_name"), F.col("_pdebit").alias("debit"),
-        F.col("_pcredit").alias("credit"),
+        F.col("_pdebit").alias("debit"), F.col("_pcredit").alias("credit"),
         (F.col("opening") + F.col("_pcredit") - F.col("_pdebit")).cast(MONEY).alias("balance"))
-    rows = opening_rows.unionByName(posting_rows).unionByName(subtotal_rows)
+    rows = stack_sections([("opening", opening_rows), ("posting", posting_rows),
+                           ("subtotal", subtotal_rows)]).select(*LEDGER_COLUMNS)
     return rows.withColumns({"direction": balance_direction("balance"),
                              "abs_balance": F.abs("balance").cast(MONEY)})
 

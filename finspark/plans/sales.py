@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from finspark.functions.money import zero_money
 from finspark.config import DOMESTIC, OVERSEAS, OVERSEAS_CUSTOMER_CLASS
 from finspark.functions.dates import month_range, month_start, months_between, period_columns
-from finspark.functions.money import to_money
+from finspark.functions.money import round_measure, to_money
 from finspark.operators.aggregates import grouping_sets, rollup_table, with_footer
 from finspark.operators.custom import custom_measures, share_of_total
 from finspark.operators.joins import classify_items
@@ -167,8 +167,8 @@ def sales_by_class(mart_rows: DataFrame, classes: DataFrame,
     both = dense.unionByName(whole)
 
     def fmt(m: str) -> Column:
-        v = F.coalesce(F.col(m), F.lit(0))
-        return v.cast("long") if m == "quantity" else to_money(v, 2)
+        return round_measure(F.coalesce(F.col(m), F.lit(0)),
+                             "units" if m == "quantity" else "money2")
 
     return both.select("row_kind", *item, "month", *[fmt(m).alias(m) for m in SALES_MEASURES])
 
