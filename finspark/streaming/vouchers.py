@@ -97,13 +97,16 @@ def sync_vouchers_stream(spark: SparkSession, input_dir: str, mart: str, checkpo
          voucher_upsert(mart), checkpoint)
     mart_schema = T.StructType([*SCHEMAS["gl_entries"].fields,
                                 T.StructField("month", T.DateType(), True)])
+    if _read_if_present(spark, mart) is None:
+        return spark.createDataFrame([], mart_schema)
     return spark.read.schema(mart_schema).parquet(mart)
 
 
 def run_stream_voucher_sync(spark: SparkSession, source_dir: str) -> DataFrame:
-    out = sync_vouchers_stream(spark, source_dir,
-                               mart_path(spark, "vouchers_stream", source_dir),
-                               state_path(spark, "voucher_sync", source_dir))
+    mart = mart_path(spark, "vouchers_stream", source_dir)
+    # Progress is keyed by source and mart, so a new mart never inherits old progress.
+    out = sync_vouchers_stream(spark, source_dir, mart,
+                               state_path(spark, "voucher_sync", f"{source_dir}|{mart}"))
     return out.select(*MART_COLUMNS)
 
 
@@ -121,7 +124,11 @@ def department_credits_stream(spark: SparkSession, input_dir: str, store: str,
     deltas = f"{store}/deltas"
     _run(ledger_stream(spark, input_dir, max_files_per_trigger=max_files_per_trigger),
          department_batch_counter(store), checkpoint)
-    return department_totals(spark.read.parquet(deltas))
+    found = _read_if_present(spark, deltas)
+    if found is None:
+        found = spark.createDataFrame([], "dept_code string, month date, credit decimal(29,4), "
+                                          "debit decimal(29,4), lines long, batch long")
+    return department_totals(found)
 
 
 def department_batch_counter(store: str):
@@ -158,6 +165,7 @@ def department_totals(deltas: DataFrame) -> DataFrame:
 
 
 def run_stream_department_month_credits(spark: SparkSession, source_dir: str) -> DataFrame:
+    store = mart_path(spark, "department_month_credits", source_dir)
     return department_credits_stream(
-        spark, source_dir, mart_path(spark, "department_month_credits", source_dir),
-        state_path(spark, "department_month_credits", source_dir))
+        spark, source_dir, store,
+        state_path(spark, "department_month_credits", f"{source_dir}|{store}"))

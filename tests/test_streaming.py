@@ -81,3 +81,13 @@ def test_batch_handlers_are_idempotent_on_retry(spark):
     assert mart.count() == src.select("voucher_id").distinct().count()
     totals = department_totals(spark.read.parquet(f"{work}/store/deltas"))
     assert totals.agg(F.sum("lines")).first()[0] == src.select("voucher_id").distinct().count()
+
+
+def test_streams_over_a_folder_without_ledger_files(spark):
+    import os
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.makedirs(f"{work}/inbox")
+    mart = sync_vouchers_stream(spark, f"{work}/inbox", f"{work}/mart", f"{work}/ck1")
+    assert mart.count() == 0 and "month" in mart.columns
+    totals = department_credits_stream(spark, f"{work}/inbox", f"{work}/store", f"{work}/ck2")
+    assert totals.count() == 0 and totals.columns == ["dept_code", "month", "credit", "debit", "lines"]
