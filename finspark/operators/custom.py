@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 
 def custom_measures(df: DataFrame, keys: Sequence[str],
-                    measures: Mapping[str, Column | Callable[[Column], Column] | object]
+                    measures: Mapping[str, Column | Callable[[Column, Column], Column] | object]
                     ) -> DataFrame:
     """Group measures that are constants, aggregates of the group's rows, or functions
     of the group aggregate and the whole-table total (such as a share of total).

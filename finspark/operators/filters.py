@@ -112,9 +112,6 @@ def where(df: DataFrame, field: Field | Mapping[str, Any], op: str = "=",
     return df.filter(compare(field, op, value))
 
 
-Condition = Union[Column, tuple, list]
-
-
 def chain_predicate(conditions: Sequence[Any]) -> Column:
     """Fold an AND/OR chain strictly left to right, without precedence.
 

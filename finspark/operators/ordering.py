@@ -19,14 +19,20 @@ _ROW_BITS = 33
 
 def sort_key(col: str | Column, descending: bool = False, collation: str | None = None,
              nulls_last: bool | None = None) -> Column:
-    """One sort key with direction, optional collation and null placement."""
+    """One sort key with direction, optional collation and null placement.
+
+    Without ``nulls_last`` Spark's defaults apply (nulls first ascending, last
+    descending).  Strings compare by code point unless a collation such as
+    ``UNICODE`` or ``UTF8_LCASE`` is named.
+    """
     c = F.col(col) if isinstance(col, str) else col
     if collation:
         c = F.collate(c, collation)
     if descending:
-        return c.desc_nulls_last() if nulls_last in (None, True) else c.desc_nulls_first()
-    return c.asc_nulls_last() if nulls_last else c.asc_nulls_first() if nulls_last is False \
-        else c.asc()
+        return c.desc_nulls_first() if nulls_last is False else c.desc_nulls_last()
+    if nulls_last is None:
+        return c.asc()
+    return c.asc_nulls_last() if nulls_last else c.asc_nulls_first()
 
 
 def order_by(df: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
