@@ -44,13 +44,10 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Cuts the lineage and fixes the data, so two later uses see identical rows.
     """
+    from finspark.sources.sinks import checkpoint_root
     sc = df.sparkSession.sparkContext
     if not sc.getCheckpointDir():
-        root = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not root:
-            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder "
-                               "shared by all executors")
-        sc.setCheckpointDir(root)
+        sc.setCheckpointDir(checkpoint_root(df.sparkSession))
     return df.checkpoint(eager=True)
 
 

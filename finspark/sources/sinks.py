@@ -49,13 +49,14 @@ def mart_path(spark: SparkSession, name: str, source_dir: str | None = None) ->
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the session names in ``spark.checkpoint.dir``."""
+    """The shared folder for lineage cuts and stream progress.
+
+    ``spark.checkpoint.dir`` when the session names one; otherwise a folder under the
+    session's warehouse directory, the other shared location every session names.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        root = _join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints")
     return root
 
 
