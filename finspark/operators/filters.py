@@ -64,15 +64,20 @@ def conform(df: DataFrame, columns: Sequence[tuple[str, str, T.DataType]]) -> Da
         for out, src, dtype in columns])
 
 
-def in_period(df: DataFrame, col: Field, start: str | dt.date | None,
-              end: str | dt.date, *, whole_months: bool = True) -> DataFrame:
+def in_period(df: DataFrame, col: Field, start: str | dt.date | None = None,
+              end: str | dt.date | None = None, *, as_of: dt.date | None = None,
+              whole_months: bool = True) -> DataFrame:
     """Rows in whole months ``[first day of start, first day after end)``.
 
-    With ``start=None`` it is a cutoff (everything before the first day after ``end``).
-    With ``whole_months=False`` the bounds are an inclusive day range.  The raw column
-    is compared so the predicate reaches the Parquet scan.
+    Without ``start`` and ``end`` the period is the month before ``as_of`` (today when
+    not given); with ``end`` alone it is a cutoff (everything before the first day after
+    ``end``).  With ``whole_months=False`` the bounds are an inclusive day range.  The
+    raw column is compared so the predicate reaches the Parquet scan.
     """
     c = _c(col)
+    if start is None and end is None:
+        today = as_of or dt.date.today()
+        end = start = (today.replace(day=1) - dt.timedelta(days=1)).replace(day=1)
     if whole_months:
         lo, hi = month_range(start or end, end)
         cond = c < F.lit(hi)
@@ -198,6 +203,13 @@ def search(df: DataFrame, keyword: str | None, columns: Sequence[Field],
     return df.filter(keyword_predicate(keyword, columns, equals))
 
 
+def any_date_contains(date_cols: Sequence[Field], text: str, fmt: str = "yyyy-MM-dd") -> Column:
+    """True when any of the date columns, written as ``fmt``, contains ``text``
+    (for example the 36 pay and invoice dates of a lease row); nulls never match."""
+    dates = F.array(*[F.date_format(_c(c), fmt) for c in date_cols])
+    return F.exists(dates, lambda d: F.coalesce(d.contains(text), F.lit(False)))
+
+
 def select_accounts(accounts: DataFrame, years: Iterable[int], flag: str | None = "by_dept",
                     classes: Iterable[str] | None = None) -> DataFrame:
     """Accounts of the given years tracked by ``flag`` (``by_dept``/``by_person``),

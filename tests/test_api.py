@@ -187,3 +187,19 @@ def test_write_modes_and_snapshot(spark):
     assert spark.read.option("header", True).csv(f"{work}/csv").first().name == "a"
     out = sync_snapshot({"people": df}, {"people": ["name"]}, f"{work}/snap")
     assert out["people"].columns == ["name"] and out["people"].count() == 1
+
+
+def test_in_period_defaults_to_previous_month(spark):
+    df = spark.createDataFrame([(dt.date(2019, 5, 31),), (dt.date(2019, 6, 1),), (dt.date(2019, 6, 30),),
+                                (dt.date(2019, 7, 1),)], "d date")
+    got = [r.d for r in in_period(df, "d", as_of=dt.date(2019, 7, 10)).collect()]
+    assert got == [dt.date(2019, 6, 1), dt.date(2019, 6, 30)]
+    assert in_period(df, "d", end="2019-05").count() == 1
+
+
+def test_any_date_contains(spark):
+    from finspark.operators.filters import any_date_contains
+    df = spark.createDataFrame([(dt.date(2019, 3, 2), None), (None, None), (dt.date(2019, 4, 1), dt.date(2019, 3, 9))],
+                               "paid_date_01 date, invoice_date_01 date")
+    got = [r[0] for r in df.select(any_date_contains(["paid_date_01", "invoice_date_01"], "2019-03")).collect()]
+    assert got == [True, False, True]
