@@ -256,6 +256,13 @@ def run_person_cost(spark: SparkSession, source_dir: str, start: str = "2018-01"
     return person_cost(t.gl_entries, t.ledger_accounts, t.staff, start, end)
 
 
+def run_person_cost_by_department(spark: SparkSession, source_dir: str, dept: str = "K",
+                                  start: str = "2018-01", end: str = "2018-06") -> DataFrame:
+    """Person matrix narrowed to one department's people."""
+    t = SourceTables(spark, source_dir)
+    return person_cost(t.gl_entries, t.ledger_accounts, t.staff, start, end, dept=dept)
+
+
 def run_person_cost_by_name(spark: SparkSession, source_dir: str, start: str = "2018-01",
                             end: str = "2018-06") -> DataFrame:
     t = SourceTables(spark, source_dir)

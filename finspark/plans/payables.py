@@ -128,6 +128,15 @@ def run_payables_ledger(spark: SparkSession, source_dir: str, start: str = "2019
     return payables_ledger(fact, start, end)
 
 
+def run_payables_ledger_all_accounts(spark: SparkSession, source_dir: str,
+                                     start: str = "2019-01", end: str = "2019-03") -> DataFrame:
+    """Payables ledger whose opening balance covers every account of the vendor's
+    earlier lines, not only the local-currency account (for reconciliation)."""
+    t = SourceTables(spark, source_dir)
+    fact = payables_fact(t.gl_entries, t.ledger_accounts, t.suppliers)
+    return payables_ledger(fact, start, end, opening_account=None)
+
+
 def load_supplier_terms(lookup: DataFrame) -> DataFrame:
     """One current terms entry per trimmed vendor name (highest ``seq`` wins)."""
     return latest_lookup(lookup, "vendor_name", "terms_name", "seq")
