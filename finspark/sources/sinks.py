@@ -93,18 +93,15 @@ def overwrite_mart(df: DataFrame, path: str, *,
                    partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace a mart with ``df`` and return the mart as written.
 
-    Dynamic partition overwrite is switched off for this write, so the whole previous
-    snapshot is replaced, not only the partitions present in ``df``.
+    Partition overwrite is static for this write, so the whole previous snapshot is
+    replaced, not only the partitions present in ``df``.
     """
+    write_table(df, path, mode="overwrite", partition_by=partition_by,
+                options={"partitionOverwriteMode": "static"})
     spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
-    try:
-        write_table(df, path, mode="overwrite", partition_by=partition_by)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    return spark.read.schema(df.schema).parquet(path) if not partition_by else \
-        spark.read.parquet(path).select(*df.columns)
+    if not partition_by:
+        return spark.read.schema(df.schema).parquet(path)
+    return spark.read.parquet(path).select(*df.columns)
 
 
 def sync_snapshot(tables: Mapping[str, DataFrame], columns: Mapping[str, Sequence[str]],
