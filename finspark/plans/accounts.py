@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from finspark.operators.filters import select_accounts
 from finspark.operators.joins import account_ancestry, leaf_accounts, with_parent_account

@@ -8,18 +8,17 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finspark.functions.money import zero_money
-from finspark.config import ASSET_WAREHOUSE, CREDIT_DAYS, PREPAID_TERMS_NAME, SUBCONTRACT_ORDER_MARK, \
-    SUBCONTRACT_WAREHOUSE
+from finspark.config import ASSET_WAREHOUSE, CREDIT_DAYS, PREPAID_TERMS_NAME, \
+    SUBCONTRACT_ORDER_MARK, SUBCONTRACT_WAREHOUSE
 from finspark.functions.dates import due_date_monthly, due_date_next_run, month_range, \
     month_start, next_month, parse_month
-from finspark.functions.money import accrual_amount
+from finspark.functions.money import accrual_amount, zero_money
 from finspark.functions.terms import alternate_terms_code, chosen_terms_code, \
     chosen_terms_source, credit_days, payment_bucket
-from finspark.functions.text import blank_to_null, delivery_label, is_blank, strip_blanks
+from finspark.functions.text import delivery_label, is_blank, strip_blanks
 from finspark.operators.aggregates import distinct_labels, money_sum
 from finspark.operators.filters import fill_missing
 from finspark.operators.joins import latest_lookup

@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 log = logging.getLogger("finspark")
 

@@ -13,10 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from finspark.functions.money import zero_money
 from finspark.config import DOMESTIC, OVERSEAS, OVERSEAS_CUSTOMER_CLASS
 from finspark.functions.dates import month_range, month_start, months_between, period_columns
-from finspark.functions.money import round_measure, to_money
+from finspark.functions.money import round_measure, to_money, zero_money
 from finspark.operators.aggregates import grouping_sets, rollup_table, with_footer
 from finspark.operators.custom import custom_measures, share_of_total
 from finspark.operators.joins import classify_items

@@ -6,7 +6,6 @@ import datetime as dt
 from decimal import Decimal as D
 
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from finspark.functions.dates import due_date_monthly, due_date_next_run, epoch_ms_to_date, \
     shift_months
