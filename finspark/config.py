@@ -76,6 +76,23 @@ LEASE_PERIODS = 36
 # Day of month on which payment runs are made.
 PAY_RUN_DAY = 15
 
+# Logical names of the source tables, as reports refer to them, and the extract each
+# one is read from.  A deployment whose extracts are named differently overrides this.
+TABLE_NAMES: dict[str, str] = {
+    "vouchers": "gl_entries",
+    "accounts": "ledger_accounts",
+    "people": "staff",
+    "vendors": "suppliers",
+    "vendor_terms": "supplier_terms",
+    "receipts": "receipt_lines",
+    "shipments": "shipment_lines",
+    "costs": "cost_ledger",
+    "item_classes": "item_classes",
+    "leases": "device_leases",
+    "instalments": "instalments",
+    "stock": "stock_txns",
+}
+
 # Display labels of report columns, used when exporting labelled sheets.
 COLUMN_LABELS: dict[str, str] = {
     "row_kind": "行类型",

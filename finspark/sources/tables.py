@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from finspark.config import TABLE_NAMES
 from finspark.schemas import SCHEMAS
 
 
@@ -85,18 +86,24 @@ def conform_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 @dataclass
 class SourceTables:
-    """Lazy accessor for the tables of one source directory."""
+    """Lazy accessor for the tables of one source directory.
+
+    Tables are named by extract (``gl_entries``) or by logical name (``vouchers``),
+    resolved through ``names`` (default :data:`finspark.config.TABLE_NAMES`).
+    """
 
     spark: SparkSession
     source_dir: str
+    names: dict[str, str] = field(default_factory=lambda: dict(TABLE_NAMES))
     _cache: dict[str, DataFrame] = field(default_factory=dict)
 
     def __getitem__(self, name: str) -> DataFrame:
+        name = self.names.get(name, name)
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.source_dir, name)
         return self._cache[name]
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name in ("spark", "source_dir"):
+        if name.startswith("_") or name in ("spark", "source_dir", "names"):
             raise AttributeError(name)
         return self[name]

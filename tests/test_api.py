@@ -203,3 +203,13 @@ def test_any_date_contains(spark):
                                "paid_date_01 date, invoice_date_01 date")
     got = [r[0] for r in df.select(any_date_contains(["paid_date_01", "invoice_date_01"], "2019-03")).collect()]
     assert got == [True, False, True]
+
+
+def test_source_tables_resolve_logical_names(spark):
+    from finspark.sources.tables import SourceTables
+    from tests.conftest import data_root
+    t = SourceTables(spark, str(data_root() / "sf0.001"))
+    assert t["vouchers"].columns == t.gl_entries.columns
+    assert t.vendors.count() == t["suppliers"].count()
+    custom = SourceTables(spark, str(data_root() / "sf0.001"), names={"ledger": "gl_entries"})
+    assert custom["ledger"].count() == t.gl_entries.count()
