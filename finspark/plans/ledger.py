@@ -29,18 +29,17 @@ VOUCHER_COLUMNS = ["voucher_id", "sign", "number", "line_no", "bill_date", "year
 # ---------------------------------------------------------------- mart refreshes
 
 
-def voucher_mart_rows(vouchers: DataFrame, partitions: int | None = None) -> DataFrame:
+def voucher_mart_rows(vouchers: DataFrame) -> DataFrame:
     """Distinct voucher lines with their ``month``, laid out for a month-partitioned write.
 
     The ``distinct`` runs first: its map-side partial aggregation collapses copies of a
     line inside each task, so even a line copied a million times reaches the shuffle at
-    most once per task.  The unique lines are then range-partitioned on
-    ``(month, voucher_id)``: tasks are balanced by sampling and each holds a contiguous
-    month range, writing to one or two month folders instead of all of them.
+    most once per task.  The unique lines are then rebalanced by month: adaptive
+    execution groups each month's rows into few files, splits a month that is too big
+    for one task and merges small ones, without a sampling pass.
     """
-    n = partitions or int(vouchers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = vouchers.select(*VOUCHER_COLUMNS).withColumn("month", month_start("bill_date"))
-    return rows.distinct().repartitionByRange(n, "month", "voucher_id")
+    return rows.distinct().hint("rebalance", "month")
 
 
 def sync_vouchers(vouchers: DataFrame, path: str) -> DataFrame:

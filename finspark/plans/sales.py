@@ -75,17 +75,14 @@ def sales_cost_rows(shipments: DataFrame, cost_ledger: DataFrame) -> DataFrame:
     return rows
 
 
-def build_sales_cost_mart(shipments: DataFrame, cost_ledger: DataFrame, path: str,
-                          partitions: int | None = None) -> DataFrame:
+def build_sales_cost_mart(shipments: DataFrame, cost_ledger: DataFrame, path: str) -> DataFrame:
     """Write the sales cost mart partitioned by month (overwrite).
 
-    Repeated cost rows are collapsed by the ``distinct`` (partial aggregation first),
-    then unique rows are range-partitioned on ``(month, line_id)`` so each task writes
-    a contiguous month range.
+    Repeated rows are collapsed by the ``distinct`` (partial aggregation first), then
+    the unique rows are rebalanced by month so each month is written as few files,
+    with adaptive execution splitting a month too big for one task.
     """
-    rows = sales_cost_rows(shipments, cost_ledger)
-    n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = rows.distinct().repartitionByRange(n, "month", "line_id")
+    rows = sales_cost_rows(shipments, cost_ledger).distinct().hint("rebalance", "month")
     return overwrite_mart(rows, path, partition_by=["month"]).select(*MART_COLUMNS)
 
 
