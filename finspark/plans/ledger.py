@@ -34,12 +34,10 @@ def voucher_mart_rows(vouchers: DataFrame) -> DataFrame:
 
     The ``distinct`` runs first: its map-side partial aggregation collapses copies of a
     line inside each task, so even a line copied a million times reaches the shuffle at
-    most once per task.  The unique lines are then rebalanced by month: adaptive
-    execution groups each month's rows into few files, splits a month that is too big
-    for one task and merges small ones, without a sampling pass.
+    most once per task.  The mart write then rebalances the unique lines by month.
     """
     rows = vouchers.select(*VOUCHER_COLUMNS).withColumn("month", month_start("bill_date"))
-    return rows.distinct().hint("rebalance", "month")
+    return rows.distinct()
 
 
 def sync_vouchers(vouchers: DataFrame, path: str) -> DataFrame:

@@ -78,11 +78,10 @@ def sales_cost_rows(shipments: DataFrame, cost_ledger: DataFrame) -> DataFrame:
 def build_sales_cost_mart(shipments: DataFrame, cost_ledger: DataFrame, path: str) -> DataFrame:
     """Write the sales cost mart partitioned by month (overwrite).
 
-    Repeated rows are collapsed by the ``distinct`` (partial aggregation first), then
-    the unique rows are rebalanced by month so each month is written as few files,
-    with adaptive execution splitting a month too big for one task.
+    Repeated rows are collapsed by the ``distinct`` (partial aggregation first); the
+    mart write rebalances the unique rows by month.
     """
-    rows = sales_cost_rows(shipments, cost_ledger).distinct().hint("rebalance", "month")
+    rows = sales_cost_rows(shipments, cost_ledger).distinct()
     return overwrite_mart(rows, path, partition_by=["month"]).select(*MART_COLUMNS)
 
 

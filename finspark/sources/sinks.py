@@ -93,10 +93,14 @@ def overwrite_mart(df: DataFrame, path: str, *,
                    partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace a mart with ``df`` and return the mart as written.
 
-    Partition overwrite is static for this write, so the whole previous snapshot is
-    replaced, not only the partitions present in ``df``.
+    Rows are rebalanced by the partition columns first (by size alone when there are
+    none): adaptive execution then writes each partition as few files, splits one too
+    large for a task and merges small ones.  Partition overwrite is static for this
+    write, so the whole previous snapshot is replaced, not only the partitions present
+    in ``df``.
     """
-    write_table(df, path, mode="overwrite", partition_by=partition_by,
+    laid_out = df.hint("rebalance", *partition_by)
+    write_table(laid_out, path, mode="overwrite", partition_by=partition_by,
                 options={"partitionOverwriteMode": "static"})
     spark = df.sparkSession
     if not partition_by:
