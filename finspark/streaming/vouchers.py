@@ -81,7 +81,8 @@ def voucher_upsert(mart: str):
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rows = batch.distinct().withColumn("month", month_start("bill_date"))
         new = unseen_lines(rows, _read_if_present(batch.sparkSession, mart))
-        new.write.mode("append").partitionBy("month").parquet(mart)
+        # Rebalanced by month: each batch adds few files per touched month.
+        new.hint("rebalance", "month").write.mode("append").partitionBy("month").parquet(mart)
     return upsert
 
 
@@ -146,7 +147,7 @@ def department_batch_counter(store: str):
         new = unseen_lines(rows, _read_if_present(batch.sparkSession, counted),
                            F.col("batch") < F.lit(batch_id))
         (new.select("voucher_id", "month", F.lit(batch_id).alias("batch"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .hint("rebalance", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("month", "batch").parquet(counted))
         (new.groupBy("dept_code", "month").agg(
             F.sum("credit").alias("credit"), F.sum("debit").alias("debit"),
