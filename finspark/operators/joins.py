@@ -220,12 +220,16 @@ def densify(cells: DataFrame, rows: DataFrame, columns: DataFrame | Sequence,
             keys: Sequence[str], column_key: str, measures: Mapping[str, Column]) -> DataFrame:
     """Every row-axis x column-axis pair, with measures filled where nothing was booked.
 
-    ``columns`` is either a list of literal values (exploded per row, no join) or a
-    bounded dimension frame (broadcast and paired with each row).  Both axes are
-    report dimensions (accounts, months, people), never fact rows.
+    ``columns`` is either a list of literal values (months) or a frame holding a report
+    dimension of fixed size (the people of the staff table).  Either way the column
+    axis is exploded onto each row-axis row: a frame is gathered once into an array by
+    a scalar subquery, so no join pairs the two axes.  Both axes are report
+    dimensions, never fact rows; the grid is the report's own size.
     """
     if isinstance(columns, DataFrame):
-        grid = rows.crossJoin(F.broadcast(columns))
+        axis = columns.select(F.collect_list(F.struct(*columns.columns))).scalar()
+        grid = rows.select("*", F.explode(axis).alias("_axis")).select(
+            *rows.columns, *[F.col(f"_axis.{c}").alias(c) for c in columns.columns])
     else:
         grid = rows.withColumn(column_key, F.explode(F.array(*[F.lit(v) for v in columns])))
     out = grid.join(cells, [*keys, column_key], "left")

@@ -35,3 +35,4 @@ def test_reports_stay_in_the_jvm(spark, capsys, name):
     text = plan_text(df, capsys)
     assert not any(node in text for node in PYTHON_NODES), name
     assert "CartesianProduct" not in text, name
+    assert "NestedLoopJoin" not in text, name
