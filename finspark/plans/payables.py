@@ -18,7 +18,7 @@ from finspark.functions.dates import due_date_monthly, month_range, month_start,
 from finspark.functions.money import zero_money
 from finspark.functions.terms import credit_days
 from finspark.functions.text import balance_direction, voucher_number
-from finspark.operators.aggregates import stack_sections
+from finspark.operators.aggregates import opening_balance, stack_sections
 from finspark.operators.joins import latest_lookup, rejected_lookup_rows, resolve_terms
 from finspark.operators.ordering import materialize, number_rows
 from finspark.operators.windows import running_sum
@@ -73,25 +73,28 @@ LEDGER_COLUMNS = ["vendor_code", "vendor_name", "vendor_rank", "seq", "row_kind"
 
 def payables_ledger(fact: DataFrame, start: str | dt.date = "2019-01",
                     end: str | dt.date = "2019-03",
-                    opening_account: str | None = LOCAL_CURRENCY_ACCOUNT) -> DataFrame:
+                    opening_account: str | None = LOCAL_CURRENCY_ACCOUNT,
+                    distinct_amounts: bool = False) -> DataFrame:
     """Per vendor with a posting in the period: an opening row (seq 0), its postings in
     date order with running balance (seq 1..n), and a subtotal row (seq n+1).
 
     The opening balance covers earlier rows on accounts named ``opening_account``
     (every account when ``None``); period rows are of any account.  Vendors are ranked
     by their first posting.  History is reduced to one opening figure per vendor
-    before anything is sorted, so only the period's rows are ordered.
+    before anything is sorted, so only the period's rows are ordered.  Every earlier
+    posting counts; ``distinct_amounts=True`` merges postings equal in vendor and
+    amounts (the legacy opening).
     """
     lo, hi = month_range(start, end)
     # The period's lines feed the running sums, the slice totals and the vendor ranking;
     # they are written once to the checkpoint folder so the scan, de-duplication and
     # joins run a single time, and the lineage of the later steps stays short.
     period = materialize(fact.filter((F.col("bill_date") >= lo) & (F.col("bill_date") < hi)))
-    before = fact.filter(F.col("bill_date") < lo)
+    before = fact
     if opening_account is not None:
         before = before.filter(F.col("account_name") == F.lit(opening_account))
-    opening = before.groupBy("vendor_code").agg(
-        F.sum(F.col("credit") - F.col("debit")).cast(MONEY).alias("opening"))
+    opening = opening_balance(before, ["vendor_code"], lo,
+                              distinct_amounts=distinct_amounts).drop("lines")
     firsts = period.groupBy("vendor_code").agg(
         F.first("vendor_name").alias("vendor_name"),
         F.min(F.struct("bill_date", "voucher_id")).alias("_first"),

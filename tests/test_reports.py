@@ -142,3 +142,11 @@ def test_lease_cost_rounds_each_step(spark):
     # The second device of the contract shows the same invoicing but has no cost.
     s2 = rows["S2"]
     assert s2.year_months == 2 and s2.device_cost is None and s2.monthly is None
+
+
+def test_payables_ledger_legacy_opening_merges_equal_postings(spark):
+    gl, accounts, vendors = _ledger_inputs(spark)
+    fact = payables_fact(gl, accounts, vendors)
+    legacy = payables_ledger(fact, "2019-01", "2019-03", distinct_amounts=True)
+    opening = {r.vendor_code: r.balance for r in legacy.filter("row_kind = 'opening'").collect()}
+    assert opening == {"V1": D(70), "V2": D(0)}
