@@ -213,3 +213,21 @@ def test_source_tables_resolve_logical_names(spark):
     assert t.vendors.count() == t["suppliers"].count()
     custom = SourceTables(spark, str(data_root() / "sf0.001"), names={"ledger": "gl_entries"})
     assert custom["ledger"].count() == t.gl_entries.count()
+
+
+def test_join_demo_pairs_users_with_roles(spark):
+    users = spark.createDataFrame([(1, "u1"), (2, "u2"), (3, "u3"), (4, "u4")], "id int, name string")
+    roles = spark.createDataFrame([(1, "r1"), (2, "r2"), (3, "r3")], "id int, name string")
+    links = spark.createDataFrame([(1, 2), (2, 1), (3, 2), (4, 1)], "uid int, rid int")
+    j = join(users, links, [("id", "uid")], prefix="l_")
+    j = join(j, roles, [("l_rid", "id")], prefix="r_")
+    assert sorted((r.id, r.r_id) for r in j.collect()) == [(1, 2), (2, 1), (3, 2), (4, 1)]
+    assert "r_name" in j.columns and "name" in j.columns
+
+
+def test_decimal_sums_are_exact(spark):
+    # Amounts made up for the test: twenty values, eight non-zero, exact total 44800.21.
+    amounts = ["0", "12000.07", "0", "0", "8800.10", "0", "0.01", "0", "9999.99", "0",
+               "0", "3000.01", "0", "0", "0", "5000.00", "0", "6000.02", "0", "0.01"]
+    df = spark.createDataFrame([(D(a),) for a in amounts], "v decimal(19,4)")
+    assert df.agg(F.sum("v")).first()[0] == D("44800.21")

@@ -150,3 +150,19 @@ def test_payables_ledger_legacy_opening_merges_equal_postings(spark):
     legacy = payables_ledger(fact, "2019-01", "2019-03", distinct_amounts=True)
     opening = {r.vendor_code: r.balance for r in legacy.filter("row_kind = 'opening'").collect()}
     assert opening == {"V1": D(70), "V2": D(0)}
+
+
+def test_period_past_the_schedule_is_ignored_but_counted_this_year(spark):
+    from finspark.plans.leases import lease_schedule, lease_year_activity
+    ms = int(dt.datetime(2019, 5, 1, 12).timestamp() * 1000)
+    leases = frame(spark, "device_leases", [
+        dict(contract_id="C", serial="S", contract_no="N", contract_type=1, model="M",
+             start_ms=ms, term_months=36, periods=36, amount=D(1))])
+    inst = frame(spark, "instalments", [
+        dict(arap_id=1, contract_id="C", serial="S", period=36, state=1, paid_ms=ms,
+             invoiced_ms=ms, invoiced=D(5)),
+        dict(arap_id=2, contract_id="C", serial="S", period=37, state=1, paid_ms=ms,
+             invoiced_ms=ms, invoiced=D(7))])
+    assert [r.period for r in lease_schedule(leases, inst).collect()] == [36]
+    act = lease_year_activity(leases, inst, d(2019, 12, 31)).first()
+    assert (act.year_invoices, act.total_invoiced) == (2, D(12))
