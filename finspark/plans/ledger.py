@@ -116,7 +116,8 @@ def validate_vouchers(vouchers: DataFrame, accounts: DataFrame, path: str) -> Da
     checked = check_vouchers(vouchers, accounts).withColumn(
         "outcome", F.when(F.col("reason").isNull(), F.lit("clean"))
         .otherwise(F.lit("quarantine")))
-    written = overwrite_mart(checked, path, partition_by=["outcome"])
+    # Two outcomes only: each task writes at most two task-sized files, no rebalance.
+    written = overwrite_mart(checked, path, partition_by=["outcome"], rebalance=False)
     return written.filter(F.col("outcome") == "quarantine").select("voucher_id", "reason")
 
 

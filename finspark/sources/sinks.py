@@ -89,17 +89,21 @@ def write_jdbc(df: DataFrame, url: str, table: str, *, mode: str = "append",
     writer.save()
 
 
-def overwrite_mart(df: DataFrame, path: str, *,
-                   partition_by: Sequence[str] = ()) -> DataFrame:
+def overwrite_mart(df: DataFrame, path: str, *, partition_by: Sequence[str] = (),
+                   rebalance: bool | None = None) -> DataFrame:
     """Replace a mart with ``df`` and return the mart as written.
 
-    Rows are rebalanced by the partition columns first (by size alone when there are
-    none): adaptive execution then writes each partition as few files, splits one too
-    large for a task and merges small ones.  Partition overwrite is static for this
-    write, so the whole previous snapshot is replaced, not only the partitions present
-    in ``df``.
+    With ``rebalance`` (the default when partitioning) rows are first rebalanced by the
+    partition columns: adaptive execution then writes each partition as few files,
+    splits one too large for a task and merges small ones, instead of every task
+    writing a small file into every partition.  It costs a shuffle, so it is skipped
+    for partition columns with only a few values, where each task's files are already
+    task-sized.  Partition overwrite is static for this write, so the whole previous
+    snapshot is replaced, not only the partitions present in ``df``.
     """
-    laid_out = df.hint("rebalance", *partition_by)
+    if rebalance is None:
+        rebalance = bool(partition_by)
+    laid_out = df.hint("rebalance", *partition_by) if rebalance else df
     write_table(laid_out, path, mode="overwrite", partition_by=partition_by,
                 options={"partitionOverwriteMode": "static"})
     spark = df.sparkSession
