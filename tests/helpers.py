@@ -1,4 +1,7 @@
-"""Builders of small input tables with the declared source schemas."""
+"""Builders of small input tables with the declared source schemas.
+
+All rows the tests build with these helpers are made up for the tests.
+"""
 
 from __future__ import annotations
 
