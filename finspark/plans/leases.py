@@ -21,7 +21,7 @@ from finspark.functions.money import to_money
 from finspark.functions.text import lease_term_label
 from finspark.operators.aggregates import INSTALMENT_MEASURES, device_cost, \
     instalment_long, instalment_wide, year_activity
-from finspark.operators.filters import keyword_predicate
+from finspark.operators.filters import any_date_contains, keyword_predicate
 from finspark.operators.joins import join
 from finspark.operators.ordering import number_rows
 from finspark.sources.sinks import mart_path, overwrite_mart
@@ -184,6 +184,35 @@ def lease_search(leases: DataFrame, start: dt.date = dt.date(2019, 1, 1),
     return ranked.select("position", "contract_id", "serial", "start_date", "customer")
 
 
+def search_lease_mart(mart: DataFrame, start: dt.date | None = None, end: dt.date | None = None,
+                      keyword: str | None = None, company: str | None = None,
+                      paid_text: str | None = None, invoiced_text: str | None = None,
+                      periods: int = LEASE_PERIODS) -> DataFrame:
+    """Search the lease cost mart (one row per device with its 36 pay and invoice dates).
+
+    Every filter given must hold: start date in ``[start, end]`` (both included),
+    keyword in the contract number, customer, agent or serial, agent equal to
+    ``company``, any pay date (``yyyy-MM-dd``) containing ``paid_text``, any invoice
+    date containing ``invoiced_text``.  Newest starts first.
+    """
+    cond = F.lit(True)
+    if start is not None:
+        cond = cond & (F.col("start_date") >= F.lit(start))
+    if end is not None:
+        cond = cond & (F.col("start_date") <= F.lit(end))
+    if keyword:
+        cond = cond & keyword_predicate(keyword, ["contract_no", "customer", "agent", "serial"])
+    if company is not None:
+        cond = cond & F.coalesce(F.col("agent") == F.lit(company), F.lit(False))
+    if paid_text:
+        cond = cond & any_date_contains([f"paid_date_{p:02d}" for p in range(1, periods + 1)],
+                                        paid_text)
+    if invoiced_text:
+        cond = cond & any_date_contains(
+            [f"invoice_date_{p:02d}" for p in range(1, periods + 1)], invoiced_text)
+    return mart.filter(cond)
+
+
 def lease_date_match(leases: DataFrame, instalments: DataFrame, text: str = "2019-03"
                      ) -> DataFrame:
     """Devices with a schedule row whose pay or invoice date (``yyyy-MM-dd``) contains

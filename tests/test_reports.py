@@ -6,6 +6,8 @@ import datetime as dt
 from decimal import Decimal as D
 
 
+from pyspark.sql import functions as F
+
 from finspark.operators.aggregates import opening_balance, year_activity
 from finspark.plans.accruals import accrual_schedule, open_receipts
 from finspark.plans.expenses import department_cost
@@ -166,3 +168,22 @@ def test_period_past_the_schedule_is_ignored_but_counted_this_year(spark):
     assert [r.period for r in lease_schedule(leases, inst).collect()] == [36]
     act = lease_year_activity(leases, inst, d(2019, 12, 31)).first()
     assert (act.year_invoices, act.total_invoiced) == (2, D(12))
+
+
+def test_mart_search_by_pay_date_text(spark):
+    import tempfile
+    from finspark.plans.leases import build_lease_cost_mart, lease_schedule, search_lease_mart
+    from finspark.sources.tables import SourceTables
+    from tests.conftest import data_root
+    t = SourceTables(spark, str(data_root() / "sf0.01"))
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/mart"
+    build_lease_cost_mart(t.device_leases, t.instalments, t.stock_txns, path)
+    mart = spark.read.parquet(path)
+    got = {(r.contract_id, r.serial) for r in search_lease_mart(mart, paid_text="2019-03").collect()}
+    sched = lease_schedule(t.device_leases, t.instalments).filter(
+        F.date_format("paid_date", "yyyy-MM-dd").contains("2019-03"))
+    # Mart devices are those with a kept instalment; the schedule covers the same ones.
+    expected = {(r.contract_id, r.serial) for r in sched.select("contract_id", "serial").distinct().collect()}
+    assert got == expected and got
+    none = search_lease_mart(mart, paid_text="2019-03", company="no such agent")
+    assert none.count() == 0
