@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal as D
 
-
 from pyspark.sql import functions as F
 
 from finspark.operators.aggregates import opening_balance, year_activity
