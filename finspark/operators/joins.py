@@ -217,18 +217,22 @@ def classify_items(df: DataFrame, classes: DataFrame, item_col: str = "item_code
 
 
 def densify(cells: DataFrame, rows: DataFrame, columns: DataFrame | Sequence,
-            keys: Sequence[str], column_key: str, measures: Mapping[str, Column]) -> DataFrame:
+            keys: Sequence[str], column_key: str, measures: Mapping[str, Column],
+            max_axis: int = 100_000) -> DataFrame:
     """Every row-axis x column-axis pair, with measures filled where nothing was booked.
 
     ``columns`` is either a list of literal values (months) or a frame holding a report
     dimension of fixed size (the people of the staff table).  Either way the column
     axis is exploded onto each row-axis row: a frame is gathered once into an array by
-    a scalar subquery, so no join pairs the two axes.  Both axes are report
-    dimensions, never fact rows; the grid is the report's own size.
+    a scalar subquery, so no join pairs the two axes.  A gathered axis longer than
+    ``max_axis`` stops the query with an error instead of growing the grid unbounded.
+    Both axes are report dimensions, never fact rows; the grid is the report's size.
     """
     if isinstance(columns, DataFrame):
         axis = columns.select(F.collect_list(F.struct(*columns.columns))).scalar()
-        grid = rows.select("*", F.explode(axis).alias("_axis")).select(
+        checked = F.when(F.size(axis) <= F.lit(max_axis), axis).otherwise(
+            F.raise_error(F.lit(f"report axis longer than {max_axis} entries")))
+        grid = rows.select("*", F.explode(checked).alias("_axis")).select(
             *rows.columns, *[F.col(f"_axis.{c}").alias(c) for c in columns.columns])
     else:
         grid = rows.withColumn(column_key, F.explode(F.array(*[F.lit(v) for v in columns])))

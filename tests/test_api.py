@@ -231,3 +231,15 @@ def test_decimal_sums_are_exact(spark):
                "0", "3000.01", "0", "0", "0", "5000.00", "0", "6000.02", "0", "0.01"]
     df = spark.createDataFrame([(D(a),) for a in amounts], "v decimal(19,4)")
     assert df.agg(F.sum("v")).first()[0] == D("44800.21")
+
+
+def test_densify_refuses_an_oversized_axis(spark):
+    from finspark.operators.joins import densify
+    rows = spark.createDataFrame([("a",)], "k string")
+    axis = spark.createDataFrame([(f"p{i}",) for i in range(5)], "p string")
+    cells = spark.createDataFrame([], "k string, p string, v long")
+    ok = densify(cells, rows, axis, ["k"], "p", {"v": F.lit(0).cast("long")})
+    assert ok.count() == 5
+    too_big = densify(cells, rows, axis, ["k"], "p", {"v": F.lit(0).cast("long")}, max_axis=3)
+    with pytest.raises(Exception):
+        too_big.collect()
