@@ -36,3 +36,24 @@ def test_reports_stay_in_the_jvm(spark, capsys, name):
     assert not any(node in text for node in PYTHON_NODES), name
     assert "CartesianProduct" not in text, name
     assert "NestedLoopJoin" not in text, name
+
+
+DATE_BOUNDED = {
+    "vouchers_in_period": "bill_date", "credit_crosstab": "bill_date",
+    "account_month_grid": "bill_date", "matrix_margins": "bill_date",
+    "department_cost_by_name": "bill_date", "person_cost": "bill_date",
+    "vendor_opening_balance": "bill_date",
+    "payables_due_list": "bill_date", "open_receipts": "receipt_date",
+    "detail_footer": "receipt_date", "sales_cost_detail": "ship_date",
+    "class_share_of_total": "ship_date", "facet_values": "receipt_date",
+}
+
+
+@pytest.mark.parametrize("name", sorted(DATE_BOUNDED))
+def test_date_bounds_reach_the_scan(spark, capsys, name):
+    df = job_for(name)(spark, str(data_root() / "sf0.001"))
+    text = plan_text(df, capsys)
+    pushed = [line for line in text.splitlines() if line.startswith("PushedFilters")]
+    column = DATE_BOUNDED[name]
+    assert any(f"ThanOrEqual({column}," in line or f"LessThan({column}," in line
+               or f"GreaterThan({column}," in line for line in pushed), (name, pushed)
