@@ -81,9 +81,18 @@ def write_table(df: DataFrame, path: str, *, mode: str = "append",
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, *, mode: str = "append",
-               properties: Mapping[str, str] | None = None) -> None:
-    """Write a table to a database over JDBC."""
+               properties: Mapping[str, str] | None = None,
+               column_types: Mapping[str, str] | None = None) -> None:
+    """Write a table to a database over JDBC.
+
+    ``column_types`` declares database types for created tables (for example
+    ``{"vendor_code": "VARCHAR(32)"}``), so string columns are not created as large
+    text types that some databases cannot filter on.
+    """
     writer = df.write.mode(mode).format("jdbc").option("url", url).option("dbtable", table)
+    if column_types:
+        writer = writer.option("createTableColumnTypes",
+                               ", ".join(f"{c} {t}" for c, t in column_types.items()))
     for key, value in (properties or {}).items():
         writer = writer.option(key, value)
     writer.save()

@@ -48,6 +48,8 @@ def read_jdbc(spark: SparkSession, url: str, table: str, *,
     for key, value in (properties or {}).items():
         reader = reader.option(key, value)
     if partition_column is not None:
+        if lower_bound is None or upper_bound is None:
+            raise ValueError("a partitioned JDBC scan needs lower_bound and upper_bound")
         reader = (reader.option("partitionColumn", partition_column)
                   .option("lowerBound", lower_bound).option("upperBound", upper_bound)
                   .option("numPartitions", num_partitions or 1))

@@ -243,3 +243,9 @@ def test_densify_refuses_an_oversized_axis(spark):
     too_big = densify(cells, rows, axis, ["k"], "p", {"v": F.lit(0).cast("long")}, max_axis=3)
     with pytest.raises(Exception):
         too_big.collect()
+
+
+def test_partitioned_jdbc_scan_needs_bounds(spark):
+    from finspark.sources.tables import read_jdbc
+    with pytest.raises(ValueError):
+        read_jdbc(spark, "jdbc:none://nowhere", "t", partition_column="id", num_partitions=4)
