@@ -3,13 +3,13 @@ WITH m AS (
          s.customer_name, s.currency, s.item_code, s.item_name, s.item_class_code, s.quantity, s.net, s.local_net,
          s.settled, s.discount, s.invoiced_qty, s.invoiced,
          CAST(s.quantity - s.invoiced_qty AS DECIMAL(18,6)) AS uninvoiced_qty,
-         CAST(round((s.quantity - s.invoiced_qty) * s.unit_price, 4) AS DECIMAL(19,4)) AS uninvoiced,
+         CAST(round(CAST(s.quantity - s.invoiced_qty AS DECIMAL(38,6)) * s.unit_price, 4) AS DECIMAL(19,4)) AS uninvoiced,
          s.invoiced AS collected,
-         CAST(round(s.quantity * s.unit_price - s.invoiced, 4) AS DECIMAL(19,4)) AS uncollected,
+         CAST(round(CAST(s.quantity AS DECIMAL(38,6)) * s.unit_price - s.invoiced, 4) AS DECIMAL(19,4)) AS uncollected,
          c.unit_cost,
-         CAST(round(c.unit_cost * s.quantity, 4) AS DECIMAL(19,4)) AS cost,
-         CAST(round(s.local_net - c.unit_cost * s.quantity, 4) AS DECIMAL(19,4)) AS shipment_margin,
-         CAST(round(s.invoiced - c.unit_cost * s.invoiced_qty, 4) AS DECIMAL(19,4)) AS collected_margin,
+         CAST(round(CAST(c.unit_cost AS DECIMAL(38,6)) * s.quantity, 4) AS DECIMAL(19,4)) AS cost,
+         CAST(round(s.local_net - CAST(c.unit_cost AS DECIMAL(38,6)) * s.quantity, 4) AS DECIMAL(19,4)) AS shipment_margin,
+         CAST(round(s.invoiced - CAST(c.unit_cost AS DECIMAL(38,6)) * s.invoiced_qty, 4) AS DECIMAL(19,4)) AS collected_margin,
          CAST(COALESCE(c.process_fee, 0) AS DECIMAL(19,4)) AS process_fee, CAST(COALESCE(c.material_fee, 0) AS DECIMAL(19,4)) AS material_fee,
          CASE WHEN s.customer_overseas OR s.customer_class = '02001' THEN '国外' ELSE '国内' END AS region
   FROM shipment_lines s JOIN cost_ledger c ON c.cost_key = s.cost_key
