@@ -101,9 +101,11 @@ def payables_ledger(fact: DataFrame, start: str | dt.date = "2019-01",
         F.sum("debit").cast(MONEY).alias("_pdebit"),
         F.sum("credit").cast(MONEY).alias("_pcredit"),
         F.count(F.lit(1)).alias("_n"))
+    firsts = (firsts.join(opening, "vendor_code", "left")
+              .withColumn("opening", F.coalesce(F.col("opening"), zero_money())))
+    # Ranking writes the per-vendor rows (opening included) to the checkpoint folder, so
+    # the history scan behind the opening runs once although three sections use them.
     vendors = number_rows(firsts, [F.col("_first"), F.col("vendor_code")], "vendor_rank")
-    vendors = (vendors.join(opening, "vendor_code", "left")
-               .withColumn("opening", F.coalesce(F.col("opening"), zero_money())))
     posts = running_sum(period, ["vendor_code"], "bill_date", "voucher_id", {
         "_run": F.col("credit") - F.col("debit"), "_seq": F.lit(1)})
     posts = posts.join(vendors.select("vendor_code", "vendor_rank", "opening"), "vendor_code")
