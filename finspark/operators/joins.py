@@ -218,24 +218,33 @@ def classify_items(df: DataFrame, classes: DataFrame, item_col: str = "item_code
 
 def densify(cells: DataFrame, rows: DataFrame, columns: DataFrame | Sequence,
             keys: Sequence[str], column_key: str, measures: Mapping[str, Column],
-            max_axis: int = 100_000) -> DataFrame:
+            only_present: bool = False, max_axis: int = 100_000) -> DataFrame:
     """Every row-axis x column-axis pair, with measures filled where nothing was booked.
 
+    ``cells`` holds the booked values per ``keys`` and ``column_key``.  They are folded
+    into one map per row-axis key (column value -> measures; at most one entry per
+    column value), joined to the row axis ``rows`` (a dimension such as the chart of
+    accounts; with ``only_present`` only keys having cells are kept), and looked up
+    after the column axis is exploded onto each row.  The cells are read once and never
+    joined with themselves.
+
     ``columns`` is either a list of literal values (months) or a frame holding a report
-    dimension of fixed size (the people of the staff table).  Either way the column
-    axis is exploded onto each row-axis row: a frame is gathered once into an array by
-    a scalar subquery, so no join pairs the two axes.  A gathered axis longer than
-    ``max_axis`` stops the query with an error instead of growing the grid unbounded.
-    Both axes are report dimensions, never fact rows; the grid is the report's size.
+    dimension of fixed size (the people of the staff table), gathered once into an
+    array by a scalar subquery; a gathered axis longer than ``max_axis`` stops the query
+    with an error instead of growing the grid unbounded.
     """
+    names = list(measures)
+    folded = cells.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct(
+        F.col(column_key), F.struct(*[F.col(m) for m in names])))).alias("_cells"))
+    base = rows.join(folded, list(keys), "inner" if only_present else "left")
     if isinstance(columns, DataFrame):
         axis = columns.select(F.collect_list(F.struct(*columns.columns))).scalar()
         checked = F.when(F.size(axis) <= F.lit(max_axis), axis).otherwise(
             F.raise_error(F.lit(f"report axis longer than {max_axis} entries")))
-        grid = rows.select("*", F.explode(checked).alias("_axis")).select(
-            *rows.columns, *[F.col(f"_axis.{c}").alias(c) for c in columns.columns])
+        grid = base.select("*", F.explode(checked).alias("_axis")).select(
+            *base.columns, *[F.col(f"_axis.{c}").alias(c) for c in columns.columns])
     else:
-        grid = rows.withColumn(column_key, F.explode(F.array(*[F.lit(v) for v in columns])))
-    out = grid.join(cells, [*keys, column_key], "left")
-    return out.withColumns({name: F.coalesce(F.col(name), fill)
-                            for name, fill in measures.items()})
+        grid = base.withColumn(column_key, F.explode(F.array(*[F.lit(v) for v in columns])))
+    found = F.try_element_at(F.col("_cells"), F.col(column_key))
+    return grid.select(*[c for c in grid.columns if c != "_cells"], *[
+        F.coalesce(found.getField(m), fill).alias(m) for m, fill in measures.items()])

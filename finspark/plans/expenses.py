@@ -49,8 +49,8 @@ def department_cost(vouchers: DataFrame, accounts: DataFrame, dept: str = "K",
                                        "left_semi")
     cells = lines.groupBy("account_code", month_start("bill_date").alias("month")).agg(
         money_sum("credit").alias("credit"))
-    shown = cells.select("account_code").distinct().join(chart, "account_code")
-    dense = densify(cells, shown, months, ["account_code"], "month", {"credit": zero_money()})
+    dense = densify(cells, chart, months, ["account_code"], "month", {"credit": zero_money()},
+                    only_present=True)
     out = with_margins(dense, ["account_code"], "month", "credit",
                        kinds={"row_total": "account_total", "column_total": "month_total"},
                        row_attrs=["account_name"])
@@ -109,9 +109,8 @@ def person_cost(vouchers: DataFrame, accounts: DataFrame, staff: DataFrame,
                    "left_semi"))
     cells = lines.groupBy("account_code", "person_code").agg(
         money_sum("credit").alias("credit"))
-    shown = cells.select("account_code").distinct().join(chart, "account_code")
-    dense = densify(cells, shown, people, ["account_code"], "person_code",
-                    {"credit": zero_money()})
+    dense = densify(cells, chart, people, ["account_code"], "person_code",
+                    {"credit": zero_money()}, only_present=True)
     all_cols = ["account_code", "account_name", "person_code", "person_name", "dept_code"]
     out = grouping_sets(dense, {
         "cell": all_cols,
@@ -200,15 +199,22 @@ def matrix_margins(vouchers: DataFrame, accounts: DataFrame, year: int = 2019) -
                       "year", "account_code", "dept_code", "credit")
     lines = distinct_lines(lines).join(chart, ["year", "account_code"])
     cells = lines.groupBy("dept_code", "account_class").agg(money_sum("credit").alias("credit"))
-    parts = grouping_sets(cells, {"cell": ["dept_code", "account_class"],
-                                  "dept_total": ["dept_code"],
-                                  "class_total": ["account_class"]},
+    # One zero row, flagged as not real, guarantees the grand total on empty input; any
+    # other group formed by it alone is dropped.  The cells are read once.
+    zero = cells.sparkSession.range(1).select(
+        F.lit(None).cast("string").alias("dept_code"),
+        F.lit(None).cast("string").alias("account_class"),
+        zero_money().alias("credit"), F.lit(False).alias("_real"))
+    marked = cells.withColumn("_real", F.lit(True)).unionByName(zero)
+    parts = grouping_sets(marked, {"cell": ["dept_code", "account_class"],
+                                   "dept_total": ["dept_code"],
+                                   "class_total": ["account_class"],
+                                   "grand_total": []},
                           ["dept_code", "account_class"],
-                          [F.sum("credit").cast(MONEY).alias("credit")])
-    grand = cells.agg(F.coalesce(F.sum("credit"), zero_money()).cast(MONEY).alias("credit")).select(
-        F.lit("grand_total").alias("row_kind"), F.lit(None).cast("string").alias("dept_code"),
-        F.lit(None).cast("string").alias("account_class"), "credit")
-    return parts.select("row_kind", "dept_code", "account_class", "credit").unionByName(grand)
+                          [F.sum("credit").cast(MONEY).alias("credit"),
+                           F.max("_real").alias("_real")])
+    kept = parts.filter(F.col("_real") | (F.col("row_kind") == F.lit("grand_total")))
+    return kept.select("row_kind", "dept_code", "account_class", "credit")
 
 
 def department_cost_wide(matrix: DataFrame, months: list[dt.date]) -> DataFrame:

@@ -16,7 +16,7 @@ from finspark.functions.text import matches_anchored, matches_any_fragment, vouc
 from finspark.operators.aggregates import facet_values, money_sum, sum_by
 from finspark.operators.filters import in_period, membership
 from finspark.operators.joins import restrict_to
-from finspark.operators.ordering import find_first, page
+from finspark.operators.ordering import find_first, materialize, page
 from finspark.plans.common import distinct_lines
 from finspark.sources.sinks import mart_path, overwrite_mart, sync_snapshot
 from finspark.sources.tables import SourceTables
@@ -134,8 +134,8 @@ def duplicate_vouchers(vouchers: DataFrame) -> DataFrame:
     Ids are counted first (a shuffle of one long per row); only rows of repeated ids
     are then shuffled whole to compare their columns.
     """
-    counts = (vouchers.groupBy("voucher_id").agg(F.count(F.lit(1)).alias("copies"))
-              .filter(F.col("copies") > 1))
+    counts = materialize(vouchers.groupBy("voucher_id").agg(F.count(F.lit(1)).alias("copies"))
+                         .filter(F.col("copies") > 1))
     repeated = vouchers.join(counts.select("voucher_id"), "voucher_id", "left_semi")
     diff = repeated.groupBy("voucher_id").agg(
         (F.count_distinct(F.struct(*[F.col(c) for c in VOUCHER_COLUMNS])) > 1)

@@ -21,7 +21,7 @@ from finspark.functions.text import balance_direction, voucher_number
 from finspark.operators.aggregates import opening_balance, stack_sections
 from finspark.operators.joins import latest_lookup, rejected_lookup_rows, resolve_terms
 from finspark.operators.ordering import materialize, number_rows
-from finspark.operators.windows import running_sum
+from finspark.operators.windows import group_total, running_sum
 from finspark.plans.common import distinct_lines
 from finspark.schemas import MONEY
 from finspark.sources.sinks import mart_path, overwrite_mart
@@ -241,15 +241,21 @@ def vendor_balance_rollforward(vouchers: DataFrame, end: str | dt.date = "2019-1
     """
     last = parse_month(end)
     lines = payables_lines(vouchers, "vendor_code", "bill_date", "debit", "credit")
+    # One pass: each vendor's month sums folded into a map (at most one entry per
+    # calendar month), then its months from the first to ``end`` exploded and looked up.
     monthly = lines.groupBy("vendor_code", month_start("bill_date").alias("month")).agg(
         F.sum("debit").cast(MONEY).alias("debit"), F.sum("credit").cast(MONEY).alias("credit"))
-    firsts = (monthly.groupBy("vendor_code").agg(F.min("month").alias("_first"))
-              .filter(F.col("_first") <= F.lit(last)))
-    grid = firsts.select("vendor_code", F.explode(F.sequence(
+    folded = (monthly.groupBy("vendor_code").agg(
+        F.min("month").alias("_first"),
+        F.map_from_entries(F.collect_list(F.struct("month", F.struct("debit", "credit"))))
+        .alias("_m"))
+        .filter(F.col("_first") <= F.lit(last)))
+    grid = folded.select("vendor_code", "_m", F.explode(F.sequence(
         F.col("_first"), F.lit(last), F.expr("INTERVAL 1 MONTH"))).alias("month"))
-    dense = grid.join(monthly, ["vendor_code", "month"], "left").select(
-        "vendor_code", "month", F.coalesce("debit", zero_money()).alias("debit"),
-        F.coalesce("credit", zero_money()).alias("credit"))
+    found = F.try_element_at(F.col("_m"), F.col("month"))
+    dense = grid.select("vendor_code", "month",
+                        F.coalesce(found.getField("debit"), zero_money()).alias("debit"),
+                        F.coalesce(found.getField("credit"), zero_money()).alias("credit"))
     w = Window.partitionBy("vendor_code").orderBy("month").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     closing = F.sum(F.col("credit") - F.col("debit")).over(w)
@@ -271,9 +277,11 @@ def vendors_by_total(vouchers: DataFrame, year: int = 2019) -> DataFrame:
     lines = payables_lines(rows, "account_code", "vendor_code", "credit")
     pairs = lines.groupBy("account_code", "vendor_code").agg(
         F.sum("credit").cast(MONEY).alias("vendor_total"))
-    accounts = pairs.groupBy("account_code").agg(
-        F.sum("vendor_total").cast(MONEY).alias("account_total"))
-    ranked = number_rows(pairs.join(accounts, "account_code"), [
+    # The account total is a window over the aggregated pairs (one row per vendor of
+    # the account), so the lines are read once.
+    pairs = group_total(pairs, ["account_code"], F.sum("vendor_total"), "account_total")
+    pairs = pairs.withColumn("account_total", F.col("account_total").cast(MONEY))
+    ranked = number_rows(pairs, [
         F.col("account_total").desc(), F.col("account_code").asc(),
         F.col("vendor_total").desc(), F.col("vendor_code").asc()])
     return ranked.select("position", "account_code", "vendor_code", "account_total",
