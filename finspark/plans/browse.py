@@ -18,7 +18,7 @@ from finspark.config import SUBCONTRACT_WAREHOUSE
 from finspark.operators.aggregates import conditional_totals, with_footer
 from finspark.operators.custom import map_rows
 from finspark.operators.filters import between_exclusive, chain_predicate, compare, conform, \
-    cross_filter, delete_where, keyword_predicate, update_where
+    cross_filter, delete_where, in_period, keyword_predicate, update_where
 from finspark.operators.ordering import materialize
 from finspark.plans.common import distinct_lines, report_count
 from finspark.plans.expenses import department_cost
@@ -108,9 +108,7 @@ def run_conditional_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_detail_footer(spark: SparkSession, source_dir: str, month: str = "2019-06") -> DataFrame:
     r = SourceTables(spark, source_dir).receipt_lines
-    lo = dt.date(int(month[:4]), int(month[5:7]), 1)
-    hi = dt.date(lo.year + lo.month // 12, lo.month % 12 + 1, 1)
-    rows = r.filter((F.col("receipt_date") >= lo) & (F.col("receipt_date") < hi)).select(
+    rows = in_period(r, "receipt_date", month, month).select(
         "line_id", "quantity", "net", "tax", "gross")
     out = with_footer(rows, ["quantity", "net", "tax", "gross"], places=3)
     return out.select("row_kind", "line_id", "quantity", "net", "tax", "gross")
