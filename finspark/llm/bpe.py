@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
+from array import array
 from collections.abc import Iterable, Iterator
 
 import ahocorasick
@@ -30,7 +31,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 #: Words longer than this are encoded each time instead of being remembered.
 REMEMBERED_LENGTH = 64
 #: Words that a task remembers before it starts afresh (about 200 bytes each).
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 400_000
 #: Documents per output batch are bounded by this many bytes of text.
 BATCH_BYTES = 4 << 20
 
@@ -100,32 +101,38 @@ class WordEncoder(dict):
     def encode(self, word: str) -> list[int]:
         text = word.encode("utf-8").decode("latin-1").translate(self.symbols)
         text = text[:-1] + chr(ord(text[-1]) + WORD_END)
-        size = len(text)
-        starts: list[list[tuple[int, int]]] = [[] for _ in range(size)]
-        for end, (token, length) in self.automaton.iter(text):
-            starts[end - length + 1].append((token, end + 1))  # ends ascend: shortest first
-        path: list[int] = []
-        at, stack = 0, [list(starts[0])]
-        tried: set[tuple[int, int]] = set()  # tokens, by their end, that lead nowhere
-        ends = [0]
+        found = list(self.automaton.iter(text))  # ends ascend, so the longest match comes last
+        longest = {end - length: (token, end) for end, (token, length) in found}
+        at, path, size = -1, [], len(text) - 1
         while at < size:
-            options = stack[-1]
-            while options:
-                token, end = options.pop()
-                if (token, end) not in tried and (not path or self.fits(path[-1], token)):
-                    path.append(token)
-                    ends.append(end)
-                    at = end
-                    stack.append(list(starts[at]) if at < size else [])
+            token, at = longest[at]
+            if path and not self.compatible.get((path[-1], token)) and not self.fits(path[-1], token):
+                return self.backtrack(found, size)
+            path.append(token)
+        return path
+
+    def backtrack(self, found: list[tuple[int, tuple[int, int]]], size: int) -> list[int]:
+        """The compatible tiling, where the longest tokens alone do not give it.  A token
+        from whose end no tiling exists is never tried there again."""
+        starts: dict[int, list[tuple[int, int]]] = {}
+        for end, (token, length) in found:
+            starts.setdefault(end - length, []).append((token, end))
+        path, options, dead = [(-1, -1)], [list(starts[-1])], set()
+        while path[-1][1] < size:
+            before = path[-1][0]
+            while options[-1]:
+                step = options[-1].pop()
+                if step not in dead and (before < 0 or self.fits(before, step[0])):
+                    path.append(step)
+                    options.append(list(starts.get(step[1], ())))
                     break
             else:
-                tried.add((path.pop(), ends.pop()))
-                stack.pop()
-                at = ends[-1]
-        return path
+                dead.add(path.pop())
+                options.pop()
+        return [token for token, _ in path[1:]]
 
     def __missing__(self, word: str) -> bytes:
-        packed = np.array(self.encode(word), np.int32).tobytes()
+        packed = array("i", self.encode(word)).tobytes()
         if len(word) <= REMEMBERED_LENGTH:
             if len(self) >= REMEMBERED_WORDS:
                 self.clear()

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections import Counter as Tally
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -69,16 +70,21 @@ class Counter:
         totals = [0] * len(texts)
         for batch in balanced((i, span) for i, text in enumerate(texts) for span in spans(text or "")):
             parts = [PARTS.findall(span) for _, span in batch]
-            self.learn({part for found in parts for part in found if part not in self.lengths})
-            for (i, _), found in zip(batch, parts):
-                totals[i] += sum(map(self.lengths.__getitem__, found))
-            if len(self.lengths) > REMEMBERED_PARTS:
-                self.lengths.clear()
+            new = Tally(part for found in parts for part in found if part not in self.lengths)
+            self.learn([part for part, n in new.items() if n > 1])
+            once = [" ".join([part for part in found if part not in self.lengths]) for found in parts]
+            for (i, _), found, rest in zip(batch, parts, self.measure(once)):
+                totals[i] += sum(filter(None, map(self.lengths.get, found))) + rest
         return totals
 
-    def learn(self, parts: set[str]) -> None:
-        encoded = self.tokenizer.encode_batch_fast(list(parts), add_special_tokens=False)
-        self.lengths.update(zip(parts, map(len, encoded)))
+    def measure(self, texts: list[str]) -> list[int]:
+        return list(map(len, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
+
+    def learn(self, parts: list[str]) -> None:
+        """Remember the lengths of parts that recur; the others are measured in passing."""
+        if len(self.lengths) > REMEMBERED_PARTS:
+            self.lengths.clear()
+        self.lengths.update(zip(parts, self.measure(parts)))
 
 
 _loaded: dict[int, Counter] = {}
