@@ -49,3 +49,10 @@ def lower_ascii(text: Column) -> Column:
     letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     return (F.when(F.length(text) == F.octet_length(text), F.lower(text))
             .otherwise(F.translate(text, letters, letters.lower())))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Deal rows out to all cores where the input has fewer splits than the cluster has
+    cores; larger inputs are left as they are read."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
