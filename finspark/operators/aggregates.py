@@ -130,7 +130,7 @@ def year_activity(instalments: DataFrame, keys: Sequence[str], as_of: dt.date,
 def device_cost(stock_txns: DataFrame) -> DataFrame:
     """Average stock cost and the greatest of two reference numbers per model and serial."""
     return stock_txns.groupBy("model", "serial").agg(
-        F.round(F.avg("cost"), 6).cast(T.DecimalType(18, 6)).alias("avg_cost"),
+        F.round(F.sum("cost") / F.count("cost"), 6).cast(T.DecimalType(18, 6)).alias("avg_cost"),
         F.max("mo_number").alias("mo_number"),
         F.max("ns_number").alias("ns_number"))
 

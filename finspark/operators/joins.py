@@ -23,26 +23,24 @@ def join(left: DataFrame, right: DataFrame, on: Sequence[tuple[str, str]] | Sequ
     """Join ``left`` to ``right`` on key pairs; right columns get ``prefix``.
 
     ``on`` lists ``(left_col, right_col)`` pairs or shared names.  Null keys match
-    only with ``null_safe=True``.
+    only with ``null_safe=True``.  Without a prefix, a key with the same name on both
+    sides becomes one column that holds whichever side has a row, and any other shared
+    name is an error.
     """
     pairs = [(k, k) if isinstance(k, str) else tuple(k) for k in on]
-    r = right
-    if prefix:
-        r = right.select(*[F.col(c).alias(prefix + c) for c in right.columns])
-        pairs = [(lk, prefix + rk) for lk, rk in pairs]
-    else:
-        clash = set(left.columns) & set(right.columns)
-        r = right.select(*[F.col(c).alias("__r_" + c if c in clash else c)
-                           for c in right.columns])
-        pairs = [(lk, "__r_" + rk if rk in clash else rk) for lk, rk in pairs]
+    merged = [] if prefix else [lk for lk, rk in pairs if lk == rk]
+    clash = set() if prefix else set(left.columns) & set(right.columns) - set(merged)
+    if clash:
+        raise ValueError(f"both sides have columns {sorted(clash)}; give a prefix")
+    name = {c: (prefix or "") + c for c in right.columns} | {k: "__r_" + k for k in merged}
+    r = right.select(*[F.col(c).alias(name[c]) for c in right.columns])
     cond = None
     for lk, rk in pairs:
-        term = left[lk].eqNullSafe(r[rk]) if null_safe else (left[lk] == r[rk])
+        term = left[lk].eqNullSafe(r[name[rk]]) if null_safe else (left[lk] == r[name[rk]])
         cond = term if cond is None else cond & term
     out = left.join(r, cond, how)
-    if not prefix:
-        out = out.select(*[c for c in out.columns if not c.startswith("__r_")])
-    return out
+    return out.select(*[F.coalesce(c, name[c]).alias(c) if c in merged and name[c] in out.columns else F.col(c)
+                        for c in out.columns if not c.startswith("__r_")])
 
 
 def enrich(fact: DataFrame,
@@ -93,7 +91,7 @@ def leaf_accounts(accounts: DataFrame) -> DataFrame:
     return accounts.join(F.broadcast(parents), ["year", "account_code"], "left_anti")
 
 
-def account_ancestry(accounts: DataFrame, max_depth: int = 16) -> DataFrame:
+def account_ancestry(accounts: DataFrame) -> DataFrame:
     """Every ancestor of every account up its year's code tree, with depth.
 
     Each ancestor is a prefix of the account's code, so one pass suffices: the even
@@ -101,8 +99,7 @@ def account_ancestry(accounts: DataFrame, max_depth: int = 16) -> DataFrame:
     and the chain is then walked inside each row with ``aggregate``: from the current
     code the parent is its first ``2 * level`` characters, using the level stored on
     that prefix's row; a missing parent, or one that is not strictly shorter, ends the
-    chain.  ``max_depth`` bounds the walk (codes of up to ``2 * max_depth + 4``
-    characters).
+    chain, so a code's length bounds its number of ancestors.
     """
     nodes = accounts.select("year", "account_code", "level").dropDuplicates(
         ["year", "account_code"])
@@ -129,7 +126,7 @@ def account_ancestry(accounts: DataFrame, max_depth: int = 16) -> DataFrame:
     start = F.struct(F.length("account_code").alias("len"), F.col("level").alias("level"),
                      F.array().cast("array<int>").alias("chain"))
     walked = rows.withColumn("_chain", F.aggregate(
-        F.sequence(F.lit(1), F.lit(max_depth)), start, step)["chain"])
+        F.sequence(F.lit(1), F.greatest(F.length("account_code"), F.lit(1))), start, step)["chain"])
     links = walked.select("year", "account_code", F.posexplode(
         F.array_prepend("_chain", F.length("account_code"))).alias("depth", "_len"))
     return links.select("year", "account_code",
@@ -218,33 +215,26 @@ def classify_items(df: DataFrame, classes: DataFrame, item_col: str = "item_code
 
 def densify(cells: DataFrame, rows: DataFrame, columns: DataFrame | Sequence,
             keys: Sequence[str], column_key: str, measures: Mapping[str, Column],
-            only_present: bool = False, max_axis: int = 100_000) -> DataFrame:
+            only_present: bool = False) -> DataFrame:
     """Every row-axis x column-axis pair, with measures filled where nothing was booked.
 
-    ``cells`` holds the booked values per ``keys`` and ``column_key``.  They are folded
-    into one map per row-axis key (column value -> measures; at most one entry per
-    column value), joined to the row axis ``rows`` (a dimension such as the chart of
-    accounts; with ``only_present`` only keys having cells are kept), and looked up
-    after the column axis is exploded onto each row.  The cells are read once and never
-    joined with themselves.
-
-    ``columns`` is either a list of literal values (months) or a frame holding a report
-    dimension of fixed size (the people of the staff table), gathered once into an
-    array by a scalar subquery; a gathered axis longer than ``max_axis`` stops the query
-    with an error instead of growing the grid unbounded.
+    ``cells`` holds the booked values per ``keys`` and ``column_key``; ``rows`` is a
+    dimension of fixed size such as the chart of accounts (with ``only_present`` only
+    keys having cells are kept).  ``columns`` is a list of literal values (months) or a
+    frame that may grow (people).  The short axis is put on each row of the other one, and
+    the booked cells are joined to the pairs.
     """
-    names = list(measures)
-    folded = cells.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct(
-        F.col(column_key), F.struct(*[F.col(m) for m in names])))).alias("_cells"))
-    base = rows.join(folded, list(keys), "inner" if only_present else "left")
+    shown = rows.join(cells.select(*keys).distinct(), list(keys), "left_semi") if only_present else rows
     if isinstance(columns, DataFrame):
-        axis = columns.select(F.collect_list(F.struct(*columns.columns))).scalar()
-        checked = F.when(F.size(axis) <= F.lit(max_axis), axis).otherwise(
-            F.raise_error(F.lit(f"report axis longer than {max_axis} entries")))
-        grid = base.select("*", F.explode(checked).alias("_axis")).select(
-            *base.columns, *[F.col(f"_axis.{c}").alias(c) for c in columns.columns])
+        axis = row_axis(shown)
+        grid = columns.withColumn("_row", F.explode(axis)).select(
+            *[F.col(f"_row.{c}").alias(c) for c in rows.columns], *columns.columns)
     else:
-        grid = base.withColumn(column_key, F.explode(F.array(*[F.lit(v) for v in columns])))
-    found = F.try_element_at(F.col("_cells"), F.col(column_key))
-    return grid.select(*[c for c in grid.columns if c != "_cells"], *[
-        F.coalesce(found.getField(m), fill).alias(m) for m, fill in measures.items()])
+        grid = shown.withColumn(column_key, F.explode(F.array(*[F.lit(v) for v in columns])))
+    filled = grid.join(cells.select(*keys, column_key, *measures), [*keys, column_key], "left")
+    return filled.select(*grid.columns, *[F.coalesce(m, fill).alias(m) for m, fill in measures.items()])
+
+
+def row_axis(rows: DataFrame) -> Column:
+    """All rows of a fixed-size dimension as one array, by a scalar subquery."""
+    return rows.select(F.collect_list(F.struct(*rows.columns))).scalar()

@@ -10,19 +10,20 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from finspark.config import ASSET_WAREHOUSE, CREDIT_DAYS, PREPAID_TERMS_NAME, \
+from finspark.config import ASSET_WAREHOUSE, PREPAID_TERMS_NAME, \
     SUBCONTRACT_ORDER_MARK, SUBCONTRACT_WAREHOUSE
 from finspark.functions.dates import due_date_monthly, due_date_next_run, month_range, \
-    month_start, next_month, parse_month
+    month_start, parse_month
 from finspark.functions.money import accrual_amount, zero_money
 from finspark.functions.terms import alternate_terms_code, chosen_terms_code, \
     chosen_terms_source, credit_days, payment_bucket
 from finspark.functions.text import delivery_label, is_blank, strip_blanks
-from finspark.operators.aggregates import distinct_labels, money_sum
+from finspark.operators.aggregates import distinct_labels, money_sum, stack_sections
 from finspark.operators.filters import fill_missing
 from finspark.operators.joins import latest_lookup
-from finspark.operators.ordering import materialize
+from finspark.operators.ordering import materialize, number_rows
 from finspark.operators.windows import latest_value
 from finspark.schemas import MONEY
 from finspark.sources.sinks import mart_path, overwrite_mart
@@ -133,13 +134,9 @@ def accrual_schedule(open_lines: DataFrame, report_month: str | dt.date = REPORT
         F.when(bucket == "prepaid", F.col("gross")).otherwise(zero_money()).alias("prepaid"),
         F.when(bucket == "on_delivery", F.col("gross")).otherwise(zero_money()).alias("on_delivery"),
         (bucket == "scheduled").alias("_scheduled"))
-    # Every due date is a pay run between the report month and the longest credit
-    # horizon after it (or the run after ``as_of`` for undated lines), so each
-    # vendor's grid is an explode of those candidates, kept where some line has them.
-    present = F.broadcast(cells.select("due_date").distinct())
-    candidates = F.array(*[F.lit(d) for d in due_date_candidates(report_month, as_of)])
-    grid = (vendor.withColumn("due_date", F.explode(candidates))
-            .join(present, "due_date", "left_semi"))
+    # The distinct due dates are pay-run days, so their number is bounded by the calendar.
+    dates = cells.select(F.array_sort(F.collect_set("due_date"))).scalar()
+    grid = vendor.withColumn("due_date", F.explode(dates))
     amounts = cells.select(F.col("vendor_name").alias("_v"), F.col("due_date").alias("_d"), "_amt")
     out = grid.join(amounts, grid.vendor_name.eqNullSafe(amounts._v)
                     & (grid.due_date == amounts._d), "left")
@@ -149,21 +146,6 @@ def accrual_schedule(open_lines: DataFrame, report_month: str | dt.date = REPORT
         .cast(MONEY).alias("due_amount"))
 
 
-def due_date_candidates(report_month: str | dt.date = REPORT_MONTH,
-                        as_of: dt.date = AS_OF) -> list[dt.date]:
-    """Every date :func:`line_due_date` can return for lines up to the report month."""
-    first = parse_month(report_month)
-    horizon = max(CREDIT_DAYS.values(), default=0) // 30 + 1
-    out, cur = [], first
-    for _ in range(horizon + 1):
-        out.append(cur.replace(day=15))
-        cur = next_month(cur)
-    missing = next_month(as_of).replace(day=15)
-    if missing not in out:
-        out.append(missing)
-    return out
-
-
 def accrual_breakdown(open_lines: DataFrame) -> DataFrame:
     """Per vendor name: subcontracted (order number contains WO), purchased (other
     lines) and net totals of open lines."""
@@ -295,3 +277,42 @@ def run_receipt_fees_filled(spark: SparkSession, source_dir: str) -> DataFrame:
         "line_id", "material_fee", "process_fee", "po_terms_name", "po_terms_code")
     return fill_missing(r, {"material_fee": 0, "process_fee": 0, "po_terms_name": ""},
                         blank_to_null=["po_terms_code"])
+
+
+def accrual_estimate_sections(lines: DataFrame) -> DataFrame:
+    """Number and sum of the accrual estimates (:func:`accrual_lines`) in four sections:
+    purchased or subcontracted, prepaid or not.  Empty sections show 0."""
+    sums = lines.groupBy("kind", "prepaid").agg(F.count("*").alias("lines"), F.sum("estimate").alias("estimate"))
+    sections = lines.sparkSession.createDataFrame(
+        [(kind, prepaid) for kind in ("purchase", "subcontract") for prepaid in (True, False)],
+        "kind string, prepaid boolean")
+    return sections.join(sums, ["kind", "prepaid"], "left").select(
+        "kind", "prepaid", F.coalesce("lines", F.lit(0).cast("long")).alias("lines"),
+        F.coalesce("estimate", zero_money()).cast(MONEY).alias("estimate"))
+
+
+def run_accrual_estimate_sections(spark: SparkSession, source_dir: str) -> DataFrame:
+    return accrual_estimate_sections(accrual_lines(_open(spark, source_dir)))
+
+
+def accrual_page(schedule: DataFrame, due_dates: list[dt.date]) -> DataFrame:
+    """The accrual schedule as displayed: one row per vendor with a column per due date,
+    names descending (unknown vendors last), and a footer that adds up the rows as shown."""
+    shown = T.DecimalType(19, 2)
+    due = {f"due_{d:%Y_%m_%d}": F.sum(F.when(F.col("due_date") == d, F.col("due_amount"))) for d in due_dates}
+    kept = ["gross", "prepaid", "on_delivery"]
+    vendors = schedule.groupBy("vendor_name").agg(
+        F.first("vendor_terms").alias("vendor_terms"),
+        *[F.round(F.first(c), 2).cast(shown).alias(c) for c in kept],
+        *[F.round(F.coalesce(v, zero_money()), 2).cast(shown).alias(c) for c, v in due.items()])
+    amounts = [*kept, *due]
+    vendors = materialize(vendors)
+    footer = vendors.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast(shown).alias(c) for c in amounts])
+    rows = stack_sections([("vendor", vendors), ("footer", footer)])
+    ranked = number_rows(rows, [F.col("row_kind").desc(), F.col("vendor_name").desc_nulls_last()])
+    return ranked.select("position", "row_kind", "vendor_name", "vendor_terms", *amounts)
+
+
+def run_accrual_page(spark: SparkSession, source_dir: str) -> DataFrame:
+    dates = [dt.date(2019, month, 15) for month in (6, 7, 8, 9)]
+    return accrual_page(accrual_schedule(_open(spark, source_dir)), dates)

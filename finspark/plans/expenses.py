@@ -8,6 +8,7 @@ run on the aggregated cells (accounts x months or accounts x people).
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,8 @@ from finspark.config import ACCOUNT_CLASSES
 from finspark.functions.dates import month_range, month_start, months_between
 from finspark.functions.money import zero_money
 from finspark.operators.aggregates import crosstab, grouping_sets, money_sum, with_margins
-from finspark.operators.joins import densify, leaf_accounts
+from finspark.operators.joins import densify, leaf_accounts, row_axis
+from finspark.operators.ordering import materialize
 from finspark.plans.common import distinct_lines
 from finspark.schemas import MONEY
 from finspark.sources.tables import SourceTables
@@ -109,15 +111,19 @@ def person_cost(vouchers: DataFrame, accounts: DataFrame, staff: DataFrame,
                    "left_semi"))
     cells = lines.groupBy("account_code", "person_code").agg(
         money_sum("credit").alias("credit"))
-    dense = densify(cells, chart, people, ["account_code"], "person_code",
-                    {"credit": zero_money()}, only_present=True)
+    shown = chart.join(cells.select("account_code").distinct(), "account_code", "left_semi")
+    dense = densify(cells, shown, people, ["account_code"], "person_code", {"credit": zero_money()})
     all_cols = ["account_code", "account_name", "person_code", "person_name", "dept_code"]
-    out = grouping_sets(dense, {
-        "cell": all_cols,
-        "account_total": ["account_code", "account_name"],
-        "person_total": ["person_code", "person_name", "dept_code"],
-        "grand_total": []}, all_cols, [F.sum("credit").cast(MONEY).alias("credit")])
-    return out.select("row_kind", *all_cols, "credit")
+    # Totals come from the booked cells; people without any get 0 once an account is shown.
+    total = F.sum("credit").cast(MONEY).alias("credit")
+    by_person = (people.where(F.size(row_axis(shown)) > 0)
+                 .join(cells.groupBy("person_code").agg(total), "person_code", "left")
+                 .withColumn("credit", F.coalesce("credit", zero_money())))
+    parts = {"cell": dense,
+             "account_total": cells.groupBy("account_code").agg(total).join(chart, "account_code"),
+             "person_total": by_person,
+             "grand_total": cells.agg(total).where("credit is not null")}
+    return stack_kinds(parts, [*all_cols, "credit"])
 
 
 def person_cost_by_name(vouchers: DataFrame, accounts: DataFrame, staff: DataFrame,
@@ -137,13 +143,20 @@ def person_cost_by_name(vouchers: DataFrame, accounts: DataFrame, staff: DataFra
              .join(people, "person_code", "left_semi"))
     cells = lines.groupBy("account_name", "person_code").agg(
         money_sum("credit").alias("credit"))
-    dense = densify(cells, names, people, ["account_name"], "person_code",
-                    {"credit": zero_money()})
-    out = grouping_sets(dense, {"cell": ["account_name", "person_code"],
-                                "person_total": ["person_code"]},
-                        ["account_name", "person_code"],
-                        [F.sum("credit").cast(MONEY).alias("credit")])
-    return out.select("row_kind", "account_name", "person_code", "credit")
+    dense = densify(cells, names, people, ["account_name"], "person_code", {"credit": zero_money()})
+    by_person = (people.where(F.size(row_axis(names)) > 0)
+                 .join(cells.join(names, "account_name", "left_semi").groupBy("person_code")
+                       .agg(F.sum("credit").cast(MONEY).alias("credit")), "person_code", "left")
+                 .withColumn("credit", F.coalesce("credit", zero_money())))
+    return stack_kinds({"cell": dense, "person_total": by_person},
+                       ["account_name", "person_code", "credit"])
+
+
+def stack_kinds(parts: dict[str, DataFrame], columns: list[str]) -> DataFrame:
+    """Sections of a report one after the other, each under its ``row_kind``; columns that a
+    section lacks are null."""
+    labelled = [df.withColumn("row_kind", F.lit(kind)) for kind, df in parts.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), labelled).select("row_kind", *columns)
 
 
 def person_cost_by_leaf(vouchers: DataFrame, accounts: DataFrame, staff: DataFrame,
@@ -293,3 +306,42 @@ def run_credit_crosstab(spark: SparkSession, source_dir: str, year: int = 2019)
 def run_matrix_margins(spark: SparkSession, source_dir: str, year: int = 2019) -> DataFrame:
     t = SourceTables(spark, source_dir)
     return matrix_margins(t.gl_entries, t.ledger_accounts, year)
+
+
+def department_expense_pack(vouchers: DataFrame, accounts: DataFrame, departments: DataFrame,
+                            start: str | dt.date = "2018-01", end: str | dt.date = "2018-06") -> DataFrame:
+    """The matrix of :func:`department_cost` for every department without others below it, in
+    one pass over the ledger, with department names.
+
+    Accounts that total 0 are left out with their cells, and so are a department's totals
+    when they come to 0.  Month totals still include accounts that were left out.
+    """
+    lo, _ = month_range(start, end)
+    chart = F.broadcast(accounts.where((F.col("year") == lo.year) & F.col("by_dept"))
+                        .select("account_code", "account_name").dropDuplicates(["account_code"]))
+    leaves = F.broadcast(departments.where("is_leaf").select("dept_code", "dept_name"))
+    lines = distinct_lines(_lines_in(vouchers, start, end, "dept_code", "account_code", "bill_date", "credit"))
+    # Few rows (departments x accounts x months) that feed every section.
+    cells = materialize(lines.join(chart, "account_code").join(leaves, "dept_code")
+                        .groupBy("dept_code", "dept_name", "account_code", "account_name",
+                                 month_start("bill_date").alias("month")).agg(money_sum("credit").alias("credit")))
+    months = F.explode(F.array(*[F.lit(m) for m in months_between(start, end)]))
+    total = F.sum("credit").cast(MONEY).alias("credit")
+    department, account = ["dept_code", "dept_name"], ["account_code", "account_name"]
+    account_totals = cells.groupBy(*department, *account).agg(total).where("credit != 0")
+    grand_totals = cells.groupBy(*department).agg(total).where("credit != 0")
+
+    def monthly(shown: DataFrame, keys: list[str]) -> DataFrame:
+        booked = cells.groupBy(*keys, "month").agg(total)
+        return (shown.drop("credit").withColumn("month", months).join(booked, [*keys, "month"], "left")
+                .withColumn("credit", F.coalesce("credit", zero_money())))
+
+    return stack_kinds({"cell": monthly(account_totals, ["dept_code", "account_code"]),
+                        "account_total": account_totals, "month_total": monthly(grand_totals, ["dept_code"]),
+                        "grand_total": grand_totals}, [*department, *account, "month", "credit"]).select(
+        *department, "row_kind", *account, "month", "credit")
+
+
+def run_department_expense_pack(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return department_expense_pack(t.gl_entries, t.ledger_accounts, t.departments)

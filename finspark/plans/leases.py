@@ -9,6 +9,7 @@ before the join multiplies them by its devices.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from finspark.operators.aggregates import INSTALMENT_MEASURES, device_cost, \
 from finspark.operators.filters import any_date_contains, keyword_predicate
 from finspark.operators.joins import join
 from finspark.operators.ordering import number_rows
+from finspark.schemas import MONEY
 from finspark.sources.sinks import mart_path, overwrite_mart
 from finspark.sources.tables import SourceTables
 
@@ -131,6 +133,8 @@ def lease_cost(leases: DataFrame, instalments: DataFrame, stock_txns: DataFrame,
 MART_BASE = ["contract_id", "serial", "contract_no", "customer", "agent", "start_date",
              "year_invoices", "year_months", "total_invoiced", "term_label", "device_cost",
              "monthly", "year_cost", "reduced"]
+# Stored in the mart for searches.
+SEARCH_COLUMNS = ["model", "signed_date", "start_ms"]
 
 
 def build_lease_cost_mart(leases: DataFrame, instalments: DataFrame, stock_txns: DataFrame,
@@ -149,11 +153,12 @@ def build_lease_cost_mart(leases: DataFrame, instalments: DataFrame, stock_txns:
     wide = instalment_wide(instalment_long(kept, ["contract_id"]), ["contract_id"])
     devices = active_devices(leases).select(
         "contract_id", "serial", "contract_no", "customer", "agent", "model", "term_months",
+        "start_ms", epoch_ms_to_date("signed_ms").alias("signed_date"),
         epoch_ms_to_date("start_ms").alias("start_date"))
     rows = _with_cost(devices.join(activity, "contract_id"), stock_txns, life_months, factor)
     rows = rows.join(wide, "contract_id", "left")
     extra = [c for c in wide.columns if c != "contract_id"]
-    written = overwrite_mart(rows.select(*MART_BASE, *extra), path)
+    written = overwrite_mart(rows.select(*MART_BASE, *SEARCH_COLUMNS, *extra), path)
     return written.select(*MART_BASE)
 
 
@@ -187,13 +192,16 @@ def lease_search(leases: DataFrame, start: dt.date = dt.date(2019, 1, 1),
 def search_lease_mart(mart: DataFrame, start: dt.date | None = None, end: dt.date | None = None,
                       keyword: str | None = None, company: str | None = None,
                       paid_text: str | None = None, invoiced_text: str | None = None,
-                      periods: int = LEASE_PERIODS) -> DataFrame:
-    """Search the lease cost mart (one row per device with its 36 pay and invoice dates).
-
-    Every filter given must hold: start date in ``[start, end]`` (both included),
-    keyword in the contract number, customer, agent or serial, agent equal to
-    ``company``, any pay date (``yyyy-MM-dd``) containing ``paid_text``, any invoice
-    date containing ``invoiced_text``.  Newest starts first.
+                      signed_text: str | None = None, model: str | None = None,
+                      periods: int = LEASE_PERIODS,
+                      keyword_columns: tuple[str, ...] = ("contract_no", "customer", "agent", "serial")
+                      ) -> DataFrame:
+    """Devices of the lease cost mart for which every filter given holds.
+
+    Start date in ``[start, end]`` (both included), keyword in one of ``keyword_columns``,
+    agent equal to ``company``, ``model`` equal, and the signing date, any pay date or any
+    invoice date (``yyyy-MM-dd``) containing a text.  Rows are in no particular order;
+    :func:`newest_first` numbers them.
     """
     cond = F.lit(True)
     if start is not None:
@@ -201,18 +209,75 @@ def search_lease_mart(mart: DataFrame, start: dt.date | None = None, end: dt.dat
     if end is not None:
         cond = cond & (F.col("start_date") <= F.lit(end))
     if keyword:
-        cond = cond & keyword_predicate(keyword, ["contract_no", "customer", "agent", "serial"])
-    if company is not None:
-        cond = cond & F.coalesce(F.col("agent") == F.lit(company), F.lit(False))
-    if paid_text:
-        cond = cond & any_date_contains([f"paid_date_{p:02d}" for p in range(1, periods + 1)],
-                                        paid_text)
-    if invoiced_text:
-        cond = cond & any_date_contains(
-            [f"invoice_date_{p:02d}" for p in range(1, periods + 1)], invoiced_text)
+        cond = cond & keyword_predicate(keyword, list(keyword_columns))
+    for column, value in (("agent", company), ("model", model)):
+        if value is not None:
+            cond = cond & F.coalesce(F.col(column) == F.lit(value), F.lit(False))
+    numbered = range(1, periods + 1)
+    for columns, text in ((["signed_date"], signed_text),
+                          ([f"paid_date_{p:02d}" for p in numbered], paid_text),
+                          ([f"invoice_date_{p:02d}" for p in numbered], invoiced_text)):
+        if text:
+            cond = cond & any_date_contains(columns, text)
     return mart.filter(cond)
 
 
+def newest_first(searches: dict[int, DataFrame]) -> DataFrame:
+    """Results of several searches under their number; ``position`` counts each search's
+    devices from the newest start."""
+    found = reduce(DataFrame.unionByName, [df.withColumn("search", F.lit(n)) for n, df in searches.items()])
+    ranked = number_rows(found, [F.col("search"), F.col("start_ms").desc(), F.col("contract_id"), F.col("serial")])
+    # One row per search.
+    first = F.broadcast(ranked.groupBy("search").agg(F.min("position").alias("_first")))
+    return ranked.join(first, "search").withColumn("position", F.col("position") - F.col("_first") + 1)
+
+
+def run_lease_mart_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five searches of the written lease mart among devices started in 2018 and 2019: by
+    signing date, by company and pay date, by model and invoice date, by keyword, and all."""
+    t = SourceTables(spark, source_dir)
+    path = mart_path(spark, "lease_search", source_dir)
+    build_lease_cost_mart(t.device_leases, t.instalments, t.stock_txns, path)
+    columns = ["contract_id", "serial", "contract_no", "model", "agent", "customer", "signed_date",
+               "start_date", "total_invoiced", "year_cost"]
+    model = t.device_leases.agg(F.min("model")).first()[0]
+    filters = {1: {"signed_text": "2018-1"},
+               2: {"company": "华辰办公设备有限公司", "paid_text": "2019-03"},
+               3: {"model": model, "invoiced_text": "2019-0"},
+               4: {"keyword": "07", "keyword_columns": ("serial", "contract_no")},
+               5: {}}
+    found = {n: search_lease_mart(spark.read.parquet(path), dt.date(2018, 1, 1), dt.date(2019, 12, 31), **f)
+             .select(*columns, "start_ms") for n, f in filters.items()}
+    return newest_first(found).select("search", "position", *columns)
+
+
+def rent_arrears(leases: DataFrame, instalments: DataFrame,
+                 as_of: dt.date = dt.date(2019, 12, 31)) -> DataFrame:
+    """Per payer, the instalments invoiced by ``as_of`` and not paid.
+
+    An instalment issued again for the same payer, contract, device and period is one claim:
+    paid when any of its rows is, else owed at its largest invoiced amount since its latest
+    invoice.  A row without a serial is a claim of its own.
+    """
+    contracts = active_devices(leases).select("contract_id").distinct()
+    date = epoch_ms_to_date("invoiced_ms")
+    invoiced = F.col("invoiced").isNotNull() & F.coalesce(date <= as_of, F.lit(False))
+    alone = F.when(F.col("serial").isNull(), F.col("arap_id"))
+    claims = (instalments.join(contracts, "contract_id", "left_semi")
+              .groupBy("payer_id", "contract_id", "serial", "period", alone.alias("alone")).agg(
+                  F.max(F.when(invoiced, F.col("invoiced"))).alias("owed"),
+                  F.max(F.when(invoiced, date)).alias("invoice"),
+                  F.max(F.coalesce(F.col("state") == PAID_STATE, F.lit(False))).alias("paid")))
+    return claims.where(F.col("owed").isNotNull() & ~F.col("paid")).groupBy("payer_id").agg(
+        F.count("*").alias("open_claims"), F.sum("owed").cast(MONEY).alias("owed"),
+        F.min("invoice").alias("oldest_invoice"))
+
+
+def run_rent_arrears(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return rent_arrears(t.device_leases, t.instalments)
+
+
 def lease_date_match(leases: DataFrame, instalments: DataFrame, text: str = "2019-03"
                      ) -> DataFrame:
     """Devices with a schedule row whose pay or invoice date (``yyyy-MM-dd``) contains

@@ -67,6 +67,11 @@ def run_sync_suppliers(spark: SparkSession, source_dir: str) -> DataFrame:
     return _sync_copy(spark, source_dir, "suppliers", "vendors")
 
 
+def run_sync_departments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Full refresh of the department mart, every column copied as stored."""
+    return _sync_copy(spark, source_dir, "departments", "departments")
+
+
 MASTER_COLUMNS = {
     "ledger_accounts": ["year", "account_code", "account_name", "account_class", "level",
                         "by_person", "by_dept", "is_leaf"],

@@ -10,30 +10,36 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from finspark.config import LOCAL_CURRENCY_ACCOUNT
+from finspark.config import LOCAL_CURRENCY_ACCOUNT, OPENING_LABEL, SUBTOTAL_LABEL
 from finspark.functions.dates import due_date_monthly, month_range, month_start, parse_month
 from finspark.functions.money import zero_money
 from finspark.functions.terms import credit_days
 from finspark.functions.text import balance_direction, voucher_number
 from finspark.operators.aggregates import opening_balance, stack_sections
-from finspark.operators.joins import latest_lookup, rejected_lookup_rows, resolve_terms
+from finspark.operators.joins import latest_lookup, rejected_lookup_rows, resolve_terms, \
+    with_parent_account
 from finspark.operators.ordering import materialize, number_rows
-from finspark.operators.windows import group_total, running_sum
+from finspark.operators.windows import running_sum
 from finspark.plans.common import distinct_lines
 from finspark.schemas import MONEY
-from finspark.sources.sinks import mart_path, overwrite_mart
+from finspark.sources.sinks import labelled_sheet, mart_path, overwrite_mart, write_table
 from finspark.sources.tables import SourceTables
 
 PAYABLES_PREFIX = "2202"
 
 
-def payables_fact(vouchers: DataFrame, accounts: DataFrame, vendors: DataFrame) -> DataFrame:
+def payables_fact(vouchers: DataFrame, accounts: DataFrame, vendors: DataFrame,
+                  with_path: bool = False) -> DataFrame:
     """Distinct voucher lines of known vendors with their account (same year) and vendor
-    names and a formatted voucher number.  No account filter."""
-    chart = F.broadcast(accounts.select("year", "account_code", "account_name")
+    names and a formatted voucher number.  No account filter.  ``with_path`` adds the
+    account's parent-child label as ``account_path``."""
+    path = ["account_path"] if with_path else []
+    if with_path:
+        accounts = with_parent_account(accounts).withColumnRenamed("path_label", "account_path")
+    chart = F.broadcast(accounts.select("year", "account_code", "account_name", *path)
                         .dropDuplicates(["year", "account_code"]))
     lines = distinct_lines(vouchers.filter(F.col("vendor_code").isNotNull()).select(
         "voucher_id", "sign", "number", "bill_date", "year", "memo", "account_code",
@@ -42,7 +48,19 @@ def payables_fact(vouchers: DataFrame, accounts: DataFrame, vendors: DataFrame)
     j = lines.join(chart, ["year", "account_code"]).join(v, "vendor_code")
     return j.select("voucher_id", voucher_number("sign", "number").alias("voucher_no"),
                     "bill_date", "memo", "account_code", "account_name", "vendor_code",
-                    "vendor_name", "debit", "credit")
+                    "vendor_name", "debit", "credit", *path)
+
+
+def posting_amounts(vouchers: DataFrame, accounts: DataFrame, vendors: DataFrame) -> DataFrame:
+    """The postings of :func:`payables_fact` with only what balances need, so that a sum
+    over the whole history moves a few narrow columns and no memos."""
+    chart = F.broadcast(accounts.select("year", "account_code", "account_name")
+                        .dropDuplicates(["year", "account_code"]))
+    lines = distinct_lines(vouchers.filter(F.col("vendor_code").isNotNull()).select(
+        "voucher_id", "bill_date", "year", "account_code", "vendor_code", "debit", "credit"))
+    return (lines.join(chart, ["year", "account_code"])
+            .join(vendors.select("vendor_code"), "vendor_code", "left_semi")
+            .select("voucher_id", "bill_date", "account_name", "vendor_code", "debit", "credit"))
 
 
 def run_payables_fact(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -74,7 +92,8 @@ LEDGER_COLUMNS = ["vendor_code", "vendor_name", "vendor_rank", "seq", "row_kind"
 def payables_ledger(fact: DataFrame, start: str | dt.date = "2019-01",
                     end: str | dt.date = "2019-03",
                     opening_account: str | None = LOCAL_CURRENCY_ACCOUNT,
-                    distinct_amounts: bool = False) -> DataFrame:
+                    distinct_amounts: bool = False,
+                    history: DataFrame | None = None) -> DataFrame:
     """Per vendor with a posting in the period: an opening row (seq 0), its postings in
     date order with running balance (seq 1..n), and a subtotal row (seq n+1).
 
@@ -83,14 +102,15 @@ def payables_ledger(fact: DataFrame, start: str | dt.date = "2019-01",
     by their first posting.  History is reduced to one opening figure per vendor
     before anything is sorted, so only the period's rows are ordered.  Every earlier
     posting counts; ``distinct_amounts=True`` merges postings equal in vendor and
-    amounts (the legacy opening).
+    amounts (the legacy opening).  ``history`` gives the earlier postings without the wide
+    columns (:func:`posting_amounts`); by default they are taken from ``fact``.
     """
     lo, hi = month_range(start, end)
     # The period's lines feed the running sums, the slice totals and the vendor ranking;
     # they are written once to the checkpoint folder so the scan, de-duplication and
     # joins run a single time, and the lineage of the later steps stays short.
     period = materialize(fact.filter((F.col("bill_date") >= lo) & (F.col("bill_date") < hi)))
-    before = fact
+    before = fact if history is None else history
     if opening_account is not None:
         before = before.filter(F.col("account_name") == F.lit(opening_account))
     opening = opening_balance(before, ["vendor_code"], lo,
@@ -109,10 +129,11 @@ def payables_ledger(fact: DataFrame, start: str | dt.date = "2019-01",
     posts = running_sum(period, ["vendor_code"], "bill_date", "voucher_id", {
         "_run": F.col("credit") - F.col("debit"), "_seq": F.lit(1)})
     posts = posts.join(vendors.select("vendor_code", "vendor_rank", "opening"), "vendor_code")
+    path = [c for c in ("account_path",) if c in fact.columns]
     posting_rows = posts.select(
         "vendor_code", "vendor_name", "vendor_rank", F.col("_seq").cast("int").alias("seq"),
         "voucher_id", "voucher_no", "bill_date", "memo", "account_code", "account_name",
-        "debit", "credit", (F.col("opening") + F.col("_run")).cast(MONEY).alias("balance"))
+        "debit", "credit", (F.col("opening") + F.col("_run")).cast(MONEY).alias("balance"), *path)
     opening_rows = vendors.select(
         "vendor_code", "vendor_name", "vendor_rank", F.lit(0).alias("seq"),
         F.col("opening").alias("balance"))
@@ -121,7 +142,7 @@ def payables_ledger(fact: DataFrame, start: str | dt.date = "2019-01",
         F.col("_pdebit").alias("debit"), F.col("_pcredit").alias("credit"),
         (F.col("opening") + F.col("_pcredit") - F.col("_pdebit")).cast(MONEY).alias("balance"))
     rows = stack_sections([("opening", opening_rows), ("posting", posting_rows),
-                           ("subtotal", subtotal_rows)]).select(*LEDGER_COLUMNS)
+                           ("subtotal", subtotal_rows)]).select(*LEDGER_COLUMNS, *path)
     return rows.withColumns({"direction": balance_direction("balance"),
                              "abs_balance": F.abs("balance").cast(MONEY)})
 
@@ -130,7 +151,8 @@ def run_payables_ledger(spark: SparkSession, source_dir: str, start: str = "2019
                         end: str = "2019-03") -> DataFrame:
     t = SourceTables(spark, source_dir)
     fact = payables_fact(t.gl_entries, t.ledger_accounts, t.suppliers)
-    return payables_ledger(fact, start, end)
+    history = posting_amounts(t.gl_entries, t.ledger_accounts, t.suppliers)
+    return payables_ledger(fact, start, end, history=history)
 
 
 def run_payables_ledger_all_accounts(spark: SparkSession, source_dir: str,
@@ -139,7 +161,8 @@ def run_payables_ledger_all_accounts(spark: SparkSession, source_dir: str,
     earlier lines, not only the local-currency account (for reconciliation)."""
     t = SourceTables(spark, source_dir)
     fact = payables_fact(t.gl_entries, t.ledger_accounts, t.suppliers)
-    return payables_ledger(fact, start, end, opening_account=None)
+    history = posting_amounts(t.gl_entries, t.ledger_accounts, t.suppliers)
+    return payables_ledger(fact, start, end, opening_account=None, history=history)
 
 
 def load_supplier_terms(lookup: DataFrame) -> DataFrame:
@@ -277,10 +300,10 @@ def vendors_by_total(vouchers: DataFrame, year: int = 2019) -> DataFrame:
     lines = payables_lines(rows, "account_code", "vendor_code", "credit")
     pairs = lines.groupBy("account_code", "vendor_code").agg(
         F.sum("credit").cast(MONEY).alias("vendor_total"))
-    # The account total is a window over the aggregated pairs (one row per vendor of
-    # the account), so the lines are read once.
-    pairs = group_total(pairs, ["account_code"], F.sum("vendor_total"), "account_total")
-    pairs = pairs.withColumn("account_total", F.col("account_total").cast(MONEY))
+    # There are few accounts and their totals pre-aggregate, so no task gets all vendors of
+    # one account.
+    totals = pairs.groupBy("account_code").agg(F.sum("vendor_total").cast(MONEY).alias("account_total"))
+    pairs = pairs.join(totals, "account_code")
     ranked = number_rows(pairs, [
         F.col("account_total").desc(), F.col("account_code").asc(),
         F.col("vendor_total").desc(), F.col("vendor_code").asc()])
@@ -296,3 +319,61 @@ def run_sorted_vendors(spark: SparkSession, source_dir: str) -> DataFrame:
     vendors = SourceTables(spark, source_dir).suppliers.select("vendor_code", "vendor_name")
     ranked = number_rows(vendors, [F.col("vendor_name").asc(), F.col("vendor_code").asc()])
     return ranked.select("position", "vendor_code", "vendor_name")
+
+
+def payables_aging(vouchers: DataFrame, as_of: dt.date = dt.date(2019, 12, 31)) -> DataFrame:
+    """What is owed to each vendor at ``as_of``, by age.
+
+    Payments settle the oldest invoices first, so a positive balance consists of the newest
+    credits: the part up to an age is the smaller of the balance and the credits of that age.
+    """
+    age = F.date_diff(F.lit(as_of), "bill_date")
+    lines = payables_lines(vouchers.where(F.col("bill_date") <= as_of), "bill_date", "vendor_code",
+                           "debit", "credit")
+
+    def credits(days: int) -> Column:
+        return F.coalesce(F.sum(F.when((age <= days) & (F.col("credit") > 0), F.col("credit"))), zero_money())
+
+    sums = lines.groupBy("vendor_code").agg(
+        F.sum(F.col("credit") - F.col("debit")).cast(MONEY).alias("balance"),
+        *[credits(days).alias(f"c{days}") for days in (30, 60, 90)])
+    owed = F.greatest(F.col("balance"), zero_money())
+    upto = {days: F.least(F.col(f"c{days}"), owed) for days in (30, 60, 90)}
+    return sums.select("vendor_code", "balance", *[part.cast(MONEY).alias(name) for name, part in {
+        "days_0_30": upto[30], "days_31_60": upto[60] - upto[30],
+        "days_61_90": upto[90] - upto[60], "older": owed - upto[90]}.items()])
+
+
+def run_payables_aging(spark: SparkSession, source_dir: str) -> DataFrame:
+    return payables_aging(SourceTables(spark, source_dir).gl_entries)
+
+
+SHEET_LABELS = {"vendor_code": "供应商编码", "vendor_name": "供应商名称", "voucher_no": "凭证号",
+                "bill_date": "制单日期", "memo": "摘要", "account_code": "科目编码",
+                "account_name": "科目名称", "debit": "借方金额", "credit": "贷方金额",
+                "direction": "方向", "abs_balance": "余额", "account_path": "-"}
+
+
+def export_payables_ledger(ledger: DataFrame, path: str) -> DataFrame:
+    """Write a payables ledger as one labelled CSV sheet in ledger order (replacing earlier
+    exports) and return its rows.  Opening and subtotal rows show their label as memo."""
+    columns = [c for c in ledger.columns if c != "account_path"]
+    columns.insert(columns.index("account_name") + 1, "account_path")
+    rows = materialize(ledger.select(*columns))
+    memo = (F.when(F.col("row_kind") == "opening", OPENING_LABEL)
+            .when(F.col("row_kind") == "subtotal", SUBTOTAL_LABEL).otherwise(F.col("memo")))
+    sheet = labelled_sheet(rows.orderBy("vendor_rank", "seq").withColumn("memo", memo)
+                           .select(*SHEET_LABELS), SHEET_LABELS)
+    write_table(sheet, path, mode="overwrite", fmt="csv", options={
+        "header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false"})
+    return rows
+
+
+def run_export_payables_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ledger of a quarter with the parent-child path of each posting's account, exported."""
+    t = SourceTables(spark, source_dir)
+    fact = payables_fact(t.gl_entries, t.ledger_accounts, t.suppliers, with_path=True)
+    history = posting_amounts(t.gl_entries, t.ledger_accounts, t.suppliers)
+    ledger = payables_ledger(fact, "2019-01", "2019-03", history=history)
+    return export_payables_ledger(ledger, mart_path(spark, "payables_ledger_sheet", source_dir))

@@ -18,7 +18,7 @@ from finspark.functions.dates import month_range, month_start, months_between, p
 from finspark.functions.money import round_measure, to_money, zero_money
 from finspark.operators.aggregates import grouping_sets, rollup_table, with_footer
 from finspark.operators.custom import custom_measures, share_of_total
-from finspark.operators.joins import classify_items
+from finspark.operators.joins import classify_items, item_class_lookup
 from finspark.operators.ordering import materialize, number_rows
 from finspark.schemas import MONEY, QTY
 from finspark.sources.sinks import mart_path, overwrite_mart
@@ -45,13 +45,14 @@ def region(overseas: Column | str = "customer_overseas",
 
 def sales_cost_rows(shipments: DataFrame, cost_ledger: DataFrame) -> DataFrame:
     """Shipment lines with a customer, an order line and an item class, each joined to
-    every cost row of its cost key (lines without cost are dropped), with measures;
-    distinct over all output columns (repeated cost rows collapse)."""
+    every different cost row of its cost key (lines without cost are dropped), with
+    measures.  Line ids are unique, so the result has no repeated rows."""
     s = shipments.filter((F.col("customer_code") != F.lit("")) & F.col("order_line_id").isNotNull()
                          & F.col("item_class_code").isNotNull())
-    # Repeated cost rows would multiply shipment lines before the final distinct
-    # collapses them; collapsing them first (map-side) gives the same rows.
-    c = cost_ledger.select("cost_key", "unit_cost", "process_fee", "material_fee").distinct()
+    # Cost rows that are equal once missing fees count as zero are collapsed here.
+    c = cost_ledger.select("cost_key", "unit_cost",
+                           F.coalesce("process_fee", zero_money()).alias("process_fee"),
+                           F.coalesce("material_fee", zero_money()).alias("material_fee")).distinct()
     j = s.join(c, "cost_key")
     q, price, inv_q = F.col("quantity"), F.col("unit_price"), F.col("invoiced_qty")
     unit_cost = F.col("unit_cost")
@@ -69,8 +70,7 @@ def sales_cost_rows(shipments: DataFrame, cost_ledger: DataFrame) -> DataFrame:
         to_money(unit_cost * q).alias("cost"),
         to_money(F.col("local_net") - unit_cost * q).alias("shipment_margin"),
         to_money(F.col("invoiced") - unit_cost * inv_q).alias("collected_margin"),
-        F.coalesce("process_fee", zero_money()).alias("process_fee"),
-        F.coalesce("material_fee", zero_money()).alias("material_fee"),
+        "process_fee", "material_fee",
         region().alias("region"))
     return rows
 
@@ -78,10 +78,9 @@ def sales_cost_rows(shipments: DataFrame, cost_ledger: DataFrame) -> DataFrame:
 def build_sales_cost_mart(shipments: DataFrame, cost_ledger: DataFrame, path: str) -> DataFrame:
     """Write the sales cost mart partitioned by month (overwrite).
 
-    Repeated rows are collapsed by the ``distinct`` (partial aggregation first); the
-    mart write rebalances the unique rows by month.
+    The write rebalances the rows by month.
     """
-    rows = sales_cost_rows(shipments, cost_ledger).distinct()
+    rows = sales_cost_rows(shipments, cost_ledger)
     return overwrite_mart(rows, path, partition_by=["month"]).select(*MART_COLUMNS)
 
 
@@ -101,7 +100,7 @@ def sales_cost_detail(shipments: DataFrame, cost_ledger: DataFrame, classes: Dat
                       ) -> DataFrame:
     """Mart rows of the chosen months as ``detail`` rows with period columns and item
     class, followed by one ``footer`` row of totals (nulls skipped)."""
-    rows = sales_cost_rows(_in_months(shipments, start, end), cost_ledger).distinct()
+    rows = sales_cost_rows(_in_months(shipments, start, end), cost_ledger)
     pc = period_columns("ship_date")
     rows = classify_items(rows, classes).select(
         "line_id", "ship_date", pc["year_text"].alias("year_text"),
@@ -198,14 +197,14 @@ def run_sales_cost_detail(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_sales_by_item(spark: SparkSession, source_dir: str) -> DataFrame:
     t = SourceTables(spark, source_dir)
-    rows = sales_cost_rows(t.shipment_lines, t.cost_ledger).distinct()
+    rows = sales_cost_rows(t.shipment_lines, t.cost_ledger)
     return sales_by_item(rows, t.item_classes)
 
 
 def run_sales_by_class(spark: SparkSession, source_dir: str) -> DataFrame:
     t = SourceTables(spark, source_dir)
     rows = sales_cost_rows(_in_months(t.shipment_lines, "2019-01", "2019-06"),
-                           t.cost_ledger).distinct()
+                           t.cost_ledger)
     return sales_by_class(rows, t.item_classes)
 
 
@@ -244,3 +243,16 @@ def run_approx_distinct_customers_by_month(spark: SparkSession, source_dir: str,
         F.count(F.lit(1)).alias("lines"))
 
 
+
+
+def load_item_classes(lookup: DataFrame, aside_path: str) -> DataFrame:
+    """One class per item of the hand-kept class file, with the number of its ``entries``.
+
+    An item entered once gets its level-2 class, or level 1 when that is blank.  An item
+    entered several times, even identically, gets the fallback class, and all its rows are
+    written to ``aside_path`` for correction.
+    """
+    several = lookup.groupBy("item_code").agg(F.count("*").alias("entries")).where("entries > 1")
+    overwrite_mart(lookup.join(several, "item_code", "left_semi").select(*lookup.columns), aside_path)
+    entries = lookup.groupBy("item_code").agg(F.count("*").alias("entries"))
+    return item_class_lookup(lookup).join(entries, "item_code").select("item_code", "item_class", "entries")

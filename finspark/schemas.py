@@ -28,6 +28,8 @@ SCHEMAS: dict[str, T.StructType] = {
         ("account_class", STRING), ("level", INT), ("by_person", BOOL), ("by_dept", BOOL),
         ("is_leaf", BOOL)),
     "staff": _schema(("person_code", STRING), ("person_name", STRING), ("dept_code", STRING)),
+    "departments": _schema(("dept_code", STRING), ("dept_name", STRING), ("level", INT),
+                           ("is_leaf", BOOL), ("begin_date", DATE)),
     "suppliers": _schema(
         ("vendor_code", STRING), ("vendor_name", STRING), ("terms_code", STRING),
         ("terms_name", STRING), ("verified_terms_code", STRING),

@@ -115,10 +115,7 @@ def overwrite_mart(df: DataFrame, path: str, *, partition_by: Sequence[str] = ()
     laid_out = df.hint("rebalance", *partition_by) if rebalance else df
     write_table(laid_out, path, mode="overwrite", partition_by=partition_by,
                 options={"partitionOverwriteMode": "static"})
-    spark = df.sparkSession
-    if not partition_by:
-        return spark.read.schema(df.schema).parquet(path)
-    return spark.read.parquet(path).select(*df.columns)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def sync_snapshot(tables: Mapping[str, DataFrame], columns: Mapping[str, Sequence[str]],
@@ -160,7 +157,7 @@ def export_report(df: DataFrame, path: str, fmt: str = "json", *,
     if single_file:
         out = out.coalesce(1)
     if fmt == "json":
-        out.write.mode("overwrite").json(path)
+        out.write.mode("overwrite").option("ignoreNullFields", False).json(path)
     elif fmt == "csv":
         out.write.mode("overwrite").option("header", True).csv(path)
     else:

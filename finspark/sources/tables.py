@@ -69,10 +69,15 @@ def read_query(spark: SparkSession, url: str, sql: str, *,
 
 
 def read_lookup(spark: SparkSession, path: str, schema: T.StructType, *,
-                header: bool = True, encoding: str = "UTF-8") -> DataFrame:
-    """Read a hand-kept CSV lookup file with an explicit schema (never inferred)."""
+                header: bool = True, encoding: str = "UTF-8",
+                null_value: str = "") -> DataFrame:
+    """Read a hand-kept CSV lookup file with an explicit schema (never inferred).
+
+    Values stay as written, blanks included; quotes inside a value are doubled, and an
+    unquoted ``null_value`` is null."""
     return spark.read.csv(path, header=header, schema=schema, encoding=encoding,
-                          mode="PERMISSIVE")
+                          mode="PERMISSIVE", escape='"', nullValue=null_value, emptyValue="",
+                          ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
 def conform_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:

@@ -32,18 +32,21 @@ LEDGER_FILES = "gl_entries*.parquet"
 
 def ledger_stream(spark: SparkSession, input_dir: str, file_glob: str = LEDGER_FILES,
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Arriving ledger extract files of ``input_dir`` as a stream (declared schema)."""
-    reader = (spark.readStream.schema(SCHEMAS["gl_entries"])
-              .option("pathGlobFilter", file_glob))
+    """Arriving ledger extracts of ``input_dir`` as a stream (declared schema).  An extract
+    is a single file or a folder of part files."""
+    reader = spark.readStream.schema(SCHEMAS["gl_entries"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(input_dir)
+    return reader.parquet(f"{input_dir.rstrip('/')}/{file_glob}")
 
 
 def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None while nothing has been written there."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
 
 

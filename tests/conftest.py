@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ("ledger_accounts", "staff", "suppliers", "supplier_terms", "gl_entries",
-          "receipt_lines", "shipment_lines", "cost_ledger", "item_classes", "device_leases",
+          "receipt_lines", "shipment_lines", "cost_ledger", "item_classes", "device_leases", "departments",
           "instalments", "stock_txns")
 
 

@@ -215,34 +215,62 @@ def test_source_tables_resolve_logical_names(spark):
     assert custom["ledger"].count() == t.gl_entries.count()
 
 
-def test_join_demo_pairs_users_with_roles(spark):
-    users = spark.createDataFrame([(1, "u1"), (2, "u2"), (3, "u3"), (4, "u4")], "id int, name string")
-    roles = spark.createDataFrame([(1, "r1"), (2, "r2"), (3, "r3")], "id int, name string")
-    links = spark.createDataFrame([(1, 2), (2, 1), (3, 2), (4, 1)], "uid int, rid int")
-    j = join(users, links, [("id", "uid")], prefix="l_")
-    j = join(j, roles, [("l_rid", "id")], prefix="r_")
-    assert sorted((r.id, r.r_id) for r in j.collect()) == [(1, 2), (2, 1), (3, 2), (4, 1)]
-    assert "r_name" in j.columns and "name" in j.columns
+def test_prefixed_join_keeps_every_lease_and_marks_its_stock_columns(spark):
+    leases = spark.createDataFrame([("M1", "S1"), ("M1", "S2"), ("M2", None)], "model string, serial string")
+    stock = spark.createDataFrame([("M1", "S1", 7), ("M1", "S1", 8), ("M2", None, 9)],
+                                  "model string, serial string, cost int")
+    j = join(leases, stock, ["model", "serial"], how="left", prefix="stock_")
+    assert j.columns == ["model", "serial", "stock_model", "stock_serial", "stock_cost"]
+    assert sorted((r.model, r.serial or "", r.stock_cost or 0) for r in j.collect()) == [
+        ("M1", "S1", 7), ("M1", "S1", 8), ("M1", "S2", 0), ("M2", "", 0)]
+
+
+def test_right_join_keeps_the_key_of_an_unmatched_row(spark):
+    left = spark.createDataFrame([(1, "a")], "k int, l string")
+    right = spark.createDataFrame([(1, "x"), (2, "y")], "k int, r string")
+    assert sorted(map(tuple, join(left, right, ["k"], how="right").collect()), key=str) == [
+        (1, "a", "x"), (2, None, "y")]
+    with pytest.raises(ValueError):
+        join(left, right.withColumnRenamed("r", "l"), ["k"])
 
 
 def test_decimal_sums_are_exact(spark):
-    # Amounts made up for the test: twenty values, eight non-zero, exact total 44800.21.
-    amounts = ["0", "12000.07", "0", "0", "8800.10", "0", "0.01", "0", "9999.99", "0",
-               "0", "3000.01", "0", "0", "0", "5000.00", "0", "6000.02", "0", "0.01"]
-    df = spark.createDataFrame([(D(a),) for a in amounts], "v decimal(19,4)")
-    assert df.agg(F.sum("v")).first()[0] == D("44800.21")
-
-
-def test_densify_refuses_an_oversized_axis(spark):
-    from finspark.operators.joins import densify
-    rows = spark.createDataFrame([("a",)], "k string")
-    axis = spark.createDataFrame([(f"p{i}",) for i in range(5)], "p string")
-    cells = spark.createDataFrame([], "k string, p string, v long")
-    ok = densify(cells, rows, axis, ["k"], "p", {"v": F.lit(0).cast("long")})
-    assert ok.count() == 5
-    too_big = densify(cells, rows, axis, ["k"], "p", {"v": F.lit(0).cast("long")}, max_axis=3)
-    with pytest.raises(Exception):
-        too_big.collect()
+    # 0.01 + 0.02 + ... + 10.00 is 5005 hundredths times 100.
+    df = spark.range(1, 1001).select((F.col("id") / 100).cast("decimal(19,4)").alias("v"))
+    assert df.agg(F.sum("v")).first()[0] == D("5005.00")
+
+
+def test_ancestry_follows_a_chain_of_any_length(spark):
+    rows = [(2019, "1" * (2 * n + 2), n) for n in range(1, 25)]
+    chart = spark.createDataFrame([(y, c, n) for y, c, n in rows], "year int, account_code string, level int")
+    from finspark.operators.joins import account_ancestry
+    deepest = account_ancestry(chart).where(F.col("account_code") == "1" * 50)
+    assert deepest.agg(F.max("depth")).first()[0] == 23
+
+
+def test_mean_device_cost_is_rounded_once(spark):
+    # Made up: one cost of 0.009999 and 19,999 of zero have a mean of 0.00000049995.
+    from finspark.operators.aggregates import device_cost
+    stock = spark.range(20000).select(
+        F.lit("M").alias("model"), F.lit("S").alias("serial"),
+        F.when(F.col("id") == 0, 0.009999).otherwise(0).cast("decimal(18,6)").alias("cost"),
+        F.lit(None).cast("string").alias("mo_number"), F.lit(None).cast("string").alias("ns_number"))
+    assert device_cost(stock).first().avg_cost == D("0")
+
+
+def test_json_export_keeps_null_fields(spark, work_dir):
+    import json
+    from finspark.sources.sinks import export_report
+    path = f"{work_dir}/nulls-json"
+    export_report(spark.createDataFrame([(1, None)], "a int, b string"), path, "json")
+    assert [json.loads(r.value) for r in spark.read.text(path).collect()] == [{"a": 1, "b": None}]
+
+
+def test_empty_partitioned_mart_reads_back(spark, work_dir):
+    from finspark.sources.sinks import overwrite_mart
+    df = spark.createDataFrame([], "v int, month date")
+    back = overwrite_mart(df, f"{work_dir}/empty-mart", partition_by=["month"])
+    assert back.columns == ["v", "month"] and back.count() == 0
 
 
 def test_partitioned_jdbc_scan_needs_bounds(spark):
