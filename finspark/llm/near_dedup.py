@@ -8,9 +8,11 @@ probability equal to their weighted Jaccard similarity.  Draws are banded; texts
 band are candidates, and every link is verified on the full weighted sets.
 
 Copies (the same words in the same order) are one node from the start.  Candidates of a band
-are compared with a few *hubs*, the smallest ids, instead of with each other; those that match
-no hub are dealt among themselves again, for as long as that finds new links.  Links are then
-closed to classes by alternating star contractions.
+are compared with a few *hubs* instead of with each other.  Hubs are the members that share
+bands with most others, so in a family of edited copies they are the least edited ones, to
+which the others are most alike.  Members that match no hub are dealt among themselves again,
+for as long as that finds links.  Links are then closed to classes by alternating star
+contractions.
 """
 
 from __future__ import annotations
@@ -137,7 +139,7 @@ def word_weights(docs: DataFrame) -> np.ndarray:
 
     schema = "part int, sums binary, texts long"
     table, n = np.ones((parts, WORD_SLOTS // parts)), 1
-    for row in docs.select("id", "text").mapInArrow(count, schema).repartition(parts, "part").mapInArrow(add, schema).toLocalIterator():
+    for row in docs.select("id", "text").mapInArrow(count, schema).repartition(parts, "part").mapInArrow(add, schema).collect():
         table[row["part"]], n = np.frombuffer(row["sums"], np.int64), row["texts"]
     return (1 - 0.5 * np.log(np.maximum(table.ravel(), 1)) / np.log(max(n, 2))).clip(0.5, 1).astype(np.float32)
 
@@ -254,18 +256,24 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, *, id_col: str = "d
     sets = materialise(shingle_sets(rows.join(wanted, "id", "left_semi").dropDuplicates(["id"]), weights), "shingles")
 
     found = []
-    place = F.row_number().over(W.partitionBy("key").orderBy("node"))
     while not members.isEmpty():
-        hubs = members.withColumn("place", place).where(F.col("place") <= HUBS).select("key", F.col("node").alias("hub"))
-        met = materialise(members.join(hubs, "key").where("node > hub"), "met")
-        links = materialise(verified(met.select("node", "hub").distinct(), sets, threshold), "links")
+        sizes = members.groupBy("key").count()
+        reach = members.join(sizes, "key").groupBy("node").agg(F.sum("count").alias("reach"))
+        place = F.row_number().over(W.partitionBy("key").orderBy(F.desc("reach"), "node"))
+        hubs = materialise(members.join(reach, "node").withColumn("place", place)
+                           .where(F.col("place") <= HUBS).select("key", F.col("node").alias("hub")), "hubs")
+        pairs = (members.join(hubs, "key").where("node != hub")
+                 .select(F.greatest("node", "hub").alias("node"), F.least("node", "hub").alias("hub")).distinct())
+        links = materialise(verified(pairs, sets, threshold), "links")
         found.append(links)
         if links.isEmpty():
             break
-        # Those that are linked to a hub of their bucket, and the hubs, are done there.
-        done = met.join(links, ["node", "hub"]).select("key", "node").unionByName(hubs.select("key", F.col("hub").alias("node")))
-        members = materialise(members.join(done.distinct(), ["key", "node"], "left_anti"), "members")
-        members = materialise(members.join(members.groupBy("key").count().where("count > 1").select("key"), "key"), "members")
+        # Linked members have their class; hubs have met all others of their bucket.
+        linked = links.select("node").union(links.select("hub")).distinct()
+        left = (members.join(linked, "node", "left_anti")
+                .join(hubs.withColumnRenamed("hub", "node"), ["key", "node"], "left_anti"))
+        members = materialise(left.withColumn("others", F.count("*").over(W.partitionBy("key")))
+                              .where("others > 1").select("key", "node"), "members")
     none = docs.sparkSession.createDataFrame([], "node long, root long")
     roots = components(reduce(DataFrame.unionByName, found)) if found else none
     classes = nodes.join(roots, "node", "left").select("copy", F.coalesce("root", "node").alias("class_id"))
