@@ -11,7 +11,8 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGro
 WRITES = {"sync_vouchers", "sync_accounts", "sync_staff", "sync_suppliers", "validate_vouchers",
           "build_sales_cost_mart", "build_payables_mart", "build_accruals_mart",
           "build_lease_cost_mart", "export_department_cost", "stream_voucher_sync",
-          "stream_department_month_credits", "load_supplier_terms"}
+          "stream_department_month_credits", "load_supplier_terms", "export_payables_ledger",
+          "sync_departments", "lease_mart_search"}
 
 
 def plan_text(df, capsys) -> str:
@@ -57,3 +58,11 @@ def test_date_bounds_reach_the_scan(spark, capsys, name):
     column = DATE_BOUNDED[name]
     assert any(f"ThanOrEqual({column}," in line or f"LessThan({column}," in line
                or f"GreaterThan({column}," in line for line in pushed), (name, pushed)
+
+
+def test_opening_balances_read_no_memos(spark, capsys):
+    from finspark.plans.payables import posting_amounts
+    from finspark.sources.tables import SourceTables
+    t = SourceTables(spark, str(data_root() / "sf0.01"))
+    history = posting_amounts(t.gl_entries, t.ledger_accounts, t.suppliers)
+    assert "memo" not in plan_text(history.groupBy("vendor_code").sum("credit"), capsys)

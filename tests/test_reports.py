@@ -186,3 +186,27 @@ def test_mart_search_by_pay_date_text(spark):
     assert got == expected and got
     none = search_lease_mart(mart, paid_text="2019-03", company="no such agent")
     assert none.count() == 0
+
+
+def test_schedule_adds_up_when_lines_are_later_than_the_report_month(spark):
+    from finspark.plans.accruals import accrual_schedule, open_receipts
+    from finspark.sources.tables import SourceTables
+    from tests.conftest import data_root
+    t = SourceTables(spark, str(data_root() / "sf0.01"))
+    lines = open_receipts(t.receipt_lines, t.suppliers, t.supplier_terms, "2019-12")
+    schedule = accrual_schedule(lines, "2019-06")
+    sums = schedule.groupBy("vendor_name").agg(
+        F.first("gross").alias("gross"), (F.first("prepaid") + F.first("on_delivery") + F.sum("due_amount")).alias("parts"))
+    assert sums.count() > 0 and sums.where("gross != parts").count() == 0
+
+
+def test_aging_settles_the_oldest_invoices_first(spark):
+    # Made up: credits of 100 aged 46 days and 50 aged 11 days, debits of 30.
+    from finspark.plans.payables import payables_aging
+    from tests.helpers import frame
+    base = {"account_code": "220201", "vendor_code": "V", "debit": D(0), "credit": D(0)}
+    lines = frame(spark, "gl_entries", [
+        {**base, "voucher_id": 1, "bill_date": dt.date(2019, 11, 15), "credit": D(100)},
+        {**base, "voucher_id": 2, "bill_date": dt.date(2019, 12, 20), "credit": D(50)},
+        {**base, "voucher_id": 3, "bill_date": dt.date(2019, 12, 21), "debit": D(30)}])
+    assert tuple(payables_aging(lines).first()) == ("V", D(120), D(50), D(70), D(0), D(0))

@@ -91,3 +91,13 @@ def test_streams_over_a_folder_without_ledger_files(spark):
     assert mart.count() == 0 and "month" in mart.columns
     totals = department_credits_stream(spark, f"{work}/inbox", f"{work}/store", f"{work}/ck2")
     assert totals.count() == 0 and totals.columns == ["dept_code", "month", "credit", "debit", "lines"]
+
+
+def test_streams_read_a_folder_of_part_files_like_one_file(spark):
+    source = spark.read.parquet(str(data_root() / "odd" / "gl_entries.parquet"))
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source.repartition(3).write.parquet(f"{work}/in/gl_entries.parquet")
+    mart = sync_vouchers_stream(spark, f"{work}/in", f"{work}/mart", f"{work}/ck")
+    assert mart.count() == source.distinct().count()
+    totals = department_credits_stream(spark, f"{work}/in", f"{work}/totals", f"{work}/ck2")
+    assert totals.agg(F.sum("lines")).first()[0] == source.distinct().count()
