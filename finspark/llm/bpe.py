@@ -24,7 +24,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finspark.llm.common import read_source
+from finspark.llm.common import read_source, spread
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -266,7 +266,7 @@ def decode(encoded: DataFrame, tokenizer_dir: str | None = None, *, id_col: str
 def run_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Encode and decode every whole text of ``documents``: token count and digests of the
     ids (decimal, separated by spaces) and of the decoded text."""
-    texts = decode(encode(read_source(spark, source_dir, "documents")))
+    texts = decode(encode(spread(read_source(spark, source_dir, "documents").select("doc_id", "text"))))
     return texts.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")).cast("binary"), 256)
                         .alias("ids_sha256"),

@@ -52,7 +52,7 @@ def lower_ascii(text: Column) -> Column:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Deal rows out to all cores where the input has fewer splits than the cluster has
-    cores; larger inputs are left as they are read."""
+    """Deal the rows of a scan out to all cores where the input has fewer splits than the
+    cluster has cores; larger inputs are left as they are read."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finspark.llm.common import in_fold, read_source
+from finspark.llm.common import in_fold, read_source, spread
 from finspark.llm.text_stream import TextStream, letter_table
 
 UNDETERMINED = "und"
@@ -78,12 +78,13 @@ def fit(labelled: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
     ids = (rows.groupBy("lang", F.pmod(draw, F.lit(per_language)).alias("slice"))
            .agg(F.min_by("id", draw).alias("id")).select("id", "lang"))
 
-    @F.udf("binary", useArrow=False)
+    @F.udf("binary")
     def packed(text: str) -> bytes:
         return np.packbits(presence([text]).astype(bool)).tobytes()
 
     # At most per_language ids for each language.
     sample = (rows.join(F.broadcast(ids), ["id", "lang"])
+              .repartition(labelled.sparkSession.sparkContext.defaultParallelism)
               .select("lang", packed("text").alias("seen")).toPandas()
               .sort_values(["lang", "seen"]).drop_duplicates())
     if sample.empty:
@@ -140,5 +141,5 @@ def run_language_id(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = read_source(spark, source_dir, "documents")
     held_out = in_fold("doc_id", 3, 1)
     model = fit(docs.where(~held_out))
-    return (docs.select("doc_id", held_out.alias("held_out"), language(docs, model).alias("found"))
+    return (spread(docs).select("doc_id", held_out.alias("held_out"), language(docs, model).alias("found"))
             .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finspark.llm.common import read_source
+from finspark.llm.common import read_source, spread
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -127,4 +127,4 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None, *, limit: i
 
 def run_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Token count of every whole text of ``documents``; flags those over 2,048 tokens."""
-    return count_tokens(read_source(spark, source_dir, "documents"))
+    return count_tokens(spread(read_source(spark, source_dir, "documents").select("doc_id", "text")))

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finspark.llm.common import in_fold, read_source
+from finspark.llm.common import in_fold, read_source, spread
 from finspark.llm.text_stream import TextStream, letter_table
 
 #: Lengths in bytes of the word beginnings used as features, and the length up to which
@@ -126,8 +126,9 @@ def fit(docs: DataFrame, toxic_ids: DataFrame, prior: float, *, id_col: str = "d
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     # At most positives + unlabelled ids.
-    rows = (texts.join(F.broadcast(sample), "id").select("toxic", hashes("text").alias("codes"))
-            .toPandas())
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    rows = (texts.join(F.broadcast(sample), "id").repartition(cores)
+            .select("toxic", hashes("text").alias("codes")).toPandas())
     codes = [np.frombuffer(c, np.uint32) for c in rows.pop("codes")]
     toxic = rows["toxic"].to_numpy(dtype=bool)
     if not toxic.any() or toxic.all():
@@ -173,5 +174,5 @@ def run_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     labels = read_source(spark, source_dir, "labels").where(~held_out & F.col("toxic").isNotNull())
     prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
     model = fit(docs.where(~held_out), labels.where("toxic = 1"), prior)
-    return (docs.select("doc_id", held_out.alias("held_out"), toxicity(docs, model).alias("score"))
+    return (spread(docs).select("doc_id", held_out.alias("held_out"), toxicity(docs, model).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))
