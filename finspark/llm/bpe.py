@@ -30,8 +30,9 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 
 #: Words longer than this are encoded each time instead of being remembered.
 REMEMBERED_LENGTH = 64
-#: Words that a task remembers before it starts afresh (about 200 bytes each).
-REMEMBERED_WORDS = 400_000
+#: Words, and pairs of tokens, that a worker remembers before it starts afresh (about 200 bytes
+#: each).
+REMEMBERED_WORDS = 250_000
 #: Documents per output batch are bounded by this many bytes of text.
 BATCH_BYTES = 4 << 20
 
@@ -93,7 +94,7 @@ class WordEncoder(dict):
             known = not any(
                 (rank := self.pair_rank.get((x, y))) is not None and rank < x_end and rank <= y_end
                 for x, x_end in self.edge(left, 1) for y, y_end in self.edge(right, 0))
-            if len(self.compatible) >= 8 * REMEMBERED_WORDS:
+            if len(self.compatible) >= REMEMBERED_WORDS:
                 self.compatible.clear()
             self.compatible[key] = known
         return known
