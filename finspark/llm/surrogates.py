@@ -11,6 +11,9 @@ permutation of all strings of that format (a Feistel network with cycle walking)
 Digits stay digits, vowels stay vowels and consonants consonants of the same script.  Names keep
 their title and the last letter of each part, which carry gender; card numbers keep a valid (or
 an invalid) check digit; addresses keep their mail domain.
+
+A name is recognised by its title.  Its parts are replaced one by one, wherever the same text
+mentions them again, with or without the title, so a person keeps one surrogate.
 """
 
 from __future__ import annotations
@@ -31,9 +34,20 @@ KEY_CONF = "spark.finspark.surrogateKey"
 CLASSES = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ")
 HEX = "0123456789abcdef"
 _CLASS_OF = {c: letters for letters in CLASSES for c in letters}
+# Other lower-case letters (accented ones, other scripts) stand for those of their code block.
+_BLOCKS: dict[int, str] = {}
+for _c in map(chr, range(0x80, 0x10000)):
+    if _c.islower() and _c not in _CLASS_OF and len(_c.upper()) == 1 and _c.upper() != _c == _c.upper().lower():
+        _BLOCKS[ord(_c) >> 7] = _BLOCKS.get(ord(_c) >> 7, "") + _c
+_CLASS_OF |= {c: letters for letters in _BLOCKS.values() for c in letters}
 
 TITLES = ("Mr", "Mrs", "Ms", "Miss", "Dr", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Señora",
           "господин", "госпожа")
+CAPITAL = "[" + "".join(c for c in map(chr, range(0x10000)) if c.isupper() and c.isalpha()) + "]"
+#: A part of a name, as it is replaced.
+PART = re.compile(rf"(?<!\w){CAPITAL}\w*")
+_NAME = rf"(?:(?:von|van|der|den|de|del|della|di|da|dos|la|le|zu|ter|bin|al|el) )*{CAPITAL}(?:[\w'’-]+|\.)"
+_CALLING_CODE = r"(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 #: Every entity but names and access keys holds one of these; most lines of a text do not.
 SIGN = re.compile(r"[0-9@=:]")
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
@@ -43,11 +57,14 @@ ENTITY = re.compile("|".join([
     r"\bAKIA(?P<access>[0-9A-Z]{16})\b",
     rf"(?<![\w.])(?P<ip>{_OCTET}(?:\.{_OCTET}){{3}})(?![\w]|\.\d)",
     r"(?<![\w+])(?P<card>\d(?:[ -]?\d){12,18})(?!\w)",
+    # Unseparated or with a trunk zero, as in +49 (0)151 2345678; then national numbers (no dates).
+    rf"(?<!\w)(?:\+|00){_CALLING_CODE}[ .-]?(?P<world>\(?\d(?:[ ./()-]{{0,2}}\d){{6,12}})(?!\w)",
+    r"(?<![\w+])(?<!\d[.,-])(?!\d\d[./-]\d\d[./-]\d{4})(?P<national>0\d(?:[ ./-]?\d){7,10})(?!\w)",
     r"(?P<phone>(?:\(\d{2,4}\)|(?<!\w)\d{3}(?=[ .-]\d))(?:[ .-]?\d{2,4}){2,4})(?!\w)",
     r"\+\d{1,3}[ .-](?P<line>\d{2,4}(?:[ .-]?\d{2,4}){1,4})(?!\w)",
     r"\b[A-Z]{2}(?P<account>\d{2}(?:[ ]?[A-Z0-9]{4}){3,7}[A-Z0-9]{0,3})\b",
     rf"\b(?:{'|'.join(TITLES)})\.?"
-    r" (?P<name>[A-ZА-Я][\w'-]+(?: [A-ZА-Я][\w'-]+){0,2})",
+    rf" (?P<name>{_NAME}(?: {_NAME}){{0,2}})",
 ]))
 
 
@@ -110,11 +127,14 @@ class Surrogates:
         if kind == "card":
             return self.card(text)
         if kind == "name":
-            ends = frozenset(m.end() - 1 for m in re.finditer(r"\w+", text))
-            return self.spell(kind, text, ends)
+            return PART.sub(self.part, text)
         if kind in ("secret", "access") and set(text) <= set(HEX):
             return self.spell(kind, text, letters=HEX)
-        return self.spell({"line": "phone"}.get(kind, kind), text)
+        return self.spell("phone" if kind in ("line", "world", "national") else kind, text)
+
+    def part(self, m: re.Match) -> str:
+        """Surrogate of one part of a name."""
+        return self.spell("name", m[0], frozenset([len(m[0]) - 1] if len(m[0]) > 1 else []))
 
     def card(self, text: str) -> str:
         """Another number whose check digit is off by as much as this one's."""
@@ -136,12 +156,40 @@ class Surrogates:
         if not named and not SIGN.search(text):
             return text, 0
         lines, n = text.split("\n"), 0
+        people = self.people(text) if named else {}
         for i, line in enumerate(lines):
             if named or SIGN.search(line):
-                lines[i], found = ENTITY.subn(self.surrogate, line)
+                lines[i], found = self.clean_line(line, people)
                 n += found
         return ("\n".join(lines), n) if n else (text, 0)
 
+    def people(self, text: str) -> dict[str, bool]:
+        """Lower-case parts, but initials, of all names with a title, and whether the text also
+        has them as ordinary words."""
+        names = [m["name"] for m in ENTITY.finditer(text) if m.lastgroup == "name"]
+        words = set(re.findall(r"\w+", text)) if names else set()
+        return {p.lower(): p.lower() in words for name in names for p in PART.findall(name) if len(p) > 1}
+
+    def clean_line(self, line: str, people: dict[str, bool]) -> tuple[str, int]:
+        """The line with surrogates for its entities and for mentions of ``people`` between them."""
+        out, at, n = [], 0, 0
+
+        def mention(m: re.Match) -> str:
+            nonlocal n
+            ordinary = people.get(m[0].lower())
+            # An ordinary word has its capital from the start of a sentence.
+            if ordinary is None or ordinary and m.string[:m.start()].rstrip(" \"'(")[-1:] in ("", *".!?:"):
+                return m[0]
+            n += 1
+            return self.part(m)
+
+        for m in ENTITY.finditer(line):
+            between = line[at:m.start()]
+            out += [PART.sub(mention, between) if people else between, self.surrogate(m)]
+            at, n = m.end(), n + 1
+        out.append(PART.sub(mention, line[at:]) if people else line[at:])
+        return "".join(out), n
+
     def surrogate(self, m: re.Match) -> str:
         """What a match becomes: its entity replaced, the text around it as it was."""
         start, end = m.start(m.lastgroup) - m.start(), m.end(m.lastgroup) - m.start()
