@@ -4,7 +4,8 @@ Vectors are filed in posting lists around centroids.  The centroids come from ba
 bisection of a bounded sample, so lists are of similar length, and a vector near a border is
 filed in every list that is almost as near as the nearest.  A query finds its closest
 centroids by walking an in-memory neighbour graph, keeps those within a distance ratio of the
-best one, and is compared with every vector of the lists that remain.
+best one, and is compared with every vector of the lists that remain.  The number of lists
+searched grows with the number of lists, so recall does not fall as the table grows.
 
 Equal vectors are filed once, with their smallest ids, so copies neither crowd a list nor
 multiply comparisons; longer lists are compared in blocks of bounded size.
@@ -61,6 +62,10 @@ class CentroidGraph:
     def search(self, vectors: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and distances of about the ``width`` nearest centroids of each vector, nearest
         first; places that no centroid fills have an infinite distance."""
+        if 4 * width >= len(self.centroids):  # a walk would visit most centroids
+            gaps = squared(vectors, self.centroids)
+            ids = np.argsort(gaps, 1, kind="stable")[:, :width]
+            return ids, np.sqrt(np.take_along_axis(gaps, ids, 1))
         n, rows = len(vectors), np.arange(len(vectors))[:, None]
         ids = np.broadcast_to(self.entries, (n, len(self.entries)))
         far = squared(vectors, self.centroids[self.entries])
@@ -125,14 +130,15 @@ def filed(rows: DataFrame, graph, width: int, ratio: float) -> DataFrame:
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, *, id_col: str = "vec_id",
-            vector_col: str = "embedding", probes: int = 64, probe_ratio: float = 1.6,
+            vector_col: str = "embedding", probes: int = 64, probe_share: float = 1 / 3, probe_ratio: float = 1.6,
             copies: int = 4, copy_ratio: float = 1.1) -> DataFrame:
     """The ``k`` nearest vectors found for each query, by Euclidean distance.
 
     Both tables have an id and a vector; a query's own id is no candidate.  Returns
     ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the exact distance in double
     precision; equal distances go to the smaller id.  A query with fewer candidates has fewer
-    rows.  Vectors that are null, empty, zero, of another length than most, or hold null or
+    rows.  It searches up to ``probe_share`` of all posting lists, or ``probes`` if that is more.
+    Vectors that are null, empty, zero, of another length than most, or hold null or
     non-finite components take no part, nor do null ids.  Rows repeated with the same id and
     vector count once.
     """
@@ -160,7 +166,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, *, id_col: str
 
     members = filed(files, graph, copies, copy_ratio)
     wanted = asked.groupBy("vector").agg(F.min("id").alias("key")).select("key", "vector", F.array("key").alias("ids"))
-    probing = filed(wanted, graph, probes, probe_ratio)
+    probing = filed(wanted, graph, max(probes, int(np.ceil(lists * probe_share))), probe_ratio)
 
     def blocks(df: DataFrame, name: str) -> DataFrame:
         return df.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
@@ -174,25 +180,30 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, *, id_col: str
                 .select("list", "m_block", "q_block", "key", "vector", "ids"))
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
-        keys, scores, ids = [], [], []
+        keys, scores, ids = np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64)
         if left.num_rows and right.num_rows:
-            x = as_matrix(right["vector"].combine_chunks())
-            first = right["key"].to_numpy()
-            for key, vector in zip(left["key"].to_pylist(), as_matrix(left["vector"].combine_chunks())):
-                gap = np.sqrt(((x - vector) ** 2).sum(1))
-                best = np.lexsort((first, gap))[:k + 1]
-                keys += [key] * len(best)
-                scores.append(gap[best])
-                ids.append(best)
-        taken = right["ids"].combine_chunks().take(pa.array(np.concatenate(ids or [np.empty(0, int)])))
-        return pa.table({"key": pa.array(keys, pa.int64()), "ids": taken,
-                         "score": pa.array(np.concatenate(scores or [np.empty(0)]))})
+            q, x = as_matrix(left["vector"].combine_chunks()), as_matrix(right["vector"].combine_chunks())
+            # Products of whole blocks find the candidates, with room for rounding; their
+            # distances are then taken exactly.
+            rough = squared(q, x)
+            last = min(k, len(x) - 1)
+            room = 1e-12 * q.shape[1] * ((q ** 2).sum(1) + (x ** 2).sum(1).max())
+            row, ids = np.nonzero(rough <= (np.partition(rough, last, 1)[:, last] + room)[:, None])
+            scores = np.sqrt(((x[ids] - q[row]) ** 2).sum(1))
+            order = np.lexsort((right["key"].to_numpy()[ids], scores, row))
+            row, ids, scores = row[order], ids[order], scores[order]
+            best = np.arange(len(row)) - np.searchsorted(row, row) <= k
+            keys, ids, scores = left["key"].to_numpy()[row[best]], ids[best], scores[best]
+        return pa.table({"key": pa.array(keys, pa.int64()), "ids": right["ids"].combine_chunks().take(pa.array(ids)),
+                         "score": pa.array(scores)})
 
     place = ["list", "m_block", "q_block"]
     found = (dealt(probing, "q", "m").groupBy(*place).cogroup(dealt(members, "m", "q").groupBy(*place))
              .applyInArrow(compare, "key long, ids array<bigint>, score double")
-             .select("key", "score", F.explode("ids").alias("vec_id")).distinct())
+             .select("key", "score", F.explode("ids").alias("vec_id")))
     rank = F.row_number().over(W.partitionBy("key").orderBy("score", "vec_id"))
+    # A vector comes from at most ``copies`` lists; this limit also applies before the exchange.
+    found = found.withColumn("place", rank).where(F.col("place") <= (k + 1) * copies).drop("place").distinct()
     best = found.withColumn("place", rank).where(F.col("place") <= k + 1)
     answers = (best.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("score", "vec_id"))).alias("found"))
                .join(wanted.select("key", "vector"), "key"))

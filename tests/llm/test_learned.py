@@ -80,6 +80,18 @@ def test_nearest_vectors_match_brute_force(spark):
     assert nearest.nearest(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_nearest_vectors_are_found_among_many_lists(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "LIST_LENGTH", 16)
+    x = np.random.default_rng(4).normal(size=(16_000, 32))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = nearest.nearest(table, table.where("vec_id % 400 = 0"), 10).collect()
+    hits = 0
+    for q in range(0, len(x), 400):
+        gap = ((x - x[q]) ** 2).sum(1)
+        hits += len(set(np.argsort(gap)[1:11]) & {r.vec_id for r in got if r.query_id == q})
+    assert len(got) == 400 and hits >= 0.9 * 400
+
+
 def test_language_model_beats_word_frequencies_and_counts_exactly(spark):
     rows = [(i, prose(i % 40, 200, "abcd") + " " + prose(i, 100, "efgh"), "en", "a") for i in range(150)]
     docs = documents(spark, rows + ODD).select(F.col("doc_id").alias("id"), "text")
