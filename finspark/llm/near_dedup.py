@@ -10,16 +10,15 @@ band are candidates, and every link is verified on the full weighted sets.
 Copies (the same words in the same order) are one node from the start.  Candidates of a band
 are compared with a few *hubs* instead of with each other.  Hubs are the members that share
 bands with most others, so in a family of edited copies they are the least edited ones, to
-which the others are most alike.  Members that match no hub are dealt among themselves again,
-for as long as that finds links.  Links are then closed to classes by alternating star
-contractions.
+which the others are most alike.  Links are closed to classes by alternating star
+contractions.  The other members of a band then get new hubs, twice as many each time, until
+all that remain are of one class: every two candidates are compared or already in one class.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +30,7 @@ from finspark.llm.common import materialise, read_source, spread
 
 SHINGLE = 5
 BANDS, ROWS = 16, 4
-#: Members of a band bucket that the others are compared with at a time.
+#: Members of a band bucket that the others are compared with in the first round.
 HUBS = 4
 #: Hashed slots of the word frequency table.
 WORD_SLOTS = 1 << 20
@@ -255,27 +254,28 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, *, id_col: str = "d
     wanted = members.select(F.col("node").alias("id")).distinct()
     sets = materialise(shingle_sets(rows.join(wanted, "id", "left_semi").dropDuplicates(["id"]), weights), "shingles")
 
-    found = []
+    roots = docs.sparkSession.createDataFrame([], "node long, root long")
+    members, wanted_hubs = members.withColumn("class", F.col("node")), HUBS
     while not members.isEmpty():
         sizes = members.groupBy("key").count()
         reach = members.join(sizes, "key").groupBy("node").agg(F.sum("count").alias("reach"))
         place = F.row_number().over(W.partitionBy("key").orderBy(F.desc("reach"), "node"))
-        hubs = materialise(members.join(reach, "node").withColumn("place", place)
-                           .where(F.col("place") <= HUBS).select("key", F.col("node").alias("hub")), "hubs")
-        pairs = (members.join(hubs, "key").where("node != hub")
+        hubs = materialise(members.join(reach, "node").withColumn("place", place).where(F.col("place") <= wanted_hubs)
+                           .select("key", F.col("node").alias("hub"), F.col("class").alias("hub_class")), "hubs")
+        pairs = (members.join(hubs, "key").where("class != hub_class")
                  .select(F.greatest("node", "hub").alias("node"), F.least("node", "hub").alias("hub")).distinct())
         links = materialise(verified(pairs, sets, threshold), "links")
-        found.append(links)
-        if links.isEmpty():
-            break
-        # Linked members have their class; hubs have met all others of their bucket.
-        linked = links.select("node").union(links.select("hub")).distinct()
-        left = (members.join(linked, "node", "left_anti")
-                .join(hubs.withColumnRenamed("hub", "node"), ["key", "node"], "left_anti"))
-        members = materialise(left.withColumn("others", F.count("*").over(W.partitionBy("key")))
-                              .where("others > 1").select("key", "node"), "members")
-    none = docs.sparkSession.createDataFrame([], "node long, root long")
-    roots = components(reduce(DataFrame.unionByName, found)) if found else none
+        if not links.isEmpty():
+            roots = components(links.unionByName(roots.withColumnRenamed("root", "hub")))
+        # Hubs have met all others of their bucket.  The rest, linked or not, go on as long as
+        # their bucket holds more than one class.
+        left = (members.select("key", "node")
+                .join(hubs.select("key", F.col("hub").alias("node")), ["key", "node"], "left_anti")
+                .join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("class")))
+        bucket = W.partitionBy("key")
+        members = materialise(left.withColumn("low", F.min("class").over(bucket)).withColumn("high", F.max("class").over(bucket))
+                              .where("low < high").select("key", "node", "class"), "members")
+        wanted_hubs *= 2
     classes = nodes.join(roots, "node", "left").select("copy", F.coalesce("root", "node").alias("class_id"))
     return (signed.select("id", "copy").join(classes, "copy")
             .select(F.col("id").alias(id_col), "class_id", F.col("id").eqNullSafe(F.col("class_id")).alias("kept")))

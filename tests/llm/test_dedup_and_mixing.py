@@ -5,6 +5,9 @@ from __future__ import annotations
 import hashlib
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
+from finspark.llm import near_dedup
 from finspark.llm.exact_dedup import exact_groups
 from finspark.llm.mixing import in_mix_order, mix
 from finspark.llm.near_dedup import near_duplicates
@@ -47,6 +50,17 @@ def test_near_duplicates_link_slight_edits_only(spark):
     assert near_duplicates(documents(spark, [])).count() == 0
 
 
+def test_near_duplicates_compare_all_members_of_a_band(spark, monkeypatch):
+    # All texts share one band.  Each text of a chain is like the one before it only.
+    signatures = near_dedup.signatures
+    monkeypatch.setattr(near_dedup, "signatures", lambda *a: signatures(*a).withColumn("bands", F.array(F.lit(1).cast("long"))))
+    old, new = prose(7, 600).split(), prose(8, 600).split()
+    rows = [(100 + i, " ".join(new[:38 * i] + old[38 * i:]), "en", "a") for i in range(14)]
+    rows += [(i, prose(50 + i, 200), "en", "a") for i in range(12)]
+    found = {r.doc_id: r.class_id for r in near_duplicates(documents(spark, rows)).collect()}
+    assert found == {i: min(i, 100) for i, *_ in rows}
+
+
 def test_mix_stays_within_one_block_of_its_targets(spark):
     sizes = {"a": 600, "b": 300, "c": 100}
     rows = [(i, "t", "en", s) for i, s in enumerate(s for s, n in sizes.items() for _ in range(n))]
