@@ -135,6 +135,20 @@ def language(docs: DataFrame, model: LanguageModel | None, text_col: str = "text
     return F.when(has_letter(F.col(text_col)), classify(F.col(text_col))).otherwise(nothing)
 
 
+def least_score(labelled: DataFrame, model: LanguageModel, *, id_col: str = "doc_id", text_col: str = "text",
+                lang_col: str = "lang", texts: int = 2000) -> float:
+    """Score below which a text is in none of the model's languages.
+
+    It lies a quarter of the way from an even share, which a text like none of them gets, up
+    to what 99 % of labelled texts reach that the model was not fitted on.  A text in two of
+    the languages stays above it.  0 without such texts."""
+    sample = (labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
+              .where(F.col("lang").isNotNull() & has_letter(F.col("text"))).orderBy(F.xxhash64("id"), "id").limit(texts))
+    reached = sample.select(language(sample, model)["score"].alias("score")).agg(F.percentile("score", F.lit(0.01))).first()[0]
+    even = 1 / len(model.languages)
+    return 0.0 if reached is None else even + (reached - even) / 4
+
+
 def run_language_id(spark: SparkSession, source_dir: str) -> DataFrame:
     """Language of every whole text of ``documents``, learned from two thirds of the rows;
     ``held_out`` marks the rest."""
