@@ -35,7 +35,9 @@ LONGEST = 4
 RANKED, SIDE = 4096, 512
 RANK_SLOTS = 1 << 16
 FILTER_BITS = 1 << 26
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
+#: Rows that a task hands to Spark at a time.
+OUTPUT_ROWS = 1 << 16
 UNDETERMINED = "und"
 
 #: Bytes that end a piece become full stops, A-Z become a-z.
@@ -65,10 +67,13 @@ def word_counts(docs: DataFrame) -> DataFrame:
         for lang, words in word_blocks(batches):
             counts = Counter(words)
             counts.pop(_STOP, None)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(counts), pa.string()), pa.array(list(counts), pa.binary()).cast(pa.string()),
-                 pa.array(numbers.of(list(counts)).view(np.int64)), pa.array(list(counts.values()), pa.int64())],
-                ["lang", "word", "w1", "f"])
+            del words
+            found = list(counts.items())
+            for part in range(0, len(found), OUTPUT_ROWS):
+                some, times = zip(*found[part:part + OUTPUT_ROWS])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lang] * len(some), pa.string()), pa.array(some, pa.binary()).cast(pa.string()),
+                     pa.array(numbers.of(some).view(np.int64)), pa.array(times, pa.int64())], ["lang", "word", "w1", "f"])
 
     return (docs.mapInArrow(work, "lang string, word string, w1 long, f long")
             .groupBy("lang", "word", "w1").agg(F.sum("f").alias("f")))
@@ -149,6 +154,7 @@ def phrase_counts(docs: DataFrame, size: int, left: Broadcast[Units], right: Bro
         units, words = left.value, right.value
         for lang, block in word_blocks(batches):
             x = numbers.of(block)
+            del block
             if len(x) < size:
                 continue
             codes = unit_codes(lang, x, size - 1)
@@ -158,10 +164,13 @@ def phrase_counts(docs: DataFrame, size: int, left: Broadcast[Units], right: Bro
                 at = at[x[at + k] != numbers[_STOP]]
             last = x[at + size - 1]
             pairs = tiled_counts(units.ranks(codes[at]), words.ranks(unit_codes(lang, last, 1)), mixed(codes[at] + last), at)
-            for where, counts in pairs:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(where), pa.string()), *[pa.array(x[where + k].view(np.int64)) for k in range(size)],
-                     pa.array(counts.astype(np.int64))], ["lang", *columns, "f"])
+            del codes, likely
+            for places, counts in pairs:
+                for part in range(0, len(places), OUTPUT_ROWS):
+                    some = places[part:part + OUTPUT_ROWS]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([lang] * len(some), pa.string()), *[pa.array(x[some + k].view(np.int64)) for k in range(size)],
+                         pa.array(counts[part:part + OUTPUT_ROWS].astype(np.int64))], ["lang", *columns, "f"])
 
     schema = f"lang string, {', '.join(f'{c} long' for c in columns)}, f long"
     return docs.mapInArrow(work, schema).groupBy("lang", *columns).agg(F.sum("f").alias("f")).where(F.col("f") >= least)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ BLOCK_WORDS = 1 << 19
 class WordNumbers(dict):
     """The 64-bit digest of every word asked for; forgets all when it has grown large."""
 
-    LIMIT = 1 << 19
+    LIMIT = 1 << 18
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= self.LIMIT:
@@ -23,7 +23,7 @@ class WordNumbers(dict):
         number = self[word] = xxhash.xxh3_64_intdigest(word)
         return number
 
-    def of(self, words: list[bytes]) -> np.ndarray:
+    def of(self, words: Sequence[bytes]) -> np.ndarray:
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
