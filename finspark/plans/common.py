@@ -9,6 +9,16 @@ from pyspark.sql import Column, DataFrame
 log = logging.getLogger("finspark")
 
 
+#: Column metadata of ``voucher_id`` in tables that hold every line once.
+_ONCE = "finspark.once"
+
+
+def mark_distinct(lines: DataFrame) -> DataFrame:
+    """Note on ``voucher_id`` that every row is a line of its own, so that reports read the
+    table without de-duplicating it.  Selections and filters keep the note."""
+    return lines.withMetadata("voucher_id", {_ONCE: True})
+
+
 def distinct_lines(vouchers: DataFrame) -> DataFrame:
     """One row per voucher line.
 
@@ -17,10 +27,12 @@ def distinct_lines(vouchers: DataFrame) -> DataFrame:
     line.  Project first (memos can be thousands of characters long): the distinct
     then hashes only the needed columns, runs as a codegen hash aggregate with a
     map-side partial step, and filters written after it are pushed below it to the
-    scan.
+    scan.  A prepared ledger (:func:`mark_distinct`) is returned as it is.
     """
     if "voucher_id" not in vouchers.columns:
         raise ValueError("distinct_lines needs voucher_id among the selected columns")
+    if vouchers.schema["voucher_id"].metadata.get(_ONCE):
+        return vouchers
     return vouchers.distinct()
 
 

@@ -40,7 +40,7 @@ def ledger_stream(spark: SparkSession, input_dir: str, file_glob: str = LEDGER_F
     return reader.parquet(f"{input_dir.rstrip('/')}/{file_glob}")
 
 
-def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
     """The table at ``path``, or None while nothing has been written there."""
     try:
         return spark.read.parquet(path)
@@ -83,7 +83,7 @@ def voucher_upsert(mart: str):
     """
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rows = batch.distinct().withColumn("month", month_start("bill_date"))
-        new = unseen_lines(rows, _read_if_present(batch.sparkSession, mart))
+        new = unseen_lines(rows, read_if_present(batch.sparkSession, mart))
         # Rebalanced by month: each batch adds few files per touched month.
         new.hint("rebalance", "month").write.mode("append").partitionBy("month").parquet(mart)
     return upsert
@@ -101,7 +101,7 @@ def sync_vouchers_stream(spark: SparkSession, input_dir: str, mart: str, checkpo
          voucher_upsert(mart), checkpoint)
     mart_schema = T.StructType([*SCHEMAS["gl_entries"].fields,
                                 T.StructField("month", T.DateType(), True)])
-    if _read_if_present(spark, mart) is None:
+    if read_if_present(spark, mart) is None:
         return spark.createDataFrame([], mart_schema)
     return spark.read.schema(mart_schema).parquet(mart)
 
@@ -128,7 +128,7 @@ def department_credits_stream(spark: SparkSession, input_dir: str, store: str,
     deltas = f"{store}/deltas"
     _run(ledger_stream(spark, input_dir, max_files_per_trigger=max_files_per_trigger),
          department_batch_counter(store), checkpoint)
-    found = _read_if_present(spark, deltas)
+    found = read_if_present(spark, deltas)
     if found is None:
         found = spark.createDataFrame([], "dept_code string, month date, credit decimal(29,4), "
                                           "debit decimal(29,4), lines long, batch long")
@@ -147,7 +147,7 @@ def department_batch_counter(store: str):
     def count_batch(batch: DataFrame, batch_id: int) -> None:
         rows = (batch.select("voucher_id", "dept_code", "bill_date", "debit", "credit")
                 .distinct().withColumn("month", month_start("bill_date")))
-        new = unseen_lines(rows, _read_if_present(batch.sparkSession, counted),
+        new = unseen_lines(rows, read_if_present(batch.sparkSession, counted),
                            F.col("batch") < F.lit(batch_id))
         (new.select("voucher_id", "month", F.lit(batch_id).alias("batch"))
          .hint("rebalance", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
