@@ -86,6 +86,18 @@ def epoch_ms_to_date(ms: Column | str, utc_offset_hours: int = LEASE_UTC_OFFSET_
                   F.date_from_unix_date(local_days.cast("int")))
 
 
+def epoch_ms_to_zone_date(ms: Column | str, zone: str, unset_at_or_below: int = UNSET_EPOCH_MS) -> Column:
+    """Calendar date of an epoch-millisecond instant in a named time zone, by the zone's own
+    rules, clock changes included.
+
+    Unset values give null, as in :func:`epoch_ms_to_date`.  The instant is kept as a UTC
+    timestamp without zone, so the session's time zone has no part in it.
+    """
+    ms = F.col(ms) if isinstance(ms, str) else ms
+    utc = F.expr("timestamp_ntz'1970-01-01 00:00:00'") + F.make_dt_interval(secs=ms.cast("decimal(18,3)") / 1000)
+    return F.when(ms > F.lit(unset_at_or_below), F.convert_timezone(F.lit("UTC"), F.lit(zone), utc).cast("date"))
+
+
 def shift_months(d: Column | str, n: Column | int, sticky_end: bool = False) -> Column:
     """Add months clamping the day; when ``sticky_end``, a month end stays a month end."""
     d = F.col(d) if isinstance(d, str) else d

@@ -9,6 +9,8 @@ back to a sort-merge join when a side is large.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,6 +54,45 @@ def enrich(fact: DataFrame,
     return out
 
 
+@dataclass(frozen=True)
+class Dimension:
+    """A table that a fact, or another dimension, refers to.
+
+    ``on`` maps the referring column to this table's key, ``columns`` names the columns to add
+    (new name -> column).  Rows without a match in a ``required`` dimension are dropped.
+    ``parents`` are the tables that this one refers to in turn.
+    """
+    table: DataFrame
+    on: Mapping[str, str]
+    columns: Mapping[str, str] = field(default_factory=dict)
+    required: bool = False
+    parents: Sequence[Dimension] = ()
+
+
+def enrich_chain(fact: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
+    """Add the columns of a whole tree of dimensions to every row of ``fact``.
+
+    Each dimension is first reduced by its own required parents, and the fact by its required
+    dimensions before the others are added.  So a filter far up the tree shrinks every join
+    below it, and optional tables only meet rows that stay.  Null keys match nothing; keys of
+    dimensions are unique.
+    """
+    out = fact
+    for i, dim in enumerate(sorted(dimensions, key=lambda d: not d.required)):
+        side = enrich_chain(dim.table, dim.parents)
+        inherited = [name for parent in dim.parents for name in added_columns(parent)]
+        side = side.select(*[F.col(key).alias(f"_key{i}_{key}") for key in dim.on.values()],
+                           *[F.col(column).alias(name) for name, column in dim.columns.items()], *inherited)
+        matched = reduce(Column.__and__, [out[own] == side[f"_key{i}_{key}"] for own, key in dim.on.items()])
+        out = out.join(side, matched, "inner" if dim.required else "left").drop(*[f"_key{i}_{key}" for key in dim.on.values()])
+    return out
+
+
+def added_columns(dim: Dimension) -> list[str]:
+    """Names of all columns that a dimension and its parents add."""
+    return [*dim.columns, *[name for parent in dim.parents for name in added_columns(parent)]]
+
+
 def parent_code(code: Column | str, level: Column | str) -> Column:
     """Parent account code: the first ``2 * level`` characters; level 1 is its own parent."""
     code = F.col(code) if isinstance(code, str) else code

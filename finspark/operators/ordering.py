@@ -9,7 +9,8 @@ Spark runs as a per-task top-k followed by a small merge.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
@@ -59,8 +60,9 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def number_rows(df: DataFrame, order: Sequence[Column | str],
-                out: str = "position") -> DataFrame:
-    """Attach positions 1..n in a global order without a single-task window."""
+                out: str = "position", kind: str = "int") -> DataFrame:
+    """Attach positions 1..n in a global order without a single-task window.  ``kind`` is the
+    type of the position; tables of over two billion rows need ``long``."""
     ordered = df.orderBy(*order).withColumn("_rid", F.monotonically_increasing_id())
     fixed = materialize(ordered)
     part = F.shiftright(F.col("_rid"), _ROW_BITS)
@@ -71,10 +73,39 @@ def number_rows(df: DataFrame, order: Sequence[Column | str],
         F.lit(0)).alias("_offset"))
     res = fixed.withColumn("_part", part).join(F.broadcast(offsets), "_part")
     local = F.col("_rid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    return (res.withColumn(out, (F.col("_offset") + local + 1).cast("int"))
+    return (res.withColumn(out, (F.col("_offset") + local + 1).cast(kind))
             .drop("_rid", "_part", "_offset"))
 
 
+def nested_groups(rows: DataFrame, levels: Sequence[str], measures: Mapping[str, Column], by: str,
+                  totals: Mapping[int, tuple[str, str]], detail_kind: str, out: str = "position") -> DataFrame:
+    """Nested groups with every level ordered by a measure, largest first.
+
+    ``measures`` are sums over the rows of a group; ``by`` names the one that orders.  ``totals``
+    gives the levels that have a total row: number of keys (0: everything) -> (its ``row_kind``,
+    ``above`` or ``below`` its groups).  Ties go by key, ascending.  A row sorts by the totals of
+    all groups around it, so each group stays together on every level.
+    """
+    depth = len(levels)
+    sums = {depth: materialize(rows.groupBy(*levels).agg(*[m.alias(name) for name, m in measures.items()]))}
+    for k in range(depth):
+        one = sums[depth].groupBy(*levels[:k]).agg(
+            F.count("*").alias("_groups"), *[F.sum(name).cast(sums[depth].schema[name].dataType).alias(name) for name in measures])
+        sums[k] = one.where("_groups > 0").drop("_groups")
+    found = None
+    for k, kind, place in [*[(k, *t) for k, t in totals.items()], (depth, detail_kind, "")]:
+        part = sums[k].withColumn(f"_by{k}", F.col(by))
+        for outer in range(1, k):
+            total = sums[outer].select(*[F.col(c).alias(f"_{c}") for c in levels[:outer]], F.col(by).alias(f"_by{outer}"))
+            same = reduce(Column.__and__, [part[c].eqNullSafe(total[f"_{c}"]) for c in levels[:outer]])
+            part = part.join(total, same).drop(*[f"_{c}" for c in levels[:outer]])
+        places = {f"_place{i}": F.lit(1 if i <= k else 2 if i == k + 1 and place == "below" else 0) for i in range(1, depth + 1)}
+        part = part.withColumns(places).withColumn("row_kind", F.lit(kind))
+        found = part if found is None else found.unionByName(part, allowMissingColumns=True)
+    order = [key for i, level in enumerate(levels, 1) for key in (F.col(f"_place{i}"), F.col(f"_by{i}").desc(), F.col(level))]
+    return number_rows(found, order, out, "long").select(out, "row_kind", *levels, *measures)
+
+
 def page(df: DataFrame, order: Sequence[Column | str], offset: int, size: int,
          out: str | None = "position") -> DataFrame:
     """Rows ``offset+1 .. offset+size`` of the order (top-k when ``offset`` is 0)."""

@@ -8,14 +8,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from finspark.config import ASSET_WAREHOUSE, PREPAID_TERMS_NAME, \
     SUBCONTRACT_ORDER_MARK, SUBCONTRACT_WAREHOUSE
 from finspark.functions.dates import due_date_monthly, due_date_next_run, month_range, \
-    month_start, parse_month
+    month_start, next_month, parse_month
 from finspark.functions.money import accrual_amount, zero_money
 from finspark.functions.terms import alternate_terms_code, chosen_terms_code, \
     chosen_terms_source, credit_days, payment_bucket
@@ -316,3 +316,39 @@ def accrual_page(schedule: DataFrame, due_dates: list[dt.date]) -> DataFrame:
 def run_accrual_page(spark: SparkSession, source_dir: str) -> DataFrame:
     dates = [dt.date(2019, month, 15) for month in (6, 7, 8, 9)]
     return accrual_page(accrual_schedule(_open(spark, source_dir)), dates)
+
+
+def accrual_rollforward(receipts: DataFrame, end: str | dt.date) -> DataFrame:
+    """Accrued payables of every vendor month by month, from its first receipt to ``end``:
+    opening, goods received, cleared by settlement or booking, closing, and lines still open.
+
+    Lines are reduced to vendor-months first; running sums then see one row per calendar month.
+    """
+    amount = accrual_amount("order_no", "process_fee", "subcontract_tax_rate", "gross")
+    settled = F.least("settled_date", "booked_date")  # the one that is set, if only one is
+    cleared = F.when(settled.isNotNull(), F.greatest(month_start(settled), month_start("receipt_date")))
+    lines = receipts.where(F.col("warehouse_name") != ASSET_WAREHOUSE).select(
+        "vendor_code", amount.alias("amount"), month_start("receipt_date").alias("received"), cleared.alias("cleared_in"))
+
+    def moved(month: str, accrued: int) -> Column:
+        return F.struct(F.col(month).alias("month"), (F.col("amount") * accrued).cast(MONEY).alias("accrued"),
+                        (F.col("amount") * (1 - accrued)).cast(MONEY).alias("cleared"), F.lit(2 * accrued - 1).alias("open"))
+
+    last = parse_month(end)
+    monthly = (lines.select("vendor_code", F.explode(F.array(moved("received", 1), moved("cleared_in", 0))).alias("m")).where(F.col("m.month") <= last)
+               .groupBy("vendor_code", "m.month").agg(money_sum("m.accrued").alias("accrued"), money_sum("m.cleared").alias("cleared"), F.sum("m.open").alias("open")))
+    vendor = Window.partitionBy("vendor_code").orderBy("month")
+    so_far = vendor.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    until = F.add_months(F.lead("month", 1, next_month(last)).over(vendor), -1)
+    standing = monthly.withColumns({"closing": F.sum(F.col("accrued") - F.col("cleared")).over(so_far).cast(MONEY), "open_lines": F.sum("open").over(so_far),
+                                    "until": until})
+    # A month without movement repeats the closing of the one before it.
+    dense = standing.withColumn("at", F.explode(F.expr("sequence(month, until, interval 1 month)")))
+    own = {c: F.when(F.col("at") == F.col("month"), F.col(c)).otherwise(zero_money()) for c in ("accrued", "cleared")}
+    return dense.select("vendor_code", F.col("at").alias("month"), (F.col("closing") - own["accrued"] + own["cleared"]).cast(MONEY).alias("opening"),
+                        own["accrued"].alias("accrued"), own["cleared"].alias("cleared"), "closing", "open_lines")
+
+
+def run_accrual_rollforward(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accrued payables up to December 2019."""
+    return accrual_rollforward(SourceTables(spark, source_dir).receipt_lines, "2019-12")

@@ -13,6 +13,7 @@ QTY = T.DecimalType(18, 6)
 STRING = T.StringType()
 INT = T.IntegerType()
 BIGINT = T.LongType()
+DOUBLE = T.DoubleType()
 BOOL = T.BooleanType()
 DATE = T.DateType()
 TS_NTZ = T.TimestampNTZType()
@@ -76,6 +77,16 @@ SCHEMAS: dict[str, T.StructType] = {
     "stock_txns": _schema(
         ("txn_id", BIGINT), ("model", STRING), ("serial", STRING), ("cost", QTY),
         ("mo_number", STRING), ("ns_number", STRING)),
+    "orders": _schema(
+        ("o_orderkey", BIGINT), ("o_custkey", BIGINT), ("o_orderdate", TS_NTZ)),
+    "lineitem": _schema(
+        ("l_orderkey", BIGINT), ("l_partkey", BIGINT), ("l_suppkey", BIGINT), ("l_linenumber", INT),
+        ("l_quantity", DOUBLE), ("l_extendedprice", DOUBLE), ("l_discount", DOUBLE)),
+    "customer": _schema(("c_custkey", BIGINT), ("c_name", STRING), ("c_nationkey", INT)),
+    "supplier": _schema(("s_suppkey", BIGINT), ("s_name", STRING), ("s_nationkey", INT)),
+    "part": _schema(("p_partkey", BIGINT), ("p_name", STRING), ("p_brand", STRING)),
+    "nation": _schema(("n_nationkey", INT), ("n_name", STRING), ("n_regionkey", INT)),
+    "region": _schema(("r_regionkey", INT), ("r_name", STRING)),
 }
 
 # Tables whose size does not grow with the business volume (chart of accounts, staff,

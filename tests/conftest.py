@@ -16,7 +16,8 @@ from pyspark.sql import SparkSession
 
 TABLES = ("ledger_accounts", "staff", "suppliers", "supplier_terms", "gl_entries",
           "receipt_lines", "shipment_lines", "cost_ledger", "item_classes", "device_leases", "departments",
-          "instalments", "stock_txns")
+          "instalments", "stock_txns", "orders", "lineitem", "customer", "supplier", "part",
+          "nation", "region")
 
 
 def data_root() -> Path:

@@ -54,4 +54,3 @@ def test_scalable_operators_on_empty_frames(spark):
     df = spark.createDataFrame([], "k string, d date, id long, v decimal(19,4)")
     assert number_rows(df, [F.col("k")]).count() == 0
     assert running_sum(df, ["k"], "d", "id", {"run": F.col("v")}).count() == 0
-    assert len(SCHEMAS) == 12

@@ -16,7 +16,8 @@ from tests.conftest import assert_same_rows, data_root, duck_for
 SQL_DIR = Path(__file__).resolve().parents[1] / "finspark" / "plans" / "sql"
 MODULES = ["finspark.plans.accounts", "finspark.plans.accruals", "finspark.plans.browse",
            "finspark.plans.expenses", "finspark.plans.ledger", "finspark.plans.leases",
-           "finspark.plans.month_end",
+           "finspark.plans.month_end", "finspark.plans.margins", "finspark.plans.orders",
+           "finspark.plans.lease_analysis", "finspark.plans.journal", "finspark.plans.vendors",
            "finspark.plans.payables", "finspark.plans.sales", "finspark.streaming.vouchers"]
 
 
