@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _ROW_BITS = 33
+#: Rows up to which a page is taken from the top rows of every task.
+TOP_ROWS = 100_000
 
 
 def sort_key(col: str | Column, descending: bool = False, collation: str | None = None,
@@ -108,14 +110,19 @@ def nested_groups(rows: DataFrame, levels: Sequence[str], measures: Mapping[str,
 
 def page(df: DataFrame, order: Sequence[Column | str], offset: int, size: int,
          out: str | None = "position") -> DataFrame:
-    """Rows ``offset+1 .. offset+size`` of the order (top-k when ``offset`` is 0)."""
-    top = df.orderBy(*order).offset(offset).limit(size) if offset else \
-        df.orderBy(*order).limit(size)
+    """Rows ``offset+1 .. offset+size`` of the order.
+
+    Early pages are a top-k of every task and a small merge.  A page beyond ``TOP_ROWS`` is found
+    by counting sorted slices (:func:`number_rows`), so no task gathers the rows before it.
+    """
+    if offset + size > TOP_ROWS:
+        found = number_rows(df, order, "_position", "long").where(F.col("_position").between(offset + 1, offset + size)).orderBy("_position")
+        return found.drop("_position") if out is None else found.withColumnRenamed("_position", out)
+    top = df.orderBy(*order).offset(offset).limit(size)
     if out is None:
         return top
     # At most ``size`` rows remain, so numbering them in one task is bounded.
-    return top.withColumn(out, (F.row_number().over(Window.orderBy(*order))
-                                + F.lit(offset)).cast("int"))
+    return top.withColumn(out, (F.row_number().over(Window.orderBy(*order)) + F.lit(offset)).cast("long"))
 
 
 def find_first(df: DataFrame, predicate: Column | None, order: Sequence[Column | str]

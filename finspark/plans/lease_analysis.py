@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from finspark.config import PAID_STATE, UNSET_EPOCH_MS
 from finspark.functions.dates import epoch_ms_to_date, epoch_ms_to_zone_date
 from finspark.functions.money import zero_money
-from finspark.operators.aggregates import INSTALMENT_MEASURES, device_cost, instalment_long, money_sum
+from finspark.operators.aggregates import device_cost, money_sum
 from finspark.operators.custom import WeightedQuantiles, measure_groups
-from finspark.plans.leases import active_devices, kept_instalments
+from finspark.plans.leases import active_devices, instalment_lists
 from finspark.schemas import MONEY
 from finspark.sources.sinks import mart_path
 from finspark.sources.tables import SourceTables
@@ -104,13 +104,6 @@ def run_cash_cutoff(spark: SparkSession, source_dir: str) -> DataFrame:
     return cash_cutoff(SourceTables(spark, source_dir).instalments, "Asia/Shanghai", "America/New_York")
 
 
-def instalment_lists(instalments: DataFrame) -> DataFrame:
-    """Each contract's instalment history as one list in order of period."""
-    entry = F.struct("period", *INSTALMENT_MEASURES)
-    return (instalment_long(kept_instalments(instalments), ["contract_id"]).groupBy("contract_id")
-            .agg(F.sort_array(F.collect_list(entry)).alias("instalments")))
-
-
 def lease_documents(leases: DataFrame, instalments: DataFrame, path: str) -> DataFrame:
     """Write one JSON document per lease contract, with its devices and its instalments, and
     return the documents as written.  Missing values stay null, and lists may be empty."""

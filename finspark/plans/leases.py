@@ -9,7 +9,6 @@ before the join multiplies them by its devices.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +42,13 @@ def kept_instalments(instalments: DataFrame) -> DataFrame:
                               & F.col("paid_ms").isNotNull() & (F.col("paid_ms") != 0))
 
 
+def instalment_lists(instalments: DataFrame) -> DataFrame:
+    """Each contract's instalment history as one list in order of period."""
+    entry = F.struct("period", *INSTALMENT_MEASURES)
+    return (instalment_long(kept_instalments(instalments), ["contract_id"]).groupBy("contract_id")
+            .agg(F.sort_array(F.collect_list(entry)).alias("instalments")))
+
+
 def local_dates(leases: DataFrame) -> DataFrame:
     return leases.select("contract_id", "serial",
                          epoch_ms_to_date("signed_ms").alias("signed_date"),
@@ -142,7 +148,8 @@ def build_lease_cost_mart(leases: DataFrame, instalments: DataFrame, stock_txns:
                           life_months: int = DEVICE_LIFE_MONTHS,
                           factor: str = REDUCED_COST_FACTOR) -> DataFrame:
     """Lease cost mart: contract fields, this year's invoicing, device and yearly cost,
-    and the 36 x 4 instalment columns of the contract-only schedule (overwrite).
+    the 36 x 4 instalment columns of the contract-only schedule, and the same schedule as one
+    list of entries, which searches read (overwrite).
 
     Instalments are aggregated per contract (activity) and per contract and period
     (schedule, widened per contract) before devices are joined, so each contract's
@@ -156,8 +163,8 @@ def build_lease_cost_mart(leases: DataFrame, instalments: DataFrame, stock_txns:
         "start_ms", epoch_ms_to_date("signed_ms").alias("signed_date"),
         epoch_ms_to_date("start_ms").alias("start_date"))
     rows = _with_cost(devices.join(activity, "contract_id"), stock_txns, life_months, factor)
-    rows = rows.join(wide, "contract_id", "left")
-    extra = [c for c in wide.columns if c != "contract_id"]
+    rows = rows.join(wide.join(instalment_lists(instalments), "contract_id", "left"), "contract_id", "left")
+    extra = ["instalments", *[c for c in wide.columns if c != "contract_id"]]
     written = overwrite_mart(rows.select(*MART_BASE, *SEARCH_COLUMNS, *extra), path)
     return written.select(*MART_BASE)
 
@@ -189,19 +196,15 @@ def lease_search(leases: DataFrame, start: dt.date = dt.date(2019, 1, 1),
     return ranked.select("position", "contract_id", "serial", "start_date", "customer")
 
 
-def search_lease_mart(mart: DataFrame, start: dt.date | None = None, end: dt.date | None = None,
-                      keyword: str | None = None, company: str | None = None,
-                      paid_text: str | None = None, invoiced_text: str | None = None,
-                      signed_text: str | None = None, model: str | None = None,
-                      periods: int = LEASE_PERIODS,
-                      keyword_columns: tuple[str, ...] = ("contract_no", "customer", "agent", "serial")
-                      ) -> DataFrame:
-    """Devices of the lease cost mart for which every filter given holds.
+def lease_condition(start: dt.date | None = None, end: dt.date | None = None, keyword: str | None = None,
+                    company: str | None = None, paid_text: str | None = None, invoiced_text: str | None = None,
+                    signed_text: str | None = None, model: str | None = None,
+                    keyword_columns: tuple[str, ...] = ("contract_no", "customer", "agent", "serial")) -> Column:
+    """Whether a device of the lease cost mart meets every filter given.
 
     Start date in ``[start, end]`` (both included), keyword in one of ``keyword_columns``,
     agent equal to ``company``, ``model`` equal, and the signing date, any pay date or any
-    invoice date (``yyyy-MM-dd``) containing a text.  Rows are in no particular order;
-    :func:`newest_first` numbers them.
+    invoice date (``yyyy-MM-dd``) containing a text.
     """
     cond = F.lit(True)
     if start is not None:
@@ -213,23 +216,31 @@ def search_lease_mart(mart: DataFrame, start: dt.date | None = None, end: dt.dat
     for column, value in (("agent", company), ("model", model)):
         if value is not None:
             cond = cond & F.coalesce(F.col(column) == F.lit(value), F.lit(False))
-    numbered = range(1, periods + 1)
-    for columns, text in ((["signed_date"], signed_text),
-                          ([f"paid_date_{p:02d}" for p in numbered], paid_text),
-                          ([f"invoice_date_{p:02d}" for p in numbered], invoiced_text)):
+    if signed_text:
+        cond = cond & any_date_contains(["signed_date"], signed_text)
+    for date, text in (("paid_date", paid_text), ("invoice_date", invoiced_text)):
         if text:
-            cond = cond & any_date_contains(columns, text)
-    return mart.filter(cond)
+            found = F.exists("instalments", lambda x: F.coalesce(x[date].cast("string").contains(text), F.lit(False)))
+            cond = cond & F.coalesce(found, F.lit(False))
+    return cond
+
+
+def search_lease_mart(mart: DataFrame, **filters) -> DataFrame:
+    """Devices of the lease cost mart for which every filter of :func:`lease_condition` holds,
+    in no particular order."""
+    return mart.filter(lease_condition(**filters))
 
 
-def newest_first(searches: dict[int, DataFrame]) -> DataFrame:
-    """Results of several searches under their number; ``position`` counts each search's
-    devices from the newest start."""
-    found = reduce(DataFrame.unionByName, [df.withColumn("search", F.lit(n)) for n, df in searches.items()])
+def search_newest_first(mart: DataFrame, searches: dict[int, Column], columns: list[str]) -> DataFrame:
+    """Results of several searches under their number, in one pass over the mart; ``position``
+    counts each search's devices from the newest start."""
+    met = F.array_compact(F.array(*[F.when(condition, F.lit(n)) for n, condition in searches.items()]))
+    found = mart.select(F.explode(met).alias("search"), "start_ms", *columns)
     ranked = number_rows(found, [F.col("search"), F.col("start_ms").desc(), F.col("contract_id"), F.col("serial")])
     # One row per search.
     first = F.broadcast(ranked.groupBy("search").agg(F.min("position").alias("_first")))
-    return ranked.join(first, "search").withColumn("position", F.col("position") - F.col("_first") + 1)
+    return (ranked.join(first, "search").withColumn("position", F.col("position") - F.col("_first") + 1)
+            .select("search", "position", *columns))
 
 
 def run_lease_mart_search(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -246,9 +257,8 @@ def run_lease_mart_search(spark: SparkSession, source_dir: str) -> DataFrame:
                3: {"model": model, "invoiced_text": "2019-0"},
                4: {"keyword": "07", "keyword_columns": ("serial", "contract_no")},
                5: {}}
-    found = {n: search_lease_mart(spark.read.parquet(path), dt.date(2018, 1, 1), dt.date(2019, 12, 31), **f)
-             .select(*columns, "start_ms") for n, f in filters.items()}
-    return newest_first(found).select("search", "position", *columns)
+    conditions = {n: lease_condition(dt.date(2018, 1, 1), dt.date(2019, 12, 31), **f) for n, f in filters.items()}
+    return search_newest_first(spark.read.parquet(path), conditions, columns)
 
 
 def rent_arrears(leases: DataFrame, instalments: DataFrame,

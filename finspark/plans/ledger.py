@@ -226,7 +226,7 @@ def run_page_of_postings(spark: SparkSession, source_dir: str, vendor: str = "00
     lines = distinct_lines(gl.filter(F.col("vendor_code") == vendor)
                            .select("voucher_id", "bill_date", "debit", "credit"))
     out = page(lines, [F.col("bill_date").desc(), F.col("voucher_id").desc()], offset, size)
-    return out.select("position", "voucher_id", "bill_date", "debit", "credit")
+    return out.select(F.col("position").cast("int").alias("position"), "voucher_id", "bill_date", "debit", "credit")
 
 
 def run_facet_values(spark: SparkSession, source_dir: str, year: int = 2019) -> DataFrame:

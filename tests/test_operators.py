@@ -77,3 +77,12 @@ def test_rollup_totals_above_groups_null_last(spark):
     assert got == [("grand_total", None, None, 10), ("region_total", "国内", None, 9),
                    ("class", "国内", "A", 7), ("class", "国内", None, 2),
                    ("region_total", "国外", None, 1), ("class", "国外", "B", 1)]
+
+
+def test_late_pages_match_early_ones(spark, monkeypatch):
+    df = spark.range(1000).repartition(7).withColumn("v", F.col("id") * 7 % 1000)
+    order = [F.col("v").desc()]
+    early = [tuple(r) for r in page(df, order, 640, 30).collect()]
+    monkeypatch.setattr("finspark.operators.ordering.TOP_ROWS", 100)
+    assert [tuple(r) for r in page(df, order, 640, 30).collect()] == early
+    assert [r.v for r in page(df, order, 990, 30, None).collect()] == list(range(9, -1, -1))
