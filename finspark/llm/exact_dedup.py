@@ -6,6 +6,8 @@ split again by the next digit.  Digits grow geometrically, so a text of n bytes
 O(log n) passes, and a pass only moves the texts that still share everything read so far.
 Equality is decided by the bytes themselves, never by a digest.
 
+A group found in one pass has a number of its own, by which the next pass splits it further.
+
 Each pass counts groups with a partial aggregation, so copies collapse before the shuffle
 however many there are, and hands the result back with an equi-join whose document side
 adaptive execution can split when one group is hot.
@@ -24,6 +26,12 @@ FIRST_DIGIT_BYTES = 64
 DIGIT_GROWTH = 64
 
 
+def numbered(groups: DataFrame) -> DataFrame:
+    """Groups of two or more rows, written once with a number each (``group``), so that no rerun
+    task sees other numbers."""
+    return materialise(groups.where("n > 1").withColumn("group", F.monotonically_increasing_id()), "groups")
+
+
 def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The group of equal texts that every row belongs to.
 
@@ -40,9 +48,7 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     rows = (docs.select(F.col(id_col).alias("id"), body.alias("body"))
             .withColumn("size", F.octet_length("body"))
             .withColumn("digit", F.substring("body", 1, FIRST_DIGIT_BYTES)))
-    groups = (rows.groupBy("size", "digit")
-              .agg(F.count("*").alias("n"), F.max("id").alias("top"))
-              .where("n > 1"))
+    groups = numbered(rows.groupBy("size", "digit").agg(F.count("*").alias("n"), F.max("id").alias("top")))
     start, width = FIRST_DIGIT_BYTES, FIRST_DIGIT_BYTES
     split = (rows.withColumn("sha", F.sha2("body", 256))
              .join(groups, ["size", "digit"], "left"))
@@ -51,25 +57,19 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         done = F.col("n").isNull() | (F.col("size") <= start)
         table = materialise(split.select(
             "id", "sha", "size", F.coalesce("n", F.lit(1)).alias("n"),
-            F.when(F.col("n").isNull(), F.col("id")).otherwise(F.col("top")).alias("top"),
+            F.when(F.col("n").isNull(), F.col("id")).otherwise(F.col("top")).alias("top"), "group",
             done.alias("done"),
             F.when(~done, F.expr(f"substring(body, {width + 1})")).alias("body")), "radix")
         settled.append(table.where("done"))
-        rows = table.where("not done").drop("done", "n")
+        rows = table.where("not done").drop("done", "n", "top")
         if rows.isEmpty():
             break
         width *= DIGIT_GROWTH
         start += width
-        rows = (rows.withColumnRenamed("top", "parent")
-                .withColumn("digit", F.substring("body", 1, width)))
-        groups = (rows.groupBy("parent", "size", "digit")
-                  .agg(F.count("*").alias("n"), F.max("id").alias("top"))
-                  .where("n > 1")
-                  .select(F.col("parent").alias("g_parent"), F.col("size").alias("g_size"),
-                          F.col("digit").alias("g_digit"), "n", "top"))
-        split = rows.join(groups, F.col("parent").eqNullSafe(F.col("g_parent"))
-                          & (F.col("size") == F.col("g_size"))
-                          & (F.col("digit") == F.col("g_digit")), "left")
+        rows = rows.withColumnRenamed("group", "parent").withColumn("digit", F.substring("body", 1, width))
+        keys = ["parent", "size", "digit"]
+        groups = numbered(rows.groupBy(*keys).agg(F.count("*").alias("n"), F.max("id").alias("top")))
+        split = rows.join(groups, keys, "left")
     return reduce(DataFrame.unionByName, settled).select(
         F.col("id").alias(id_col), F.col("top").alias("keep_id"),
         F.col("n").alias("group_size"), F.col("id").eqNullSafe(F.col("top")).alias("kept"),

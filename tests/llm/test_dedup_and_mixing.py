@@ -34,6 +34,13 @@ def test_exact_groups_match_brute_force(spark):
     assert exact_groups(documents(spark, [])).count() == 0
 
 
+def test_groups_that_share_an_id_stay_apart(spark):
+    first, second = "a" * 70, "b" * 70
+    for ids in ([5, 9, 5, 9], [None] * 4):
+        rows = [(i, start + "same end", "en", "a") for i, start in zip(ids, (first, first, second, second))]
+        assert [r.group_size for r in exact_groups(documents(spark, rows)).collect()] == [2] * 4
+
+
 def changed(text: str, every: int) -> str:
     return " ".join("new" if i % every == every // 2 else w for i, w in enumerate(text.split()))
 
