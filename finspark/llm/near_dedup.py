@@ -146,6 +146,8 @@ def word_weights(docs: DataFrame) -> np.ndarray:
 def text_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Slices of bounded size with their normalised texts."""
     for batch in batches:
+        # A worker serves one stage after the other: hand back what Arrow still holds of the last batch.
+        pa.default_memory_pool().release_unused()
         start, size, texts = 0, 0, []
         for i, text in enumerate(batch["text"].to_pylist()):
             texts.append(normal_words(text))
