@@ -26,10 +26,11 @@ FIRST_DIGIT_BYTES = 64
 DIGIT_GROWTH = 64
 
 
-def numbered(groups: DataFrame) -> DataFrame:
-    """Groups of two or more rows, written once with a number each (``group``), so that no rerun
-    task sees other numbers."""
-    return materialise(groups.where("n > 1").withColumn("group", F.monotonically_increasing_id()), "groups")
+def groups_of(rows: DataFrame, *keys: str) -> DataFrame:
+    """Groups of two or more rows: their size ``n``, largest id ``top``, and a number of their own
+    (``group``, the first row's number)."""
+    return (rows.withColumn("row", F.monotonically_increasing_id()).groupBy(*keys)
+            .agg(F.count("*").alias("n"), F.max("id").alias("top"), F.min("row").alias("group")).where("n > 1"))
 
 
 def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -48,7 +49,7 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     rows = (docs.select(F.col(id_col).alias("id"), body.alias("body"))
             .withColumn("size", F.octet_length("body"))
             .withColumn("digit", F.substring("body", 1, FIRST_DIGIT_BYTES)))
-    groups = numbered(rows.groupBy("size", "digit").agg(F.count("*").alias("n"), F.max("id").alias("top")))
+    groups = groups_of(rows, "size", "digit")
     start, width = FIRST_DIGIT_BYTES, FIRST_DIGIT_BYTES
     split = (rows.withColumn("sha", F.sha2("body", 256))
              .join(groups, ["size", "digit"], "left"))
@@ -68,7 +69,7 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         start += width
         rows = rows.withColumnRenamed("group", "parent").withColumn("digit", F.substring("body", 1, width))
         keys = ["parent", "size", "digit"]
-        groups = numbered(rows.groupBy(*keys).agg(F.count("*").alias("n"), F.max("id").alias("top")))
+        groups = groups_of(rows, *keys)
         split = rows.join(groups, keys, "left")
     return reduce(DataFrame.unionByName, settled).select(
         F.col("id").alias(id_col), F.col("top").alias("keep_id"),
