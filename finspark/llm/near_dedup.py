@@ -13,6 +13,12 @@ bands with most others, so in a family of edited copies they are the least edite
 which the others are most alike.  Links are closed to classes by alternating star
 contractions.  The other members of a band then get new hubs, twice as many each time, until
 all that remain are of one class: every two candidates are compared or already in one class.
+
+Before two texts' full sets are fetched, their draws are compared by a *sketch* of two bits a
+draw.  Texts at the threshold differ in about 10 of 64 draws' bits, and fewer than one such
+pair in a thousand in more than 20; most texts that merely share a passage differ in more.
+A text's likeliest partner is verified first, and the others only where they would still join
+two classes.
 """
 
 from __future__ import annotations
@@ -32,6 +38,8 @@ SHINGLE = 5
 BANDS, ROWS = 16, 4
 #: Members of a band bucket that the others are compared with in the first round.
 HUBS = 4
+#: Draws in which the sketches of two similar texts differ at most.
+SKETCH_DIFFERS = 20
 #: Hashed slots of the word frequency table.
 WORD_SLOTS = 1 << 20
 BATCH_BYTES = 2 << 20
@@ -158,7 +166,8 @@ def text_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordB
 
 
 def signatures(docs: DataFrame, weights) -> DataFrame:
-    """Per text: ``id``, ``copy`` (digest of its words) and ``bands`` (one key per band)."""
+    """Per text: ``id``, ``copy`` (digest of its words), ``bands`` (one key per band) and the
+    sketch ``low``, ``high`` (two bits of every draw)."""
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_batches(batches):
             drawn = draws(*weighted_shingles(texts, weights.value)).astype(np.uint64)
@@ -168,13 +177,16 @@ def signatures(docs: DataFrame, weights) -> DataFrame:
                 for row in range(ROWS):
                     key = mixed(key + drawn[:, band * ROWS + row])
                 keys[:, band] = key
+            sketch = [np.packbits((mixed(drawn) >> np.uint64(bit) & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64).ravel()
+                      for bit in (40, 41)]
             copies = [hashlib.blake2b(t, digest_size=16).digest() for t in texts]
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], pa.array(copies), pa.ListArray.from_arrays(
-                    pa.array(np.arange(0, len(texts) * BANDS + 1, BANDS, np.int32)), pa.array(keys.ravel().view(np.int64)))],
-                ["id", "copy", "bands"])
+                    pa.array(np.arange(0, len(texts) * BANDS + 1, BANDS, np.int32)), pa.array(keys.ravel().view(np.int64))),
+                 *map(pa.array, sketch)],
+                ["id", "copy", "bands", "low", "high"])
 
-    return docs.select("id", "text").mapInArrow(work, "id long, copy binary, bands array<long>")
+    return docs.select("id", "text").mapInArrow(work, "id long, copy binary, bands array<long>, low long, high long")
 
 
 def shingle_sets(docs: DataFrame, weights) -> DataFrame:
@@ -236,6 +248,19 @@ def components(links: DataFrame) -> DataFrame:
         state = now
 
 
+def joined(roots: DataFrame, pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The classes (``node``, ``root``) after linking those pairs that are similar."""
+    links = materialise(verified(pairs, sets, threshold), "links")
+    return roots if links.isEmpty() else components(links.unionByName(roots.withColumnRenamed("root", "hub")))
+
+
+def between_classes(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """The pairs (``node``, ``hub``) that are not in one class yet."""
+    other = roots.select(F.col("node").alias("hub"), F.col("root").alias("hub_root"))
+    return (pairs.join(roots, "node", "left").join(other, "hub", "left")
+            .where(F.coalesce("root", "node") != F.coalesce("hub_root", "hub")).select("node", "hub"))
+
+
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, *, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """Classes of near-duplicate texts: one row (id, ``class_id``, ``kept``) per input row.
@@ -249,8 +274,9 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, *, id_col: str = "d
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     weights = docs.sparkSession.sparkContext.broadcast(word_weights(rows))
     signed = materialise(signatures(rows, weights), "signatures")
-    nodes = materialise(signed.groupBy("copy").agg(F.min("id").alias("node"), F.min_by("bands", "id").alias("bands")), "nodes")
-    members = nodes.where("node is not null").select("node", F.explode("bands").alias("key"))
+    nodes = materialise(signed.groupBy("copy").agg(F.min("id").alias("node"), F.min_by(F.struct("bands", "low", "high"), "id").alias("drawn"))
+                        .select("copy", "node", "drawn.*"), "nodes")
+    members = nodes.where("node is not null").select("node", "low", "high", F.explode("bands").alias("key"))
     shared = members.groupBy("key").count().where("count > 1").select("key")
     members = materialise(members.join(shared, "key"), "members")
     wanted = members.select(F.col("node").alias("id")).distinct()
@@ -263,20 +289,21 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, *, id_col: str = "d
         reach = members.join(sizes, "key").groupBy("node").agg(F.sum("count").alias("reach"))
         place = F.row_number().over(W.partitionBy("key").orderBy(F.desc("reach"), "node"))
         hubs = materialise(members.join(reach, "node").withColumn("place", place).where(F.col("place") <= wanted_hubs)
-                           .select("key", F.col("node").alias("hub"), F.col("class").alias("hub_class")), "hubs")
-        pairs = (members.join(hubs, "key").where("class != hub_class")
-                 .select(F.greatest("node", "hub").alias("node"), F.least("node", "hub").alias("hub")).distinct())
-        links = materialise(verified(pairs, sets, threshold), "links")
-        if not links.isEmpty():
-            roots = components(links.unionByName(roots.withColumnRenamed("root", "hub")))
+                           .select("key", F.struct("node", "class", "low", "high").alias("h")), "hubs")
+        differs = F.bit_count(F.col("low").bitwiseXOR(F.col("h.low")).bitwiseOR(F.col("high").bitwiseXOR(F.col("h.high"))))
+        pairs = materialise(members.join(hubs, "key").where(F.col("class") != F.col("h.class"))
+                            .withColumn("differs", differs).where(F.col("differs") <= SKETCH_DIFFERS)
+                            .select(F.greatest("node", "h.node").alias("node"), F.least("node", "h.node").alias("hub"), "differs")
+                            .distinct(), "pairs")
+        likeliest = pairs.groupBy("node").agg(F.min_by("hub", F.struct("differs", "hub")).alias("hub"))
+        roots = joined(roots, likeliest, sets, threshold)
+        roots = joined(roots, between_classes(pairs, roots), sets, threshold)
         # Hubs have met all others of their bucket.  The rest, linked or not, go on as long as
         # their bucket holds more than one class.
-        left = (members.select("key", "node")
-                .join(hubs.select("key", F.col("hub").alias("node")), ["key", "node"], "left_anti")
-                .join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("class")))
-        bucket = W.partitionBy("key")
-        members = materialise(left.withColumn("low", F.min("class").over(bucket)).withColumn("high", F.max("class").over(bucket))
-                              .where("low < high").select("key", "node", "class"), "members")
+        left = (members.drop("class").join(hubs.select("key", F.col("h.node").alias("node")), ["key", "node"], "left_anti")
+                .join(roots, "node", "left").withColumn("class", F.coalesce("root", "node")).drop("root"))
+        mixed_keys = left.groupBy("key").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least < most")
+        members = materialise(left.join(mixed_keys.select("key"), "key"), "members")
         wanted_hubs *= 2
     classes = nodes.join(roots, "node", "left").select("copy", F.coalesce("root", "node").alias("class_id"))
     return (signed.select("id", "copy").join(classes, "copy")
