@@ -1,20 +1,23 @@
 """Mixing sources to target weights with proportionate-fair (Pfair) scheduling.
 
-Every source's documents are dealt into equal blocks, and each block gets a window: with a
-target weight w, block b (from 0) is released at slot floor(b / w) and due by slot
-ceil((b + 1) / w).  At each slot the released block with the earliest deadline goes next.
-While every source still has documents, any prefix of the mix then holds each source within
-one block of its target share.
-
-Weights are rounded to whole slots of a repeating *frame*, so the schedule is worked out
-once for a frame (at most ``frame_slots`` plus one slot per source) and every block finds its
-slot by arithmetic: nothing is scheduled document by document, and no global sort is needed
-to know a document's position.
+Every source's documents are dealt into equal blocks, and each block into two turns.  A turn gets
+a window: with a target weight w, turn t (from 0) is released at slot floor(t / w) and due by slot
+ceil((t + 1) / w).  The released turn with the earliest deadline goes next.
+
+So that no task has to go through all slots, the sources are the leaves of a binary tree of about
+equal halves.  At every node two sides share the slots by their exact weights.  With two sides the
+schedule has a closed form: turn t of the lighter side takes the slot in which its share reaches
+t + 1/2, and the heavier side takes the rest.  A turn finds its slot by arithmetic along the path
+from its source to the root.  Rounding at a node halves on the way down, so while every source
+still has documents, any prefix of the mix holds each source within one block of its target.
+
+Weights are whole numbers of 2**-40 of the total, and the arithmetic on them is exact: the
+deviation does not grow with the corpus.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -23,93 +26,93 @@ from finspark.llm.common import read_source
 #: Hash ranges that the documents of one source are numbered in, so that a source holding
 #: most of the corpus is numbered by many tasks.
 NUMBERING_RANGES = 4096
+#: The total weight is about 2**WEIGHT_BITS units.
+WEIGHT_BITS = 40
+#: Turns that a block is dealt in.
+TURNS = 2
 
 
-def target_units(counts: DataFrame, weights: dict[str, float] | None, exponent: float,
-                 frame_slots: int) -> DataFrame:
-    """Whole slots per frame of each source (at least one), from explicit relative weights
+def target_units(counts: DataFrame, weights: dict[str, float] | None, exponent: float) -> DataFrame:
+    """Units of weight of each source (``key``), at least one, from explicit relative weights
     (unlisted sources: 1.0) or from document counts raised to ``exponent``."""
     if weights is None:
         weight = F.pow(F.sum("n"), F.lit(float(exponent)))
     else:
-        listed = F.coalesce(*[F.when(F.col("source") == k, F.lit(float(v)))
-                              for k, v in weights.items()], F.lit(1.0))
-        weight = F.first(listed)
-    total = F.sum("weight").over(W.partitionBy())
-    return (counts.groupBy("source").agg(weight.alias("weight"))
-            .select("source", F.greatest(F.lit(1), F.round(F.col("weight") / total * frame_slots))
-                    .cast("long").alias("units")))
-
-
-def frame_schedule(units: DataFrame) -> DataFrame:
-    """Earliest-deadline-first schedule of one frame: a row per slot with its source, the
-    source's ``turn`` within the frame, its ``units`` and the frame's length."""
-    total = F.aggregate("sources", F.lit(0).cast("long"), lambda t, s: t + s["units"])
-
-    def due(state: Column, slot: Column) -> Column:
-        windows = F.transform("sources", lambda s, i: F.struct(
-            F.ceil((F.element_at(state["served"], i + 1) + 1) * F.col("length") / s["units"]).alias("deadline"),
-            i.alias("i"),
-            F.floor(F.element_at(state["served"], i + 1) * F.col("length") / s["units"]).alias("release")))
-        return F.array_min(F.filter(windows, lambda w: w["release"] < slot))["i"]
-
-    def serve(state: Column, slot: Column) -> Column:
-        return F.transform(F.array(due(state, slot)), lambda pick: F.struct(
-            F.transform(state["served"], lambda n, i: n + F.when(i == pick, 1).otherwise(0)).alias("served"),
-            F.concat(state["picks"], F.array(pick)).alias("picks")))[0]
-
-    start = F.struct(F.transform("sources", lambda s: F.lit(0)).alias("served"),
-                     F.array().cast("array<int>").alias("picks"))
-    picks = F.aggregate(F.sequence(F.lit(1).cast("long"), F.col("length")), start, serve)["picks"]
-    slots = (units.agg(F.sort_array(F.collect_list(F.struct("source", "units"))).alias("sources"))
-             .where(F.size("sources") > 0)
-             .withColumn("length", total)
-             .select("sources", "length", F.posexplode(picks).alias("slot", "i")))
-    turn = F.row_number().over(W.partitionBy("i").orderBy("slot")) - 1
-    return slots.select(F.element_at("sources", F.col("i") + 1).alias("s"), "length", "slot",
-                        turn.alias("turn")).select("s.*", "length", "slot", "turn")
+        weight = F.first(F.coalesce(*[F.when(F.col("key.source") == k, F.lit(float(v)))
+                                      for k, v in weights.items()], F.lit(1.0)))
+    weighed = counts.groupBy("key").agg(weight.alias("weight"))
+    share = F.col("weight") / weighed.agg(F.sum("weight")).scalar()
+    return weighed.select("key", F.greatest(F.lit(1), F.round(share * 2 ** WEIGHT_BITS)).cast("long").alias("units"))
+
+
+def tree_paths(units: DataFrame) -> DataFrame:
+    """Each source's way to the root: ``key``, ``units``, ``total`` and ``path``, the nodes where
+    its branch meets another, each with the weight of its own branch (``own``), that of both
+    (``both``) and whether its own is the lighter one.
+
+    Sources lie side by side on a line, each as long as its weight and near others of like
+    weight.  Halving the line until each source's midpoint is alone gives the tree.
+    """
+    # Sources of like weight share a class; classes and ranges are few, however many sources there are.
+    placed = units.withColumn("class", F.length(F.bin("units"))).withColumn("range", F.pmod(F.xxhash64("key"), F.lit(NUMBERING_RANGES)))
+    spans = placed.groupBy("class", "range").agg(F.sum("units").alias("span"))
+    line = W.orderBy("class", "range")
+    spans = spans.select("class", "range", (F.sum("span").over(line) - F.col("span")).alias("start"),
+                         F.sum("span").over(W.partitionBy()).alias("total"))
+    before = F.sum("units").over(W.partitionBy("class", "range").orderBy("key")) - F.col("units")
+    placed = (placed.withColumn("before", before).join(spans, ["class", "range"])
+              .withColumn("middle", 2 * (F.col("start") + F.col("before")) + F.col("units")))
+    steps = (placed.select("key", "units", "middle", F.explode(F.sequence(F.col("class") - 1, F.lit(WEIGHT_BITS + 1))).alias("level"))
+             .withColumn("cell", F.expr("shiftright(middle, level + 1)"))
+             .withColumn("right", F.expr("shiftright(middle, level) & 1")))
+    side = [F.sum(F.when(F.col("right") == i, F.col("units"))).alias(f"side{i}") for i in (0, 1)]
+    nodes = steps.groupBy("level", "cell").agg(*side).where("side0 is not null and side1 is not null")
+    own, other = [F.when(F.col("right") == i, F.col("side1")).otherwise(F.col("side0")) for i in (1, 0)]
+    step = F.struct("level", own.alias("own"), (F.col("side0") + F.col("side1")).alias("both"),
+                    ((own < other) | ((own == other) & (F.col("right") == 0))).alias("lighter"))
+    # A path has at most WEIGHT_BITS + 2 nodes.
+    paths = steps.join(nodes, ["level", "cell"]).groupBy("key").agg(F.array_sort(F.collect_list(step)).alias("path"))
+    return placed.select("key", "units", "total").join(paths, "key", "left")
 
 
 def mix(docs: DataFrame, weights: dict[str, float] | None = None, *, exponent: float = 0.5,
-        block_docs: int = 16, frame_slots: int = 1000, id_col: str = "doc_id",
-        source_col: str = "source") -> DataFrame:
+        block_docs: int = 16, id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
     """Give every document its place in a mix that follows the sources' target weights.
 
-    Returns every input row once, packed in the struct ``row``, with ``source``, ``block``,
-    the block's ``release`` and ``deadline`` in slots, its ``slot`` and ``position``, a
-    unique number by which the mix is ordered.  When a source has run out, the others go on
-    in the proportions of their own weights, and its slots leave gaps in ``position``.
+    Returns every input row once, packed in the struct ``row``, with ``source``, ``block``
+    (of ``block_docs`` documents, an even number), the ``release``, ``deadline`` and ``slot`` of
+    its turn, counted in half blocks, and ``position``, a unique number by which the mix is
+    ordered.  When a source has run out, the others go on in the proportions of their own
+    weights, and its slots leave gaps in ``position``.  With many sources a turn may lie a
+    fraction of its window outside it; the mix is still within one block of its targets.
 
     ``weights`` are relative; a source that is not listed weighs 1.  Without them a source's
     weight is its number of documents to the power ``exponent``.  Documents of a source are
     taken in the pseudo-random order of their ids' hashes.  A null source is a source of its
     own; rows with equal or null ids each get a position.  An empty table gives no rows.
     """
-    # Inside a struct a null source equals another, so one exchange by ``key`` serves the
-    # numbering and both joins.
+    turn_docs = max(1, block_docs // TURNS)
+    # Inside a struct a null source equals another, so one exchange by ``key`` and ``range``
+    # serves the numbering and the join.
     keyed = docs.select(F.struct("*").alias("row"), F.struct(F.col(source_col).alias("source")).alias("key"),
                         F.xxhash64(F.col(id_col)).alias("draw"))
     keyed = keyed.withColumn("range", F.pmod("draw", F.lit(NUMBERING_RANGES)))
     counts = keyed.groupBy("key", "range").agg(F.count("*").alias("n"))
     before = F.sum("n").over(W.partitionBy("key").orderBy("range")) - F.col("n")
     within = F.row_number().over(W.partitionBy("key", "range").orderBy("draw")) - 1
-    numbered = (keyed.withColumn("within", within)
-                .join(counts.select("key", "range", before.alias("before")), ["key", "range"])
+    ranges = (counts.select("key", "range", before.alias("before"))
+              .join(tree_paths(target_units(counts, weights, exponent)), "key"))
+    numbered = (keyed.withColumn("within", within).join(ranges, ["key", "range"])
                 .withColumn("number", F.col("before") + F.col("within"))
-                .withColumn("block", F.floor(F.col("number") / block_docs)))
-    frame = frame_schedule(target_units(counts.select("key.source", "n"), weights, exponent, frame_slots))
-    shares = frame.groupBy(F.struct("source").alias("key")).agg(
-        F.first("units").alias("units"), F.first("length").alias("length"),
-        F.array_sort(F.collect_list("slot")).alias("slots"))
-    cycle = F.floor(F.col("block") / F.col("units"))
-    slot = cycle * F.col("length") + F.element_at("slots", (F.col("block") % F.col("units") + 1).cast("int"))
-    # The frame has a bounded number of slots, whatever the number of documents.
-    return (numbered.join(F.broadcast(shares), "key")
-            .select("row", "key.source", "block",
-                    F.floor(F.col("block") * F.col("length") / F.col("units")).alias("release"),
-                    F.ceil((F.col("block") + 1) * F.col("length") / F.col("units")).alias("deadline"),
-                    slot.alias("slot"),
-                    (slot * block_docs + F.col("number") % block_docs).alias("position")))
+                .withColumn("turn", F.floor(F.col("number") / turn_docs)))
+    slot = F.expr("""aggregate(coalesce(path, array()), turn, (t, node) ->
+        (cast(2 * t + 1 as decimal(19, 0)) * cast(node.both as decimal(19, 0)) - int(node.lighter)) div (2 * node.own))""")
+    scaled = "cast(turn{} as decimal(19, 0)) * cast(total as decimal(19, 0))"
+    return (numbered.withColumn("slot", slot)
+            .select("row", "key.source", F.floor(F.col("number") / block_docs).alias("block"),
+                    F.expr(f"({scaled.format('')}) div units").alias("release"),
+                    F.expr(f"({scaled.format(' + 1')} + units - 1) div units").alias("deadline"), "slot",
+                    (F.col("slot") * turn_docs + F.col("number") % turn_docs).alias("position")))
 
 
 def in_mix_order(docs: DataFrame, **options) -> DataFrame:

@@ -5,6 +5,9 @@ from __future__ import annotations
 import hashlib
 from collections import Counter, defaultdict
 
+import numpy as np
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from finspark.llm import near_dedup
@@ -84,6 +87,35 @@ def test_mix_stays_within_one_block_of_its_targets(spark):
             assert all(abs(served[s] - (slot + 1) * w / 10) < 1 for s, w in weights.items())
 
 
+def test_large_mix_follows_uneven_weights(spark):
+    # One source holds a third of the weight and 19 share the rest; 300,000 and 37,000 documents each.
+    sources = ["hot"] + [f"s{i}" for i in range(19)]
+    pick = F.when(F.col("id") < 300_000, "hot").otherwise(F.concat(F.lit("s"), (F.col("id") % 19).cast("string")))
+    docs = spark.range(1_003_000).select(F.col("id").alias("doc_id"), pick.alias("source"))
+    weights = {"hot": 9.5} | {s: 1.0 for s in sources[1:]}
+    placed = mix(docs, weights).select("source", "position").toPandas().sort_values("position")
+    assert placed["position"].is_unique and len(placed) == 1_003_000
+    last = placed.groupby("source")["position"].max().min() // 8 * 8  # before any source runs out
+    order = placed["source"].to_numpy()[:last]
+    assert placed["position"].to_numpy()[last - 1] == last - 1
+    for source in sources:
+        served = np.cumsum(order == source) - np.arange(1, last + 1) * weights[source] / 28.5
+        assert abs(served).max() < 16
+
+
+@given(st.lists(st.floats(0.001, 1000), min_size=1, max_size=30))
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+def test_every_slot_is_taken_once_whatever_the_weights(spark, drawn):
+    weights = {str(i): w for i, w in enumerate(drawn)}
+    docs = spark.range(400 * len(drawn)).select(F.col("id").alias("doc_id"), (F.col("id") % len(drawn)).cast("string").alias("source"))
+    placed = mix(docs, weights, block_docs=4).select("source", "position").toPandas().sort_values("position")
+    last = int(placed.groupby("source")["position"].max().min()) // 2 * 2
+    assert placed["position"].tolist()[:last] == list(range(last))
+    for source, weight in weights.items():
+        served = np.cumsum(placed["source"].to_numpy()[:last] == source) - np.arange(1, last + 1) * weight / sum(drawn)
+        assert abs(served).max(initial=0) < 4
+
+
 def test_mixing_keeps_every_row_and_column(spark):
     docs = documents(spark, ODD, extra=True)
     mixed = in_mix_order(docs)
