@@ -52,7 +52,8 @@ _CALLING_CODE = r"(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\
 SIGN = re.compile(r"[0-9@=:]")
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 ENTITY = re.compile("|".join([
-    r"(?P<email>[\w.+-]+@(?:[\w-]+\.)+[A-Za-z]{2,})",
+    # From the start of an unbroken run, which is so read only once, or right behind another address.
+    r"(?P<email>(?:(?<![\w.+-])[\w.+-]+|(?<=[A-Za-z])[\d_.+-][\w.+-]{0,63})@(?:[\w-]+\.)+[A-Za-z]{2,})",
     r"(?:(?i:token|password|passwd|secret|api[_-]?key)\s*[=:]\s*[\"']?)(?P<secret>[^\s\"',;]{6,})",
     r"\bAKIA(?P<access>[0-9A-Z]{16})\b",
     rf"(?<![\w.])(?P<ip>{_OCTET}(?:\.{_OCTET}){{3}})(?![\w]|\.\d)",
