@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+from finspark.llm import context_mixing as cm
 from finspark.llm import language_id, lm_scoring, nearest, toxicity
 from tests.llm.helpers import ODD, documents, prose
 
@@ -110,3 +111,13 @@ def test_language_model_beats_word_frequencies_and_counts_exactly(spark):
         assert r.n_known == sum(w in counts for w in words) and r.score < 0
     held = [r for r in scored if r.id is not None and r.id >= 100]
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
+
+
+def test_kinds_of_texts_come_from_all_texts(spark):
+    # Far more texts than give the first guess; the last word of each occurs in no other.
+    rows = [(i, f"{prose(i % 7, 12, 'abcd')} only{i}") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "id long, text string")
+    kinds = lm_scoring.find_kinds(docs)
+    slots, sizes = cm.word_slots([Counter(lm_scoring.words_of(text)) for _, text in rows])
+    whole = cm.Kinds.of_counts(cm.word_counts(slots, sizes, kinds.likeliest(slots, sizes)))
+    assert np.array_equal(kinds.log_rate, whole.log_rate)
