@@ -5,11 +5,13 @@ blended-spectrum presence kernel, normalised by the size of both sets.  The kern
 few landmark texts gives Nystroem features, on which kernel ridge regression learns one
 scorer per language.  Scoring is a chain of matrix products over batches of texts.
 
-Only fitting uses a bounded sample: at most ``per_language`` labelled texts of each language.
+Only the landmarks are chosen among a bounded number of texts; the weights are fitted to all
+labelled texts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finspark.llm.common import in_fold, read_source, spread
+from finspark.llm.common import add_parts, in_fold, read_source, spread
 from finspark.llm.text_stream import TextStream, letter_table
 
 UNDETERMINED = "und"
@@ -65,12 +67,12 @@ class LanguageModel:
 def fit(labelled: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
         lang_col: str = "lang", per_language: int = 256, landmarks: int = 256,
         ridge: float = 1e-2) -> LanguageModel | None:
-    """Learn from texts with a known language.
+    """Learn from all texts with a known language, every language counting the same.
 
-    Every language gives at most ``per_language`` texts: ids are dealt into so many hash
-    slices, and the first id of each slice is taken, which pre-aggregates whatever the size
-    of a language.  Rows without language or without a letter are left out.  None when
-    nothing is left.
+    Landmarks are chosen among at most ``per_language`` texts of each language: ids are dealt
+    into so many hash slices, and the first id of each slice is taken, which pre-aggregates
+    whatever the size of a language.  Rows without language or without a letter are left out.
+    None when nothing is left.
     """
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                            F.col(lang_col).alias("lang")).where(F.col("lang").isNotNull() & has_letter(F.col("text")))
@@ -92,21 +94,45 @@ def fit(labelled: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
     languages = sorted(sample["lang"].unique())
     seen = np.unpackbits(np.frombuffer(b"".join(sample["seen"]), np.uint8)).reshape(len(sample), SLOTS)
     x = normalised(seen.astype(np.float32))
-    known = sample["lang"].to_numpy()
     # Landmarks alternate between the languages, each giving its share.
     turn = sample.groupby("lang").cumcount().to_numpy()
     chosen = x[np.argsort(turn, kind="stable")[:landmarks]]
     values, vectors = np.linalg.eigh((chosen @ chosen.T).astype(np.float64))
     keep = values > 1e-6 * values[-1]
     project = vectors[:, keep] / np.sqrt(values[keep])
-    features = (x @ chosen.T) @ project
-    target = np.where(known[:, None] == np.array(languages, dtype=object)[None, :], 1.0, -1.0)
-    share = np.array([1 / (known == lang).sum() for lang in known])[:, None]
-    gram = features.T @ (features * share) + ridge * np.eye(features.shape[1])
-    ridge_weights = np.linalg.solve(gram, features.T @ (target * share))
+    gram, means = np.zeros((len(chosen), len(chosen))), np.zeros((len(languages), len(chosen)))
+    for i, sums in kernel_products(rows, languages, chosen):
+        mean = sums.reshape(len(chosen) + 1, -1) / sums[-1]
+        gram, means[i] = gram + mean[:-1, :-1], mean[-1, :-1]
+    # Each text's target is 1 for its own language and -1 for the others.
+    target = 2 * np.eye(len(languages)) - 1
+    ridge_weights = np.linalg.solve(project.T @ gram @ project + ridge * np.eye(project.shape[1]),
+                                    project.T @ means.T @ target)
     return LanguageModel(languages, chosen, (project @ ridge_weights).astype(np.float32))
 
 
+def kernel_products(rows: DataFrame, languages: list[str], landmarks: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """For each language, the sum over its texts of the outer product of (kernel against every
+    landmark, 1) with itself.  The last number is the number of texts."""
+    shared = rows.sparkSession.sparkContext.broadcast(landmarks)
+    place = {lang: i for i, lang in enumerate(languages)}
+
+    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for whole in batches:
+            for start in range(0, whole.num_rows, BATCH):
+                batch = whole.slice(start, BATCH)
+                kernel = normalised(presence(batch["text"].to_pylist())) @ shared.value.T
+                kernel = np.column_stack([kernel, np.ones(len(kernel))])
+                lang = np.array([place.get(name, -1) for name in batch["lang"].to_pylist()])
+                for i in np.unique(lang[lang >= 0]).tolist():
+                    sums[i] = sums.get(i, 0) + kernel[lang == i].T @ kernel[lang == i]
+        for i, total in sums.items():
+            yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([total.tobytes()])], ["part", "sums"])
+
+    return add_parts(spread(rows.select("lang", "text")).mapInArrow(add, "part int, sums binary"), np.float64)
+
+
 def has_letter(text: Column) -> Column:
     return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
 
@@ -135,16 +161,17 @@ def language(docs: DataFrame, model: LanguageModel | None, text_col: str = "text
     return F.when(has_letter(F.col(text_col)), classify(F.col(text_col))).otherwise(nothing)
 
 
-def least_score(labelled: DataFrame, model: LanguageModel, *, id_col: str = "doc_id", text_col: str = "text",
-                lang_col: str = "lang", texts: int = 2000) -> float:
+def least_score(labelled: DataFrame, model: LanguageModel, *, text_col: str = "text", lang_col: str = "lang") -> float:
     """Score below which a text is in none of the model's languages.
 
     It lies a quarter of the way from an even share, which a text like none of them gets, up
-    to what 99 % of labelled texts reach that the model was not fitted on.  A text in two of
-    the languages stays above it.  0 without such texts."""
-    sample = (labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-              .where(F.col("lang").isNotNull() & has_letter(F.col("text"))).orderBy(F.xxhash64("id"), "id").limit(texts))
-    reached = sample.select(language(sample, model)["score"].alias("score")).agg(F.percentile("score", F.lit(0.01))).first()[0]
+    to what 99 % of all these labelled texts reach; the model should not be fitted on them.  A
+    text in two of the languages stays above it.  0 without such texts."""
+    texts = labelled.where(F.col(lang_col).isNotNull() & has_letter(F.col(text_col)))
+    # Four decimals keep the table of scores short, however many texts there are.
+    counts = (texts.select(F.round(language(texts, model, text_col)["score"], 4).alias("score"))
+              .groupBy("score").agg(F.count("*").alias("texts")))
+    reached = counts.agg(F.percentile("score", F.lit(0.01), F.col("texts"))).first()[0]
     even = 1 / len(model.languages)
     return 0.0 if reached is None else even + (reached - even) / 4
 

@@ -121,3 +121,14 @@ def test_kinds_of_texts_come_from_all_texts(spark):
     slots, sizes = cm.word_slots([Counter(lm_scoring.words_of(text)) for _, text in rows])
     whole = cm.Kinds.of_counts(cm.word_counts(slots, sizes, kinds.likeliest(slots, sizes)))
     assert np.array_equal(kinds.log_rate, whole.log_rate)
+
+
+def test_language_weights_and_least_score_come_from_all_texts(spark):
+    letters = {"one": "abcdef", "two": "defghi"}
+    rows = [(i, prose(i, 12, letters[lang]), lang, None) for i, lang in enumerate(["one", "two"] * 1500)]
+    docs = documents(spark, rows)
+    model = language_id.fit(docs, per_language=8)
+    sums = dict(language_id.kernel_products(docs.select("lang", "text"), model.languages, model.landmarks))
+    assert [sums[i][-1] for i in range(2)] == [1500, 1500]
+    scores = model.scores([r[1] for r in rows]).max(1)
+    assert math.isclose(language_id.least_score(docs, model), 0.5 + (np.quantile(scores, 0.01) - 0.5) / 4, abs_tol=1e-4)
