@@ -3,8 +3,7 @@
 Both jobs read arriving ledger extract files with Structured Streaming and handle each
 micro-batch with ``foreachBatch``:
 
-1. the batch is de-duplicated with ``distinct`` (copies collapse map-side, before any
-   shuffle, however many there are);
+1. the batch is de-duplicated with ``distinct``;
 2. lines already recorded are removed with an anti-join against the month partitions
    the batch touches (a late copy has the same bill date, so the same month), so the
    lookup reads only those months' ids instead of keeping every id ever seen in a
@@ -18,6 +17,8 @@ own batch-keyed output (department totals), so restarts never lose or double a l
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,8 @@ from finspark.schemas import MONEY, SCHEMAS
 from finspark.sources.sinks import mart_path, state_path
 
 LEDGER_FILES = "gl_entries*.parquet"
+#: Lines of a month that are de-duplicated and written together.
+SLICE_LINES = 1_000_000
 
 
 def ledger_stream(spark: SparkSession, input_dir: str, file_glob: str = LEDGER_FILES,
@@ -75,6 +78,22 @@ def _run(lines: DataFrame, handler, checkpoint: str) -> None:
     q.awaitTermination()
 
 
+def distinct_in_months(rows: DataFrame, sizes: dict[dt.date | None, int]) -> DataFrame:
+    """Each line once, laid out for a table partitioned by month.
+
+    A month of ``sizes`` lines is cut into slices by voucher id, each of about ``SLICE_LINES``
+    lines.  Copies of a line share a slice, so the lines move through one shuffle for both.
+    """
+    def slices(month: dt.date | None) -> Column:
+        return F.lit(1 + sizes.get(month, 0) // SLICE_LINES)
+
+    # The calendar bounds the list of months.
+    known = [c for month in sizes if month is not None for c in (F.lit(month), slices(month))]
+    number = F.coalesce(F.create_map(*known)[F.col("month")], slices(None)) if known else slices(None)
+    return (rows.withColumn("_slice", F.pmod(F.xxhash64("voucher_id"), number))
+            .repartition("month", "_slice").distinct().drop("_slice"))
+
+
 def voucher_upsert(mart: str):
     """Batch handler: append the batch's distinct lines not yet in the mart.
 
@@ -82,10 +101,11 @@ def voucher_upsert(mart: str):
     by the anti-join.
     """
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.distinct().withColumn("month", month_start("bill_date"))
+        rows = batch.withColumn("month", month_start("bill_date"))
+        sizes = {r[0]: r[1] for r in rows.groupBy("month").count().collect()}
         new = unseen_lines(rows, read_if_present(batch.sparkSession, mart))
-        # Rebalanced by month: each batch adds few files per touched month.
-        new.hint("rebalance", "month").write.mode("append").partitionBy("month").parquet(mart)
+        # Laid out by month: each batch adds few files per touched month.
+        distinct_in_months(new, sizes).write.mode("append").partitionBy("month").parquet(mart)
     return upsert
 
 

@@ -13,6 +13,7 @@ from finspark.plans import month_end
 from finspark.plans.payables import run_payables_ledger
 from finspark.schemas import SCHEMAS
 from finspark.sources.tables import SourceTables
+from finspark.streaming import vouchers
 from tests.conftest import assert_same_rows, data_root
 
 DAY = dt.date.fromisoformat
@@ -114,3 +115,12 @@ def test_close_writes_agreeing_reports_without_deduplicating_again(spark):
     prepared = month_end.mark_distinct(spark.read.parquet(f"{path}/ledger"))
     plan = month_end.trial_balance(prepared, tables[0])._jdf.queryExecution().toString()
     assert "hashpartitioning(voucher_id" not in plan and "voucher_id" not in plan.split("== Physical Plan ==")[1]
+
+
+def test_lines_are_made_distinct_and_laid_out_in_one_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(vouchers, "SLICE_LINES", 2)
+    lines = ledger(spark, LINES * 3 + [(*LINES[0][:4], None, *LINES[0][5:])]).withColumn("month", F.trunc("bill_date", "month"))
+    sizes = {r[0]: r[1] for r in lines.groupBy("month").count().collect()}
+    found = vouchers.distinct_in_months(lines, sizes)
+    assert_same_rows(found.collect(), lines.distinct().collect())
+    assert found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange hashpartitioning") == 1
