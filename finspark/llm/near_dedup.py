@@ -7,42 +7,42 @@ weighted sampling (Ioffe, 2010) draws shingles such that two texts draw the same
 probability equal to their weighted Jaccard similarity.  Draws are banded; texts that share a
 band are candidates, and every link is verified on the full weighted sets.
 
-Copies (the same words in the same order) are one node from the start.  Candidates of a band
-are compared with a few *hubs* instead of with each other.  Hubs are the members that share
-bands with most others, so in a family of edited copies they are the least edited ones, to
-which the others are most alike.  Links are closed to classes by alternating star
-contractions.  The other members of a band then get new hubs, twice as many each time, until
-all that remain are of one class: every two candidates are compared or already in one class.
-
-Before two texts' full sets are fetched, their draws are compared by a *sketch* of two bits a
-draw.  Texts at the threshold differ in about 10 of 64 draws' bits, and fewer than one such
-pair in a thousand in more than 20; most texts that merely share a passage differ in more.
-A text's likeliest partner is verified first, and the others only where they would still join
-two classes.
+Copies (the same words in the same order) are one node from the start.  The nodes of a band's
+bucket meet in one task, which compares them and keeps only links that join two classes, so a
+family of n texts leaves n - 1 links and never a row per pair.  Bands that hold the same nodes
+are compared once.  Links are then closed to classes by alternating star contractions.
+
+A bucket too large for a task is dealt to several *shares*.  Each share is linked on its own
+first.  Then the texts outside the bucket's largest class visit the other shares, so that every
+two candidates are compared or already in one class.
+
+Before two texts' full sets are compared, their draws are, by a *sketch* of two bits a draw.
+Texts at the threshold differ in about 10 of 64 draws' bits, and fewer than one such pair in a
+thousand in more than 20; most texts that merely share a passage differ in more.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from finspark.llm.common import materialise, read_source, spread
 
 SHINGLE = 5
 BANDS, ROWS = 16, 4
-#: Members of a band bucket that the others are compared with in the first round.
-HUBS = 4
+#: Shingles that one share of a bucket holds, and the fewest that a text counts for.
+SHARE_SHINGLES, LEAST_SHINGLES = 1 << 20, 128
 #: Draws in which the sketches of two similar texts differ at most.
 SKETCH_DIFFERS = 20
 #: Hashed slots of the word frequency table.
 WORD_SLOTS = 1 << 20
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 19
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _EXPONENTIAL = -np.log((np.arange(1 << 16) + 0.5) / (1 << 16)).astype(np.float32)
@@ -157,8 +157,8 @@ def text_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordB
         # A worker serves one stage after the other: hand back what Arrow still holds of the last batch.
         pa.default_memory_pool().release_unused()
         start, size, texts = 0, 0, []
-        for i, text in enumerate(batch["text"].to_pylist()):
-            texts.append(normal_words(text))
+        for i, text in enumerate(batch["text"]):
+            texts.append(normal_words(text.as_py()))
             size += len(texts[-1])
             if size >= BATCH_BYTES or i + 1 == batch.num_rows:
                 yield batch.slice(start, len(texts)), texts
@@ -166,11 +166,12 @@ def text_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordB
 
 
 def signatures(docs: DataFrame, weights) -> DataFrame:
-    """Per text: ``id``, ``copy`` (digest of its words), ``bands`` (one key per band) and the
-    sketch ``low``, ``high`` (two bits of every draw)."""
+    """Per text: ``id``, ``copy`` (digest of its words), ``bands`` (one key per band), the sketch
+    ``low``, ``high`` (two bits of every draw) and its number of shingles, ``size``."""
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_batches(batches):
-            drawn = draws(*weighted_shingles(texts, weights.value)).astype(np.uint64)
+            codes, worth, starts = weighted_shingles(texts, weights.value)
+            drawn = draws(codes, worth, starts).astype(np.uint64)
             keys = np.empty((len(texts), BANDS), np.uint64)
             for band in range(BANDS):
                 key = np.full(len(texts), band + 1, np.uint64)
@@ -183,10 +184,10 @@ def signatures(docs: DataFrame, weights) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], pa.array(copies), pa.ListArray.from_arrays(
                     pa.array(np.arange(0, len(texts) * BANDS + 1, BANDS, np.int32)), pa.array(keys.ravel().view(np.int64))),
-                 *map(pa.array, sketch)],
-                ["id", "copy", "bands", "low", "high"])
+                 *map(pa.array, sketch), pa.array(np.diff(starts, append=len(codes)))],
+                ["id", "copy", "bands", "low", "high", "size"])
 
-    return docs.select("id", "text").mapInArrow(work, "id long, copy binary, bands array<long>, low long, high long")
+    return docs.select("id", "text").mapInArrow(work, "id long, copy binary, bands array<long>, low long, high long, size long")
 
 
 def shingle_sets(docs: DataFrame, weights) -> DataFrame:
@@ -202,28 +203,99 @@ def shingle_sets(docs: DataFrame, weights) -> DataFrame:
     return docs.select("id", "text").mapInArrow(work, "id long, shingles binary")
 
 
-def weighted_jaccard(a: bytes, b: bytes) -> float:
-    """Sum of the smaller weights over the sum of the larger ones."""
-    n, m = len(a) // 6, len(b) // 6
-    code_a, code_b = np.frombuffer(a, np.uint32, n), np.frombuffer(b, np.uint32, m)
-    worth_a = np.frombuffer(a, np.float16, n, 4 * n).astype(np.float32)
-    worth_b = np.frombuffer(b, np.float16, m, 4 * m).astype(np.float32)
-    at = np.searchsorted(code_b, code_a).clip(max=m - 1)
-    same = code_b[at] == code_a
-    shared = np.minimum(worth_a[same], worth_b[at[same]]).sum()
-    return float(shared / (worth_a.sum() + worth_b.sum() - shared))
-
-
-def verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The pairs (``node``, ``hub``) whose similarity reaches the threshold."""
+class Members:
+    """Texts of one bucket: their nodes, classes and sketches, and their sets as one array."""
+
+    def __init__(self, parts: list[pa.RecordBatch]) -> None:
+        table = pa.Table.from_batches(parts)
+        self.node, self.root = table["node"].to_numpy(), table["class"].to_numpy().copy()
+        self.low, self.high = (table[c].to_numpy().view(np.uint64) for c in ("low", "high"))
+        self.packed = table["shingles"]
+
+    @cached_property
+    def sets(self) -> tuple[np.ndarray, ...]:
+        """Shingles by number, their weights, and each text's start, size and sum of weights."""
+        packed = self.packed.to_pylist()
+        sizes = np.array([len(p) // 6 for p in packed])
+        codes = np.concatenate([np.frombuffer(p, np.uint32, n) for p, n in zip(packed, sizes)])
+        worth = np.concatenate([np.frombuffer(p, np.float16, n, 4 * n) for p, n in zip(packed, sizes)]).astype(np.float32)
+        starts = np.cumsum(sizes) - sizes
+        return np.unique(codes, return_inverse=True)[1], worth, starts, sizes, np.add.reduceat(worth, starts, dtype=np.float64)
+
+    @cached_property
+    def table(self) -> np.ndarray:
+        return np.zeros(int(self.sets[0].max()) + 1, np.float32)
+
+    def similarity(self, i: int, others: np.ndarray) -> np.ndarray:
+        """Weighted Jaccard similarity of a text to some others: the sum of the smaller weights
+        over the sum of the larger ones."""
+        codes, worth, starts, sizes, total = self.sets
+        own = slice(starts[i], starts[i] + sizes[i])
+        self.table[codes[own]] = worth[own]
+        first = np.cumsum(sizes[others]) - sizes[others]
+        at = np.repeat(starts[others] - first, sizes[others])
+        at += np.arange(len(at))
+        shared = np.add.reduceat(np.minimum(self.table[codes[at]], worth[at]), first, dtype=np.float64)
+        self.table[codes[own]] = 0
+        return shared / (total[i] + total[others] - shared)
+
+    def links(self, hosts: int | None, threshold: float) -> Iterator[tuple[int, int]]:
+        """Links that join two classes: of all texts with each other, or of those after the
+        first ``hosts`` with these."""
+        for i in range(hosts or 1, len(self.node)):
+            end = hosts or i
+            differs = np.bitwise_count((self.low[:end] ^ self.low[i]) | (self.high[:end] ^ self.high[i]))
+            likely = np.flatnonzero((differs <= SKETCH_DIFFERS) & (self.root[:end] != self.root[i]))
+            likely = likely[np.argsort(differs[likely], kind="stable")]
+            # One link to the likeliest text often joins it to most others.
+            for some in (likely[:1], likely[1:]):
+                some = some[self.root[some] != self.root[i]]
+                if len(some):
+                    for j in some[self.similarity(i, some) >= threshold]:
+                        if self.root[j] != self.root[i]:
+                            yield self.node[i], self.node[j]
+                            self.root[self.root == self.root[j]] = self.root[i]
+
+
+def runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[bool, list[pa.RecordBatch]]]:
+    """The texts at home in each share of a bucket, and after them its visitors, some at a time."""
+    held: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        place = np.stack([batch[c].cast(pa.int64()).to_numpy() for c in ("key", "share", "visits")])
+        begins = np.flatnonzero(np.append(True, (place[:, 1:] != place[:, :-1]).any(0))).tolist()
+        for begin, end in zip(begins, [*begins[1:], batch.num_rows]):
+            now = tuple(place[:, begin].tolist())
+            if held and now != last:
+                yield False, held
+                held = []
+            last = now
+            if now[2]:
+                yield True, [batch.slice(begin, end - begin)]
+            else:
+                held.append(batch.slice(begin, end - begin))
+    if held:
+        yield False, held
+
+
+def similar(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Links (``node``, ``hub``) between classes whose similarity reaches the threshold.  Members
+    (``key``, ``share``, ``visits``, ``node``, ``class``, ``low``, ``high``) are compared with the
+    others at home in their share, or, where the share has visitors, these with all at home."""
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = [weighted_jaccard(a.as_py(), b.as_py()) >= threshold for a, b in zip(batch["a"], batch["b"])]
-            yield batch.select(["node", "hub"]).filter(pa.array(keep, pa.bool_()))
+        home: list[pa.RecordBatch] = []
+        for visits, some in runs(batches):
+            if visits:
+                found = Members(home + some).links(sum(b.num_rows for b in home), threshold)
+            else:
+                home = some
+                found = Members(some).links(None, threshold)
+            if found := list(found):
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["node", "hub"])
 
-    both = (pairs.join(sets.select(F.col("id").alias("node"), F.col("shingles").alias("a")), "node")
-            .join(sets.select(F.col("id").alias("hub"), F.col("shingles").alias("b")), "hub"))
-    return both.select("node", "hub", "a", "b").mapInArrow(work, "node long, hub long")
+    return (members.join(sets.withColumnRenamed("id", "node"), "node")
+            .select("key", "share", "visits", "node", "class", "low", "high", "shingles")
+            .repartition("key", "share").sortWithinPartitions("key", "share", "visits").mapInArrow(work, "node long, hub long"))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -248,17 +320,17 @@ def components(links: DataFrame) -> DataFrame:
         state = now
 
 
-def joined(roots: DataFrame, pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The classes (``node``, ``root``) after linking those pairs that are similar."""
-    links = materialise(verified(pairs, sets, threshold), "links")
-    return roots if links.isEmpty() else components(links.unionByName(roots.withColumnRenamed("root", "hub")))
-
-
-def between_classes(pairs: DataFrame, roots: DataFrame) -> DataFrame:
-    """The pairs (``node``, ``hub``) that are not in one class yet."""
-    other = roots.select(F.col("node").alias("hub"), F.col("root").alias("hub_root"))
-    return (pairs.join(roots, "node", "left").join(other, "hub", "left")
-            .where(F.coalesce("root", "node") != F.coalesce("hub_root", "hub")).select("node", "hub"))
+def visiting(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Members of the buckets that have several shares and still several classes.  Those outside
+    the largest class also visit the shares that are not their own."""
+    members = members.where("shares > 1").drop("class").join(roots, "node", "left").withColumn("class", F.coalesce("root", "node"))
+    largest = (members.groupBy("key", "class").count().groupBy("key")
+               .agg(F.max_by("class", F.struct("count", "class")).alias("largest"), F.count("*").alias("classes")).where("classes > 1"))
+    members = members.join(largest, "key")
+    guests = (members.where("class != largest").withColumn("other", F.explode(F.expr("sequence(0L, shares - 1)")))
+              .where("other != share").withColumn("share", F.col("other")).withColumn("visits", F.lit(True)))
+    columns = ["key", "share", "visits", "node", "class", "low", "high"]
+    return members.select(columns).unionByName(guests.select(columns))
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, *, id_col: str = "doc_id",
@@ -274,37 +346,24 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, *, id_col: str = "d
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     weights = docs.sparkSession.sparkContext.broadcast(word_weights(rows))
     signed = materialise(signatures(rows, weights), "signatures")
-    nodes = materialise(signed.groupBy("copy").agg(F.min("id").alias("node"), F.min_by(F.struct("bands", "low", "high"), "id").alias("drawn"))
+    nodes = materialise(signed.groupBy("copy").agg(F.min("id").alias("node"), F.min_by(F.struct("bands", "low", "high", "size"), "id").alias("drawn"))
                         .select("copy", "node", "drawn.*"), "nodes")
-    members = nodes.where("node is not null").select("node", "low", "high", F.explode("bands").alias("key"))
-    shared = members.groupBy("key").count().where("count > 1").select("key")
-    members = materialise(members.join(shared, "key"), "members")
+    members = nodes.where("node is not null").select("node", "low", "high", "size", F.explode("bands").alias("key"))
+    buckets = members.groupBy("key").agg(
+        F.count("*").alias("n"), F.sum(F.hash("node", "low", "high")).alias("sum"), F.bit_xor(F.xxhash64("node", "low", "high")).alias("xor"),
+        F.ceil(F.sum(F.greatest("size", F.lit(LEAST_SHINGLES))) / SHARE_SHINGLES).alias("shares")).where("n > 1")
+    # Of bands with the same members one is enough.
+    buckets = buckets.groupBy("n", "sum", "xor").agg(F.min_by(F.struct("key", "shares"), "key").alias("b")).select("b.*")
+    members = materialise(members.join(buckets, "key").select(
+        "key", "shares", F.expr("pmod(xxhash64(node), shares)").alias("share"), F.lit(False).alias("visits"),
+        "node", F.col("node").alias("class"), "low", "high"), "members")
     wanted = members.select(F.col("node").alias("id")).distinct()
     sets = materialise(shingle_sets(rows.join(wanted, "id", "left_semi").dropDuplicates(["id"]), weights), "shingles")
 
-    roots = docs.sparkSession.createDataFrame([], "node long, root long")
-    members, wanted_hubs = members.withColumn("class", F.col("node")), HUBS
-    while not members.isEmpty():
-        sizes = members.groupBy("key").count()
-        reach = members.join(sizes, "key").groupBy("node").agg(F.sum("count").alias("reach"))
-        place = F.row_number().over(W.partitionBy("key").orderBy(F.desc("reach"), "node"))
-        hubs = materialise(members.join(reach, "node").withColumn("place", place).where(F.col("place") <= wanted_hubs)
-                           .select("key", F.struct("node", "class", "low", "high").alias("h")), "hubs")
-        differs = F.bit_count(F.col("low").bitwiseXOR(F.col("h.low")).bitwiseOR(F.col("high").bitwiseXOR(F.col("h.high"))))
-        pairs = materialise(members.join(hubs, "key").where(F.col("class") != F.col("h.class"))
-                            .withColumn("differs", differs).where(F.col("differs") <= SKETCH_DIFFERS)
-                            .select(F.greatest("node", "h.node").alias("node"), F.least("node", "h.node").alias("hub"), "differs")
-                            .distinct(), "pairs")
-        likeliest = pairs.groupBy("node").agg(F.min_by("hub", F.struct("differs", "hub")).alias("hub"))
-        roots = joined(roots, likeliest, sets, threshold)
-        roots = joined(roots, between_classes(pairs, roots), sets, threshold)
-        # Hubs have met all others of their bucket.  The rest, linked or not, go on as long as
-        # their bucket holds more than one class.
-        left = (members.drop("class").join(hubs.select("key", F.col("h.node").alias("node")), ["key", "node"], "left_anti")
-                .join(roots, "node", "left").withColumn("class", F.coalesce("root", "node")).drop("root"))
-        mixed_keys = left.groupBy("key").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least < most")
-        members = materialise(left.join(mixed_keys.select("key"), "key"), "members")
-        wanted_hubs *= 2
+    links = materialise(similar(members, sets, threshold), "links")
+    roots = components(links)
+    if not members.where("shares > 1").isEmpty():
+        roots = components(links.unionByName(similar(visiting(members, roots), sets, threshold)))
     classes = nodes.join(roots, "node", "left").select("copy", F.coalesce("root", "node").alias("class_id"))
     return (signed.select("id", "copy").join(classes, "copy")
             .select(F.col("id").alias(id_col), "class_id", F.col("id").eqNullSafe(F.col("class_id")).alias("kept")))
