@@ -19,6 +19,9 @@ two candidates are compared or already in one class.
 Before two texts' full sets are compared, their draws are, by a *sketch* of two bits a draw.
 Texts at the threshold differ in about 10 of 64 draws' bits, and fewer than one such pair in a
 thousand in more than 20; most texts that merely share a passage differ in more.
+
+Full sets are made where the texts are read, and only for texts in a bucket, which a bitmap of
+fixed size picks out.  So texts themselves are never shuffled, however many there are.
 """
 
 from __future__ import annotations
@@ -29,10 +32,11 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finspark.llm.common import materialise, read_source, spread
+from finspark.llm.common import bitmap, materialise, may_hold, read_source, spread
 
 SHINGLE = 5
 BANDS, ROWS = 16, 4
@@ -42,6 +46,8 @@ SHARE_SHINGLES, LEAST_SHINGLES = 1 << 20, 128
 SKETCH_DIFFERS = 20
 #: Hashed slots of the word frequency table.
 WORD_SLOTS = 1 << 20
+#: Bits that tell which texts are in a bucket.
+WANTED_BITS = 1 << 26
 BATCH_BYTES = 1 << 19
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -190,17 +196,20 @@ def signatures(docs: DataFrame, weights) -> DataFrame:
     return docs.select("id", "text").mapInArrow(work, "id long, copy binary, bands array<long>, low long, high long, size long")
 
 
-def shingle_sets(docs: DataFrame, weights) -> DataFrame:
-    """Per text: ``id`` and ``shingles``, ascending 32-bit hashes followed by their weights."""
+def shingle_sets(docs: DataFrame, weights, wanted: Broadcast[np.ndarray]) -> DataFrame:
+    """Per text: ``id`` and ``shingles``, ascending 32-bit hashes followed by their weights.  Most
+    texts whose id is not in the bitmap ``wanted`` are left out."""
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in text_batches(batches):
+        some = (b.filter(pa.array(may_hold(wanted.value, b["code"].to_numpy().view(np.uint64)))) for b in batches)
+        for batch, texts in text_batches(some):
             codes, worth, starts = weighted_shingles(texts, weights.value)
             codes = (codes >> np.uint64(32)).astype(np.uint32)
             worth = worth.astype(np.float16)
             packed = [codes[a:b].tobytes() + worth[a:b].tobytes() for a, b in zip(starts, np.append(starts[1:], len(codes)))]
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(packed, pa.binary())], ["id", "shingles"])
 
-    return docs.select("id", "text").mapInArrow(work, "id long, shingles binary")
+    return (docs.where("id is not null").select("id", "text", F.xxhash64("id").alias("code"))
+            .mapInArrow(work, "id long, shingles binary"))
 
 
 class Members:
@@ -357,8 +366,8 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, *, id_col: str = "d
     members = materialise(members.join(buckets, "key").select(
         "key", "shares", F.expr("pmod(xxhash64(node), shares)").alias("share"), F.lit(False).alias("visits"),
         "node", F.col("node").alias("class"), "low", "high"), "members")
-    wanted = members.select(F.col("node").alias("id")).distinct()
-    sets = materialise(shingle_sets(rows.join(wanted, "id", "left_semi").dropDuplicates(["id"]), weights), "shingles")
+    wanted = docs.sparkSession.sparkContext.broadcast(bitmap(members.select(F.xxhash64("node").alias("code")), WANTED_BITS))
+    sets = materialise(shingle_sets(rows, weights, wanted), "shingles").dropDuplicates(["id"])
 
     links = materialise(similar(members, sets, threshold), "links")
     roots = components(links)

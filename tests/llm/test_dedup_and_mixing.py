@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from finspark.llm import near_dedup
+from finspark.llm.common import materialise
 from finspark.llm.exact_dedup import exact_groups
 from finspark.llm.mixing import in_mix_order, mix
 from finspark.llm.near_dedup import near_duplicates
@@ -71,6 +72,24 @@ def test_near_duplicates_compare_all_members_of_a_band(spark, monkeypatch):
     assert found == {i: min(i, 100) for i, *_ in rows}
 
 
+def test_only_shingles_of_candidates_leave_their_task(spark, monkeypatch, capsys):
+    written = {}
+
+    def keep(df, name):
+        df.explain()
+        written[name] = capsys.readouterr().out, (stored := materialise(df, name))
+        return stored
+
+    monkeypatch.setattr(near_dedup, "materialise", keep)
+    text = prose(0, 200)
+    rows = [(i, prose(i, 200), "en", "a") for i in range(50)] + [(50, changed(text, 50), "en", "a")]
+    found = {r.doc_id: r.class_id for r in near_duplicates(documents(spark, rows)).collect()}
+    assert found == {i: i % 50 for i in range(51)}
+    plan, sets = written["shingles"]
+    assert "MapInArrow" in plan and "Exchange" not in plan
+    assert {r.id for r in sets.collect()} == {0, 50}
+
+
 def test_mix_stays_within_one_block_of_its_targets(spark):
     sizes = {"a": 600, "b": 300, "c": 100}
     rows = [(i, "t", "en", s) for i, s in enumerate(s for s, n in sizes.items() for _ in range(n))]
