@@ -69,9 +69,10 @@ def with_stored_place(docs: DataFrame) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Token ids of every document, the text they decode to, and the document's ``position`` in
-    the mix.  The documents are read from files."""
+    the mix.  The documents are read from files.  The ids are stored before they are decoded, so
+    that an executor never holds the workers of both steps at once."""
     placed = with_stored_place(docs.select("doc_id", "text")).select(F.struct("doc_id", "position").alias("place"), "text")
-    encoded = bpe.decode(bpe.encode(placed, id_col="place"), id_col="place")
+    encoded = bpe.decode(materialise(bpe.encode(placed, id_col="place"), "token-ids"), id_col="place")
     return encoded.select("place.*", "ids", "text", F.size("ids").alias("n_tokens"))
 
 

@@ -21,6 +21,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +36,8 @@ REMEMBERED_LENGTH = 64
 REMEMBERED_WORDS = 250_000
 #: Documents per output batch are bounded by this many bytes of text.
 BATCH_BYTES = 4 << 20
+#: Tokens whose bytes are looked up at once: the lookup needs about 24 bytes for each of theirs.
+DECODED = 1 << 15
 
 #: Last characters of words are moved up by this much, so that "e at the end of a word" is a
 #: symbol of its own in the automaton.
@@ -155,10 +158,6 @@ class Tokenizer:
                         for t in spec["added_tokens"]}
         self.special_pattern = regex.compile(
             "(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        names = {i: t for t, i in model["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
-        tokens = [names.get(i, "").encode() + b" " for i in range(max(names) + 1)]
-        self.buffer = np.frombuffer(b"".join(tokens), np.uint8)
-        self.offsets = np.concatenate([[0], np.cumsum([len(t) for t in tokens])])
 
     def plain(self, text: str) -> bytes:
         if not text.isascii():
@@ -176,12 +175,28 @@ class Tokenizer:
             self.special.get(part) or self.plain(part)
             for part in self.special_pattern.split(text) if part), np.int32)
 
+
+class TokenTexts:
+    """The text of every token of a tokenizer file: all that decoding needs."""
+
+    def __init__(self, spec: str) -> None:
+        spec = json.loads(spec)
+        names = {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+        tokens = [names.get(i, "").encode() + b" " for i in range(max(names) + 1)]
+        self.buffer = np.frombuffer(b"".join(tokens), np.uint8)
+        self.offsets = np.cumsum([0, *map(len, tokens)])
+
     def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The bytes of the tokens, each followed by a space, and each token's length."""
-        starts = self.offsets[ids]
-        sizes = self.offsets[ids + 1] - starts
-        shift = np.repeat(starts - np.concatenate([[0], np.cumsum(sizes)[:-1]]), sizes)
-        return self.buffer[np.arange(len(shift)) + shift], sizes
+        """The bytes of the tokens, each followed by a space, and where each token starts in
+        them (with the end of the last)."""
+        at = np.zeros(len(ids) + 1, np.int64)
+        np.cumsum(np.diff(self.offsets)[ids], out=at[1:])
+        data = np.empty(at[-1], np.uint8)
+        for i in range(0, len(ids), DECODED):
+            ends = at[i:i + DECODED + 1]
+            shift = np.repeat(self.offsets[ids[i:i + DECODED]] - ends[:-1], np.diff(ends))
+            data[ends[0]:ends[-1]] = self.buffer[np.arange(ends[0], ends[-1]) + shift]
+        return data, at
 
 
 def spec_of(tokenizer_dir: str | None, file: str = TOKENIZER_FILE) -> str:
@@ -190,7 +205,9 @@ def spec_of(tokenizer_dir: str | None, file: str = TOKENIZER_FILE) -> str:
         return f.read()
 
 
+#: The worker process's tokenizer, by key, and the last stage that used it.
 _loaded: dict[int, Tokenizer] = {}
+_used: set[int] = set()
 
 
 def _tokenizer(spec) -> Tokenizer:
@@ -198,12 +215,15 @@ def _tokenizer(spec) -> Tokenizer:
     if spec.value["key"] not in _loaded:
         _loaded.clear()
         _loaded[spec.value["key"]] = Tokenizer(spec.value["json"])
+    _used.clear()
+    _used.add(TaskContext.get().stageId())
     return _loaded[spec.value["key"]]
 
 
-def _broadcast(spark: SparkSession, tokenizer_dir: str | None):
-    text = spec_of(tokenizer_dir)
-    return spark.sparkContext.broadcast({"key": hash(text), "json": text})
+def _let_go() -> None:
+    """Free a tokenizer, with the words it remembers, that an earlier stage left behind."""
+    if TaskContext.get().stageId() not in _used:
+        _loaded.clear()
 
 
 def _pieces(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
@@ -221,7 +241,8 @@ def encode(docs: DataFrame, tokenizer_dir: str | None = None, *, id_col: str = "
     A null or empty text has an empty array.  Repeated rows and null ids are kept as they
     are, and other columns are left out.
     """
-    spec = _broadcast(docs.sparkSession, tokenizer_dir)
+    text = spec_of(tokenizer_dir)
+    spec = docs.sparkSession.sparkContext.broadcast({"key": hash(text), "json": text})
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(spec)
@@ -241,17 +262,17 @@ def decode(encoded: DataFrame, tokenizer_dir: str | None = None, *, id_col: str
            ids_col: str = "ids") -> DataFrame:
     """Text of token ids: one row (id, ``ids``, ``text``) per input row, tokens separated by
     a space and shown with their word ends.  Null ids count as an empty array."""
-    spec = _broadcast(encoded.sparkSession, tokenizer_dir)
+    tokens = encoded.sparkSession.sparkContext.broadcast(TokenTexts(spec_of(tokenizer_dir)))
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(spec)
+        _let_go()
         for whole in batches:
             for batch in _pieces(whole, "ids"):
                 lists = batch.column("ids")
                 flat = lists.flatten().to_numpy(zero_copy_only=False)
                 ends = np.cumsum([0, *lists.value_lengths().to_pylist()])
-                data, sizes = tokenizer.decode(flat)
-                at = np.concatenate([[0], np.cumsum(sizes)])[ends]
+                data, at = tokens.value.decode(flat)
+                at = at[ends]
                 texts = [data[a:max(a, b - 1)].tobytes() for a, b in zip(at, at[1:])]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id"), lists, pa.array(texts, pa.binary()).cast(pa.string())],

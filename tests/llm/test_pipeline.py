@@ -56,6 +56,9 @@ def test_tokens_carry_the_place_in_the_mix(spark, work_dir):
     mixed.write.option("maxRecordsPerFile", 700).parquet(f"{work_dir}/mixed")
     stored = spark.read.parquet(f"{work_dir}/mixed")
     assert len(stored.inputFiles()) > 1
-    encoded = corpus_pipeline.encode_texts(spark, stored, "").orderBy("position").collect()
+    tokens = corpus_pipeline.encode_texts(spark, stored, "")
+    # Encoding and decoding never run side by side: each needs Python workers of its own.
+    assert tokens._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    encoded = tokens.orderBy("position").collect()
     assert [r.doc_id for r in encoded] == [r.doc_id for r in mixed.collect()]
     assert [r.position for r in encoded] == list(range(3000))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -38,6 +40,18 @@ def test_random_words_are_encoded_like_the_library(library):
         assert own.encode(text).tolist() == expected.ids
 
 
+def test_decoding_many_tokens_needs_little_more_memory_than_their_text():
+    tokens = bpe.TokenTexts(bpe.spec_of(None))
+    ids = np.random.default_rng(1).integers(0, 40_000, 1 << 20).astype(np.int32)
+    tracemalloc.start()
+    data, at = tokens.decode(ids)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2 * (data.nbytes + at.nbytes) + (8 << 20)
+    alone = [tokens.decode(ids[i:i + 1])[0].tobytes() for i in (0, bpe.DECODED - 1, bpe.DECODED, len(ids) - 1)]
+    assert alone == [data[at[i]:at[i + 1]].tobytes() for i in (0, bpe.DECODED - 1, bpe.DECODED, len(ids) - 1)]
+
+
 def test_token_counts_equal_the_library(spark, library, monkeypatch):
     monkeypatch.setattr(token_counts, "SPAN_CHARS", 1000)
     rows = [(i, t, None, None) for i, t in enumerate([*TEXTS, prose(9, 3000)])]
