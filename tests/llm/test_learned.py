@@ -113,6 +113,20 @@ def test_language_model_beats_word_frequencies_and_counts_exactly(spark):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_a_scorer_keeps_frequent_words_and_scores_alike_after_forgetting_others(spark):
+    rows = [(i, prose(i, 60) + f" only{i}", None, None) for i in range(200)]
+    docs = documents(spark, rows).select(F.col("doc_id").alias("id"), "text")
+    model, _ = lm_scoring.fit(docs)
+    texts = [lm_scoring.words_of(text + " new") for _, text, *_ in rows]
+    first = model.scorer.score(texts)
+    known = len(model.scorer.numbers)
+    model.scorer.forget()
+    assert len(model.scorer.numbers) == known - 1
+    assert not np.isnan(model.scorer.logs).all(1).any()
+    assert model.scorer.score(texts) == first
+    assert set(first["rare"].flatten().to_pylist()) == {b"new"}
+
+
 def test_kinds_of_texts_come_from_all_texts(spark):
     # Far more texts than give the first guess; the last word of each occurs in no other.
     rows = [(i, f"{prose(i % 7, 12, 'abcd')} only{i}") for i in range(3000)]
